@@ -1,0 +1,127 @@
+"""Streaming writer for the aggregating key table.
+
+Each micro-batch of topic records is decoded, its invalid messages are written
+to a quarantine, and its valid events are merged into the key table as one
+commit.  Layout under the table root::
+
+    versions/v=<batch_id>/   full table after that batch's commit
+    changes/v=<batch_id>/    its change rows (+I, -U, +U)
+    quarantine/v=<batch_id>/ invalid messages of that batch with partition, offset
+    commits/                 one row per committed batch id
+
+A batch counts only once its row is in ``commits``, which is appended last.
+When Spark replays a micro-batch after a failure (same ``batch_id``), a committed
+batch is skipped and an uncommitted one is rewritten in place with the same
+content, so a replay changes nothing.  The offsets and the batch ids live in
+the stream's checkpoint, so a stopped job resumes where it stopped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from keyfold.operators.keyed_table import batch_delta, changes_of, commit_with_changes, reject_bad_keys
+from keyfold.sources.tables import KEY_TABLE
+from keyfold.sources.topic import with_behavior
+
+
+class KeyTable:
+    """A versioned key table stored under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, initial: DataFrame | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.initial = initial
+
+    def _path(self, kind: str, version: int) -> str:
+        return f"{self.root}/{kind}/v={version}"
+
+    def committed_versions(self) -> list[int]:
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/commits").select("version").collect()
+        except AnalysisException:
+            return []
+        return sorted(r.version for r in rows)
+
+    def latest_version(self, below: int | None = None) -> int | None:
+        versions = [v for v in self.committed_versions() if below is None or v < below]
+        return versions[-1] if versions else None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table at ``version`` (default: the latest committed one)."""
+        v = self.latest_version() if version is None else version
+        if v is None:
+            if self.initial is not None:
+                return self.initial.select(*[f.name for f in KEY_TABLE.fields])
+            return self.spark.createDataFrame([], KEY_TABLE)
+        return self.spark.read.schema(KEY_TABLE).parquet(self._path("versions", v))
+
+    def changes(self) -> DataFrame:
+        """All committed change rows with their version."""
+        versions = self.committed_versions()
+        if not versions:
+            return self.spark.createDataFrame([], "version bigint, op string, id string, behavior string, num bigint, ts bigint")
+        paths = [self._path("changes", v) for v in versions]
+        return self.spark.read.option("basePath", f"{self.root}/changes").parquet(*paths).withColumnRenamed("v", "version")
+
+    def quarantine(self) -> DataFrame:
+        versions = self.committed_versions()
+        if not versions:
+            return self.spark.createDataFrame([], "partition int, offset bigint, value binary, reason string")
+        paths = [self._path("quarantine", v) for v in versions]
+        return self.spark.read.option("basePath", f"{self.root}/quarantine").parquet(*paths).drop("v")
+
+    def commit_events(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch of topic records as commit ``batch_id``."""
+        if batch_id in self.committed_versions():
+            return
+        decoded = with_behavior(batch).persist()
+        try:
+            rejected = decoded.where(F.col("_msg.reason").isNotNull()).select(
+                "partition", "offset", "value", F.col("_msg.reason").alias("reason")
+            )
+            rejected.write.mode("overwrite").parquet(self._path("quarantine", batch_id))
+            events = decoded.where(F.col("_msg.reason").isNull()).select(
+                F.col("_msg.id").alias("id"), F.col("_msg.behavior").alias("behavior"), F.col("_msg.ts").alias("ts")
+            )
+            self.commit_delta(batch_delta(reject_bad_keys(events)), batch_id)
+        finally:
+            decoded.unpersist()
+
+    def commit_delta(self, delta: DataFrame, batch_id: int) -> None:
+        prev = self.latest_version(below=batch_id)
+        committed = commit_with_changes(self.read(prev), delta).persist()
+        try:
+            committed.drop("changes").write.mode("overwrite").parquet(self._path("versions", batch_id))
+            changes_of(committed).write.mode("overwrite").parquet(self._path("changes", batch_id))
+        finally:
+            committed.unpersist()
+        self.spark.createDataFrame([(batch_id,)], "version bigint").write.mode("append").parquet(
+            f"{self.root}/commits"
+        )
+
+
+def run_key_table_stream(
+    topic_stream: DataFrame,
+    table: KeyTable,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> None:
+    """Run the topic-to-key-table job until the available input is consumed.
+
+    ``trigger`` defaults to ``{"availableNow": True}``; a live job passes
+    ``{"processingTime": "60 seconds"}``, which is also its checkpoint interval.
+    """
+    writer = (
+        topic_stream.writeStream.foreachBatch(lambda df, bid: table.commit_events(df, bid))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+    )
+    query = writer.start()
+    if trigger is None or trigger.get("availableNow"):
+        query.awaitTermination()
+    else:
+        query.processAllAvailable()
+        query.stop()
