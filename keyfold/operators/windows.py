@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyfold.operators.scan import DEFAULT_BUCKET_ROWS, previous, running
 
@@ -66,7 +67,10 @@ def sessions(
     gap_micros: int,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
-    """Adds ``session_start`` (timestamp) to each row with a non-null time.
+    """Adds ``session_start`` to each row with a non-null time.
+
+    ``gap_micros`` is in microseconds for a timestamp column and in the column's
+    own unit for a numeric one.
 
     Rows of a key sorted by ``ts`` (then ``tie``) share a session while
     consecutive times are at most ``gap`` apart; a gap of exactly ``gap`` still
@@ -75,13 +79,14 @@ def sessions(
     timed = df.where(F.col(ts).isNotNull())
     order = [ts, *tie]
     with_prev = previous(timed, keys, order, {"_prev_ts": F.col(ts)}, bucket_rows=bucket_rows)
+    is_time = isinstance(timed.schema[ts].dataType, (T.TimestampType, T.TimestampNTZType))
+
+    def num(c: str) -> Column:
+        return F.unix_micros(F.col(c)) if is_time else F.col(c)
+
     starts = with_prev.withColumn(
         "_start",
-        F.when(
-            ~F.col("has_prev")
-            | ((F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev_ts"))) > gap_micros),
-            F.col(ts),
-        ),
+        F.when(~F.col("has_prev") | ((num(ts) - num("_prev_ts")) > gap_micros), F.col(ts)),
     ).drop("has_prev", "_prev_ts")
     return running(starts, keys, order, {"session_start": ("max", F.col("_start"))}, bucket_rows=bucket_rows).drop(
         "_start"

@@ -287,3 +287,42 @@ def message_count(spark: SparkSession, folder: str) -> DataFrame:
     ).where(F.col("value").isNotNull()), keep=["timestamp"])
     out = running(msgs, ["message"], ["timestamp", "partition", "offset"], {"count": ("count", None)})
     return out.select("partition", "offset", "message", "count")
+
+
+ARRIVAL = ["timestamp", "partition", "offset"]
+SESSION_GAP_MS = 5_000
+
+
+def behavior_sessions(spark: SparkSession, folder: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Per user, sessions of valid events on event time, with the count per behaviour.
+
+    Events of an id sorted by ``ts`` share a session while consecutive times
+    are at most ``gap_ms`` apart; a session spans ``[first, last + gap)``.
+    """
+    from keyfold.operators.windows import sessions
+
+    events = _events(spark, folder)
+    s = sessions(events, ["id"], "ts", ["partition", "offset"], gap_ms)
+    ends = s.groupBy("id", "session_start").agg((F.max("ts") + F.lit(gap_ms)).alias("session_end"))
+    per = s.groupBy("id", "session_start", "behavior").agg(F.count(F.lit(1)).alias("events"))
+    return per.join(ends, ["id", "session_start"]).select(
+        "id", "session_start", "session_end", "behavior", "events"
+    )
+
+
+def behavior_sliding_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Final sliding-window counts per behaviour on event time with 2 s delay and 2 s lateness.
+
+    Pairs dropped for lateness are not counted; messages dropped from every
+    window are written to a side output.
+    """
+    from keyfold.operators import event_time as et
+
+    events = _events(spark, folder)
+    pairs = et.classified_pairs(events, ARRIVAL, F.col("ts"), 2_001, 10_000, 5_000, 2_000)
+    target = fresh_dir(spark, "behavior_sliding_counts")
+    et.side_output(pairs, ["behavior"], ARRIVAL, 2_000).write.parquet(f"{target}/side_output")
+    counts = et.final_counts(pairs, ["behavior"], [et.ON_TIME, et.LATE])
+    return counts.select(
+        "behavior", F.col("window_start_ms").alias("window_start"), F.col("window_end_ms").alias("window_end"), "count"
+    )
