@@ -85,6 +85,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def part_glob(name: str) -> str:
+    """File-name pattern of a table's stored file and of its appended parts."""
+    return "{" + f"{name}.parquet,{name}-*.parquet" + "}"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of one table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
@@ -95,16 +100,20 @@ def stream_table(
     folder: str,
     name: str,
     max_files_per_trigger: int | None = None,
+    dedicated: bool = False,
 ) -> DataFrame:
     """Streaming read of one table's files in ``folder``.
 
     The folder may hold other tables; a glob keeps only this table's files, so
-    the same call reads a single stored file or a growing folder of parts named
-    ``{name}*.parquet``.
+    the same call reads a single stored file ``{name}.parquet`` or a growing
+    folder of parts named ``{name}-<anything>.parquet``.  A ``dedicated``
+    folder holds only this table, in any layout of Parquet files below it.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option(
-        "pathGlobFilter", f"{name}*.parquet"
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if dedicated:
+        reader = reader.option("recursiveFileLookup", "true")
+    else:
+        reader = reader.option("pathGlobFilter", part_glob(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder.rstrip("/"))

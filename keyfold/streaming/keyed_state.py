@@ -1,0 +1,133 @@
+"""Keyed state on a stream: user code over each key's records in arrival order.
+
+``keyed_fold`` runs ``step(key, state, rows) -> (state, output)`` once per key
+and micro-batch with ``applyInPandasWithState``.  Rows of a key reach the
+function unsorted and in chunks, so the function gathers the key's rows of
+*this micro-batch only* (bounded by the trigger's batch size, never by the
+key's history) and sorts them by the order column; everything earlier lives in
+the key's state, which the checkpoint keeps across batches and restarts.
+Streams must be cut into micro-batches along the order column, so that each
+batch continues where the previous one ended.
+
+The steps below are the stream forms of the running sum, the per-key counter
+and the count windows; they give the same rows as the batch operators.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+Step = Callable[[tuple, tuple | None, pd.DataFrame], tuple[tuple, pd.DataFrame]]
+
+
+def keyed_fold(
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    step: Step,
+    output_schema: str,
+    state_schema: str,
+) -> DataFrame:
+    """Applies ``step`` to each key's rows of every micro-batch, in ``order``, with state."""
+    order = list(order)
+
+    def run(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+        previous = state.get if state.exists else None
+        new_state, out = step(key, previous, rows)
+        state.update(new_state)
+        yield out
+
+    return stream.groupBy(*keys).applyInPandasWithState(
+        run, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+RUNNING_SUM_STATE = "total long, seen long"
+
+
+def running_sum_step(seq: str, value: str, key_names: Sequence[str], out: str = "weight_sum") -> Step:
+    """Running 64-bit sum of non-null ``value``; NULL while all are NULL."""
+
+    def step(key, state, rows):
+        total, seen = state if state is not None else (0, 0)
+        vals = rows[value].astype("Int64")
+        present = vals.notna().to_numpy()
+        sums = total + np.cumsum(vals.fillna(0).to_numpy(dtype=np.int64))
+        seen_now = seen + np.cumsum(present)
+        res = pd.DataFrame({seq: rows[seq].astype("int64").to_numpy()})
+        for i, k in enumerate(key_names):
+            res[k] = key[i]
+        res[out] = pd.array(np.where(seen_now > 0, sums, 0), dtype="Int64")
+        res.loc[seen_now == 0, out] = pd.NA
+        return (int(sums[-1]), int(seen_now[-1])), res
+
+    return step
+
+
+COUNTER_STATE = "n long"
+
+
+def counter_step(seq: str, out_key: str = "key") -> Step:
+    """Emits the key and how many of its records have been seen, per record."""
+
+    def step(key, state, rows):
+        n0 = state[0] if state is not None else 0
+        n = n0 + np.arange(1, len(rows) + 1, dtype=np.int64)
+        res = pd.DataFrame({seq: rows[seq].astype("int64").to_numpy(), out_key: key[0], "n": n})
+        return (int(n[-1]),), res
+
+    return step
+
+
+COUNT_WINDOW_STATE = "n long, tail_seq array<long>, tail_value array<long>"
+
+
+def count_windows_step(seq: str, value: str, size: int = 5, slide: int = 3, tumbling: int = 5) -> Step:
+    """Tumbling count windows of ``tumbling`` rows and sliding ones of ``size`` by ``slide``.
+
+    State: rows seen so far and the last ``max(size, tumbling) - 1`` rows.
+    Emits ``kind, word, window_end_seq, weight_sum`` when a window's last row arrives.
+    """
+    keep = max(size, tumbling) - 1
+
+    def step(key, state, rows):
+        if state is None:
+            n0, tail_seq, tail_val = 0, [], []
+        else:
+            n0, tail_seq, tail_val = state[0], list(state[1] or []), list(state[2] or [])
+        seqs = tail_seq + rows[seq].astype("int64").tolist()
+        vals = tail_val + [None if pd.isna(v) else int(v) for v in rows[value].tolist()]
+        first_n = n0 - len(tail_seq) + 1
+        out = {"kind": [], "word": [], "window_end_seq": [], "weight_sum": []}
+
+        def emit(kind, lo, hi):
+            part = [v for v in vals[lo:hi + 1] if v is not None]
+            out["kind"].append(kind)
+            out["word"].append(key[0])
+            out["window_end_seq"].append(seqs[hi])
+            out["weight_sum"].append(sum(part) if part else None)
+
+        for idx in range(len(tail_seq), len(seqs)):
+            n = first_n + idx
+            if n % tumbling == 0:
+                emit(f"count_{tumbling}", n - tumbling + 1 - first_n, idx)
+            if n % slide == 0:
+                emit(f"slide_{size}_{slide}", max(1, n - size + 1) - first_n, idx)
+        res = pd.DataFrame(
+            {
+                "kind": pd.Series(out["kind"], dtype="object"),
+                "word": pd.Series(out["word"], dtype="object"),
+                "window_end_seq": pd.Series(out["window_end_seq"], dtype="int64"),
+                "weight_sum": pd.Series(out["weight_sum"], dtype="Int64"),
+            }
+        )
+        n_total = n0 + len(rows)
+        return (n_total, seqs[-keep:] if keep else [], vals[-keep:] if keep else []), res
+
+    return step
