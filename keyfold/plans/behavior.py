@@ -326,3 +326,151 @@ def behavior_sliding_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select(
         "behavior", F.col("window_start_ms").alias("window_start"), F.col("window_end_ms").alias("window_end"), "count"
     )
+
+
+# Reference SQL (DuckDB) for the valid behaviour messages, stated independently
+# of the Spark decoder: strict JSON object, UTF-8, non-null id and behavior,
+# integer or signed-digit-string ts.
+VALID_BEHAVIOR_SQL = """
+WITH msg AS (
+  SELECT "partition", "offset", "timestamp", try(decode(value)) AS txt FROM behavior_topic
+), obj AS (
+  SELECT *, txt::JSON AS j FROM msg
+  WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
+), fields AS (
+  SELECT "partition", "offset", "timestamp",
+         json_type(j, '$.id') AS id_t, j->>'$.id' AS id,
+         json_type(j, '$.behavior') AS b_t, j->>'$.behavior' AS behavior,
+         json_type(j, '$.ts') AS ts_t, j->>'$.ts' AS ts_txt
+  FROM obj
+), valid AS (
+  SELECT "partition", "offset", "timestamp", id, behavior,
+         CASE WHEN ts_t IN ('BIGINT', 'UBIGINT') THEN try_cast(ts_txt AS BIGINT)
+              WHEN ts_t = 'VARCHAR' AND regexp_full_match(ts_txt, '[+-]?[0-9]+') THEN try_cast(ts_txt AS BIGINT)
+         END AS ts
+  FROM fields
+  WHERE id_t IS NOT NULL AND id_t <> 'NULL' AND b_t IS NOT NULL AND b_t <> 'NULL'
+), events AS (
+  SELECT * FROM valid WHERE ts IS NOT NULL
+)
+"""
+
+KEY_COUNTS_SQL = VALID_BEHAVIOR_SQL + """
+SELECT id, behavior, count(*)::BIGINT AS num, max(ts) AS ts FROM events GROUP BY id, behavior
+"""
+
+TYPED_EVENTS_SQL = VALID_BEHAVIOR_SQL + """
+SELECT "partition", "offset", id, behavior, ts FROM events
+"""
+
+PROJECTED_EVENTS_SQL = VALID_BEHAVIOR_SQL + """
+SELECT "partition", "offset", id, behavior, 1::BIGINT AS num, ts FROM events
+"""
+
+OUTPUT_MESSAGES_SQL = VALID_BEHAVIOR_SQL + """
+SELECT id, behavior, 1::BIGINT AS num, ts FROM events
+"""
+
+MERGED_TABLE_SQL = VALID_BEHAVIOR_SQL + """
+, delta AS (SELECT id, behavior, count(*) AS n, max(ts) AS mts FROM events GROUP BY id, behavior)
+SELECT coalesce(s.id, d.id) AS id, coalesce(s.behavior, d.behavior) AS behavior,
+       (coalesce(s.num, 0) + coalesce(d.n, 0))::BIGINT AS num, greatest(s.ts, d.mts) AS ts
+FROM behavior_snapshot s FULL OUTER JOIN delta d ON s.id = d.id AND s.behavior = d.behavior
+"""
+
+ONE_COMMIT_CHANGES_SQL = VALID_BEHAVIOR_SQL + """
+, delta AS (SELECT id, behavior, count(*) AS n, max(ts) AS mts FROM events GROUP BY id, behavior)
+SELECT '+I' AS op, d.id, d.behavior, d.n::BIGINT AS num, d.mts AS ts
+FROM delta d ANTI JOIN behavior_snapshot s ON s.id = d.id AND s.behavior = d.behavior
+UNION ALL
+SELECT '-U', s.id, s.behavior, s.num, s.ts
+FROM delta d JOIN behavior_snapshot s ON s.id = d.id AND s.behavior = d.behavior
+UNION ALL
+SELECT '+U', s.id, s.behavior, (s.num + d.n)::BIGINT, greatest(s.ts, d.mts)
+FROM delta d JOIN behavior_snapshot s ON s.id = d.id AND s.behavior = d.behavior
+"""
+
+_HOURLY_SQL = VALID_BEHAVIOR_SQL + """
+, per AS (
+  SELECT id, behavior,
+         make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000) AS hour,
+         count(*) AS n, max(ts) AS mts
+  FROM events GROUP BY ALL
+), cum AS (
+  SELECT *, sum(n) OVER w AS cum_n, max(mts) OVER w AS cum_ts,
+         max(mts) OVER (PARTITION BY id, behavior ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_ts
+  FROM per WINDOW w AS (PARTITION BY id, behavior ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), j AS (
+  SELECT c.*, s.num AS s_num, s.ts AS s_ts FROM cum c
+  LEFT JOIN behavior_snapshot s ON s.id = c.id AND s.behavior = c.behavior
+), changes AS (
+  SELECT hour AS "commit", '+I' AS op, id, behavior, cum_n::BIGINT AS num, cum_ts AS ts
+  FROM j WHERE s_num IS NULL AND cum_n = n
+  UNION ALL
+  SELECT hour, '-U', id, behavior, (coalesce(s_num, 0) + cum_n - n)::BIGINT, greatest(s_ts, prev_ts)
+  FROM j WHERE s_num IS NOT NULL OR cum_n > n
+  UNION ALL
+  SELECT hour, '+U', id, behavior, (coalesce(s_num, 0) + cum_n)::BIGINT, greatest(s_ts, cum_ts)
+  FROM j WHERE s_num IS NOT NULL OR cum_n > n
+)
+"""
+
+HOURLY_CHANGES_SQL = _HOURLY_SQL + """
+SELECT "commit", op, id, behavior, num, ts FROM changes
+"""
+
+TABLE_CHANGE_STREAM_SQL = _HOURLY_SQL + """
+SELECT '+I' AS op, NULL::TIMESTAMP AS "commit", id, behavior, num, ts FROM behavior_snapshot
+UNION ALL
+SELECT op, "commit", id, behavior, num, ts FROM changes
+"""
+
+PUBLISHED_CHANGES_SQL = _HOURLY_SQL + """
+SELECT id, behavior, num, ts FROM behavior_snapshot
+UNION ALL
+SELECT id, behavior, num, ts FROM changes WHERE op IN ('+I', '+U')
+"""
+
+SNAPSHOT_ROWS_SQL = """
+SELECT id, behavior, num, ts FROM behavior_snapshot
+"""
+
+MESSAGE_RUNNING_COUNTS_SQL = """
+WITH m AS (
+  SELECT "partition", "offset", "timestamp", decode(value) AS message FROM behavior_topic
+  WHERE value IS NOT NULL AND try(decode(value)) IS NOT NULL
+)
+SELECT "partition", "offset", message,
+       count(*) OVER (PARTITION BY message ORDER BY "timestamp", "partition", "offset"
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+FROM m
+"""
+
+BEHAVIOR_SESSIONS_SQL = VALID_BEHAVIOR_SQL + """
+, g AS (
+  SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY id ORDER BY ts, "partition", "offset") IS NULL
+                   OR ts - lag(ts) OVER (PARTITION BY id ORDER BY ts, "partition", "offset") > 5000
+            THEN 1 ELSE 0 END AS brk
+  FROM events
+), s AS (
+  SELECT *, sum(brk) OVER (PARTITION BY id ORDER BY ts, "partition", "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g
+), b AS (
+  SELECT *, min(ts) OVER (PARTITION BY id, sid) AS session_start,
+         max(ts) OVER (PARTITION BY id, sid) + 5000 AS session_end FROM s
+)
+SELECT id, session_start, session_end, behavior, count(*)::BIGINT AS events FROM b GROUP BY ALL
+"""
+
+BEHAVIOR_SLIDING_COUNTS_SQL = VALID_BEHAVIOR_SQL + """
+, w AS (
+  SELECT *, max(ts) OVER (ORDER BY "timestamp", "partition", "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2001 AS wm
+  FROM events
+), p AS (
+  SELECT behavior, wm, (ts // 5000) * 5000 - k * 5000 AS window_start FROM w, range(0, 2) AS r(k)
+)
+SELECT behavior, window_start, window_start + 10000 AS window_end, count(*)::BIGINT AS count
+FROM p WHERE wm IS NULL OR window_start + 10000 - 1 + 2000 > wm
+GROUP BY ALL
+"""

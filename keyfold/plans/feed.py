@@ -167,3 +167,108 @@ def window_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report lines of the late-tolerant firings."""
     firings, _ = late_tolerant_firings(valid_events(spark, folder))
     return report_lines(firings)
+
+
+# Reference SQL (DuckDB) for the feed queries.  A time field is valid when it
+# has the exact layout (one to three fraction digits) and is a real calendar
+# time; times are handled in epoch milliseconds.
+_FEED_EVENTS_SQL = """
+WITH l AS (
+  SELECT line_seq, value,
+         CASE WHEN value <> '' AND rtrim(value, ',') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ','), ',') END AS toks
+  FROM feed_lines
+), f AS (
+  SELECT line_seq, toks[1] AS key, toks[2] AS t FROM l WHERE len(toks) >= 2
+), p AS (
+  SELECT line_seq, key,
+         CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{1,3}')
+              THEN try_strptime(split_part(t, '.', 1) || '.' || rpad(split_part(t, '.', 2), 3, '0'),
+                                '%Y-%m-%d %H:%M:%S.%g') END AS ts
+  FROM f
+), events AS (
+  SELECT line_seq, key, ts, epoch_ms(ts) AS ms FROM p WHERE ts IS NOT NULL
+)
+"""
+
+KEYED_EVENTS_SQL = _FEED_EVENTS_SQL + """
+SELECT line_seq, key, ts FROM events
+"""
+
+FEED_KEYS_SQL = """
+SELECT line_seq, split_part(value, ',', 1) AS key, 1 AS one FROM feed_lines
+"""
+
+BOUNDED_WATERMARK_SQL = _FEED_EVENTS_SQL + """
+SELECT line_seq, ts,
+       make_timestamp((max(ms) OVER (ORDER BY line_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 2001) * 1000) AS wm
+FROM events
+"""
+
+PERIODIC_WATERMARK_SQL = _FEED_EVENTS_SQL + """
+SELECT line_seq, ts,
+       make_timestamp((greatest(0, max(ms) OVER (ORDER BY line_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) - 2000) * 1000) AS wm
+FROM events
+"""
+
+PUNCTUATED_WATERMARK_SQL = _FEED_EVENTS_SQL + """
+SELECT line_seq, key, ts,
+       make_timestamp((max(CASE WHEN key = 'tamrel' THEN ms END)
+                       OVER (ORDER BY line_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 2000) * 1000) AS wm
+FROM events
+"""
+
+_PAIRS_SQL = _FEED_EVENTS_SQL + """
+, w AS (
+  SELECT *, max(ms) OVER (ORDER BY line_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2001 AS wm
+  FROM events
+), pairs AS (
+  SELECT line_seq, key, ms, wm, greatest(wm, ms - 2001) AS w_after,
+         (ms // 5000) * 5000 - k * 5000 AS s, (ms // 5000) * 5000 - k * 5000 + 10000 AS e
+  FROM w, range(0, 2) AS r(k)
+), st AS (
+  SELECT *,
+         CASE WHEN wm IS NULL THEN 'on_time'
+              WHEN e - 1 + {lateness} <= wm THEN 'dropped'
+              WHEN e - 1 <= wm THEN 'late'
+              ELSE 'on_time' END AS status
+  FROM pairs
+)
+"""
+
+PAIR_STATUS_SQL = _PAIRS_SQL.replace("{lateness}", "2000") + """
+SELECT line_seq, key, make_timestamp(s * 1000) AS window_start, status FROM st
+"""
+
+TOO_LATE_LINES_SQL = _PAIRS_SQL.replace("{lateness}", "2000") + """
+SELECT line_seq, key, make_timestamp(min(ms) * 1000) AS ts FROM st
+GROUP BY line_seq, key
+HAVING bool_and(status = 'dropped') AND min(ms) + 2000 <= min(wm)
+"""
+
+ON_TIME_COUNTS_SQL = _PAIRS_SQL.replace("{lateness}", "0") + """
+SELECT key, make_timestamp(s * 1000) AS window_start, make_timestamp(e * 1000) AS window_end, count(*)::BIGINT AS count
+FROM st WHERE status = 'on_time' GROUP BY key, s, e
+"""
+
+_FIRINGS_SQL = """
+, marks AS (SELECT DISTINCT w_after AS v FROM st WHERE w_after IS NOT NULL),
+ends AS (SELECT DISTINCT e FROM st),
+fire AS (SELECT e, (SELECT min(v) FROM marks WHERE v >= e - 1) AS fire_wm FROM ends),
+on_time AS (SELECT key, s, e, count(*) AS n FROM st WHERE status = 'on_time' GROUP BY key, s, e),
+late AS (
+  SELECT key, s, e, wm, row_number() OVER (PARTITION BY key, s ORDER BY line_seq) AS rk
+  FROM st WHERE status = 'late'
+), firings AS (
+  SELECT o.key, o.s, o.e, o.n AS count, f.fire_wm AS wm FROM on_time o JOIN fire f ON f.e = o.e
+  UNION ALL
+  SELECT l.key, l.s, l.e, coalesce(o.n, 0) + l.rk, l.wm FROM late l
+  LEFT JOIN on_time o ON o.key = l.key AND o.s = l.s
+)
+SELECT key, make_timestamp(s * 1000) AS window_start, make_timestamp(e * 1000) AS window_end,
+       count::BIGINT AS count, make_timestamp(wm * 1000) AS watermark
+FROM firings
+"""
+
+WINDOW_FIRINGS_SQL = _PAIRS_SQL.replace("{lateness}", "0") + _FIRINGS_SQL
+LATE_TOLERANT_FIRINGS_SQL = _PAIRS_SQL.replace("{lateness}", "2000") + _FIRINGS_SQL

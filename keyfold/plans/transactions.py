@@ -119,3 +119,65 @@ def account_rolling_spend(spark: SparkSession, folder: str) -> DataFrame:
     timed = transactions(spark, folder).where(F.col("ts").isNotNull())
     out = running(timed, ["account_id"], ["ts", "txn_id"], {"spend_cents": ("sum", cents(F.col("amount")))})
     return out.select("txn_id", "account_id", "ts", "spend_cents")
+
+
+# Reference SQL (DuckDB) for the transaction queries; times in epoch microseconds.
+ALERT_IDS_SQL = """
+SELECT account_id AS id FROM transactions
+"""
+
+SMALL_THEN_LARGE_SQL = """
+WITH o AS (
+  SELECT account_id, txn_id, ts, amount,
+         lag(amount) OVER w AS p_amount, lag(ts) OVER w AS p_ts,
+         row_number() OVER w AS rn
+  FROM transactions WHERE ts IS NOT NULL
+  WINDOW w AS (PARTITION BY account_id ORDER BY ts, txn_id)
+)
+SELECT DISTINCT account_id AS id, txn_id FROM o
+WHERE rn > 1 AND amount > 500.0 AND p_amount < 1.0 AND epoch_us(ts) - epoch_us(p_ts) < 60000000
+"""
+
+_WINDOWS_SQL = """
+WITH t AS (SELECT account_id, epoch_us(ts) AS us, amount FROM transactions WHERE ts IS NOT NULL),
+w AS (SELECT account_id, ((us - {offset}) // {slide}) * {slide} + {offset} - k * {slide} AS s, amount
+      FROM t, range(0, {per}) AS r(k))
+SELECT account_id, make_timestamp(s) AS window_start, make_timestamp(s + {size}) AS window_end,
+       count(*)::BIGINT AS cnt, sum(round(amount * 100))::BIGINT AS amount_cents
+FROM w GROUP BY ALL
+"""
+
+TUMBLING_TOTALS_SQL = _WINDOWS_SQL.format(offset=0, slide=10_000_000, size=10_000_000, per=1)
+OFFSET_TUMBLING_TOTALS_SQL = _WINDOWS_SQL.format(offset=2_000_000, slide=10_000_000, size=10_000_000, per=1)
+SLIDING_TOTALS_SQL = _WINDOWS_SQL.format(offset=0, slide=5_000_000, size=10_000_000, per=2)
+
+SESSION_TOTALS_SQL = """
+WITH t AS (
+  SELECT account_id, txn_id, epoch_us(ts) AS us, amount,
+         CASE WHEN lag(epoch_us(ts)) OVER w IS NULL OR epoch_us(ts) - lag(epoch_us(ts)) OVER w > 5000000
+              THEN 1 ELSE 0 END AS brk
+  FROM transactions WHERE ts IS NOT NULL
+  WINDOW w AS (PARTITION BY account_id ORDER BY ts, txn_id)
+), s AS (
+  SELECT *, sum(brk) OVER (PARTITION BY account_id ORDER BY us, txn_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM t
+)
+SELECT account_id, make_timestamp(min(us)) AS session_start, make_timestamp(max(us) + 5000000) AS session_end,
+       count(*)::BIGINT AS cnt, sum(round(amount * 100))::BIGINT AS amount_cents
+FROM s GROUP BY account_id, sid
+"""
+
+WINDOW_TXN_LISTS_SQL = """
+WITH t AS (SELECT account_id, txn_id, ts, epoch_us(ts) AS us, amount FROM transactions WHERE ts IS NOT NULL),
+w AS (SELECT *, ((us - 2000000) // 10000000) * 10000000 + 2000000 AS s FROM t)
+SELECT account_id, make_timestamp(s) AS window_start, make_timestamp(s + 10000000) AS window_end,
+       sum(round(amount * 100))::BIGINT AS amount_cents, list(txn_id ORDER BY ts, txn_id) AS txn_ids
+FROM w GROUP BY account_id, s
+"""
+
+RUNNING_SPEND_SQL = """
+SELECT txn_id, account_id, ts,
+       sum(round(amount * 100)::BIGINT) OVER (PARTITION BY account_id ORDER BY ts, txn_id
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS spend_cents
+FROM transactions WHERE ts IS NOT NULL
+"""

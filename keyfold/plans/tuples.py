@@ -151,3 +151,123 @@ def count_window_apply(spark: SparkSession, folder: str, size: int = 3) -> DataF
     """User function over each full run of ``size`` tuples of a word."""
     df = tuples(spark, folder).select("seq", "word", "weight")
     return windows.count_window_apply(df, ["word"], "seq", size, window_total, COUNT_WINDOW_APPLY_SCHEMA)
+
+
+# Reference SQL (DuckDB) for the tuple-feed queries.
+WEIGHT_TOTALS_SQL = """
+SELECT source, word, sum(weight::BIGINT)::BIGINT AS weight_sum, count(*)::BIGINT AS cnt
+FROM tuple_feed GROUP BY source, word
+"""
+
+RUNNING_WEIGHT_SUMS_SQL = """
+SELECT seq, source, word,
+       sum(weight::BIGINT) OVER (PARTITION BY source, word ORDER BY seq
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS weight_sum
+FROM tuple_feed
+"""
+
+FIRST_SOURCE_FOLD_SQL = """
+SELECT seq,
+       first_value(source) OVER (PARTITION BY word ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS source,
+       word,
+       sum(weight::BIGINT) OVER (PARTITION BY word ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS weight
+FROM tuple_feed
+"""
+
+RUNNING_MAX_WEIGHT_SQL = """
+SELECT seq, source,
+       first_value(word) OVER (PARTITION BY source ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS word,
+       max(weight) OVER (PARTITION BY source ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS weight
+FROM tuple_feed
+"""
+
+RUNNING_MIN_WEIGHT_SQL = RUNNING_MAX_WEIGHT_SQL.replace("max(weight)", "min(weight)")
+
+RUNNING_ARGMAX_SQL = """
+WITH w AS (
+  SELECT seq, source,
+         max_by(seq, (weight IS NOT NULL, weight, -seq)) OVER (PARTITION BY source ORDER BY seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_seq
+  FROM tuple_feed
+)
+SELECT w.seq, w.source, w.max_seq, t.word, t.weight FROM w JOIN tuple_feed t ON t.seq = w.max_seq
+"""
+
+RUNNING_ARGMIN_SQL = """
+WITH w AS (
+  SELECT seq, source,
+         min_by(seq, (weight IS NULL, weight, seq)) OVER (PARTITION BY source ORDER BY seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS min_seq
+  FROM tuple_feed
+)
+SELECT w.seq, w.source, w.min_seq, t.word, t.weight FROM w JOIN tuple_feed t ON t.seq = w.min_seq
+"""
+
+KEYED_COUNTS_FOUR_WAYS_SQL = """
+SELECT 'position' AS way, seq, count(*) OVER (PARTITION BY word ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n FROM tuple_feed
+UNION ALL
+SELECT 'name', seq, count(*) OVER (PARTITION BY word ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) FROM tuple_feed
+UNION ALL
+SELECT 'fields', seq, count(*) OVER (PARTITION BY source, word ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) FROM tuple_feed
+UNION ALL
+SELECT 'selector', seq, count(*) OVER (PARTITION BY word ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) FROM tuple_feed
+"""
+
+BOTH_FEEDS_SQL = """
+SELECT seq, source, word, weight FROM tuple_feed
+UNION ALL
+SELECT seq, source, word, weight FROM tuple_feed_side
+"""
+
+_NUMBERED_SQL = """
+WITH t AS (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY seq) AS n FROM tuple_feed
+)
+"""
+
+FULL_COUNT_WINDOWS_SQL = _NUMBERED_SQL + """
+SELECT word, (n - 1) // 5 AS window_index, min(seq) AS first_seq, max(seq) AS last_seq,
+       sum(weight::BIGINT)::BIGINT AS weight_sum
+FROM t GROUP BY word, (n - 1) // 5 HAVING count(*) = 5
+"""
+
+SLIDING_COUNT_WINDOWS_SQL = _NUMBERED_SQL + """
+SELECT f.word, f.n, f.seq AS last_seq, sum(r.weight::BIGINT)::BIGINT AS weight_sum
+FROM t f JOIN t r ON r.word = f.word AND r.n BETWEEN f.n - 4 AND f.n
+WHERE f.n % 3 = 0
+GROUP BY f.word, f.n, f.seq
+"""
+
+COUNT_WINDOW_TOTALS_SQL = _NUMBERED_SQL + """
+SELECT word, (n - 1) // 3 AS window_index, sum(weight::BIGINT)::BIGINT AS weight_sum
+FROM t GROUP BY word, (n - 1) // 3 HAVING count(*) = 3
+"""
+
+STREAM_COUNT_WINDOWS_SQL = _NUMBERED_SQL + """
+SELECT 'count_5' AS kind, word, max(seq) AS window_end_seq, sum(weight::BIGINT)::BIGINT AS weight_sum
+FROM t GROUP BY word, (n - 1) // 5 HAVING count(*) = 5
+UNION ALL
+SELECT 'slide_5_3', f.word, f.seq, sum(r.weight::BIGINT)::BIGINT
+FROM t f JOIN t r ON r.word = f.word AND r.n BETWEEN f.n - 4 AND f.n
+WHERE f.n % 3 = 0
+GROUP BY f.word, f.n, f.seq
+"""
+
+KEYED_PROCESS_SQL = """
+SELECT seq, word AS key, count(*) OVER (PARTITION BY word ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+FROM tuple_feed
+"""
+
+TUPLE_TEXT_SQL = """
+SELECT '(' || source || ',' || word || ',' || coalesce(CAST(weight_sum AS VARCHAR), 'null') || ')' AS line
+FROM (""" + RUNNING_WEIGHT_SUMS_SQL + """)
+"""
+
+TUPLE_CSV_SQL = """
+SELECT source || ',' || word || ',' || coalesce(CAST(weight_sum AS VARCHAR), '') AS line
+FROM (""" + RUNNING_WEIGHT_SUMS_SQL + """)
+"""
+
+TUPLE_MESSAGES_SQL = """
+SELECT NULL::BLOB AS key, encode(line) AS value FROM (""" + TUPLE_TEXT_SQL + """)
+"""

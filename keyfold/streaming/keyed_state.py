@@ -37,7 +37,8 @@ def keyed_fold(
     order = list(order)
 
     def run(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+        parts = [c for c in chunks if len(c)]
+        rows = pd.concat(parts, ignore_index=True).sort_values(order, kind="stable")
         previous = state.get if state.exists else None
         new_state, out = step(key, previous, rows)
         state.update(new_state)
