@@ -435,17 +435,6 @@ SNAPSHOT_ROWS_SQL = """
 SELECT id, behavior, num, ts FROM behavior_snapshot
 """
 
-MESSAGE_RUNNING_COUNTS_SQL = """
-WITH m AS (
-  SELECT "partition", "offset", "timestamp", decode(value) AS message FROM behavior_topic
-  WHERE value IS NOT NULL AND try(decode(value)) IS NOT NULL
-)
-SELECT "partition", "offset", message,
-       count(*) OVER (PARTITION BY message ORDER BY "timestamp", "partition", "offset"
-                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
-FROM m
-"""
-
 BEHAVIOR_SESSIONS_SQL = VALID_BEHAVIOR_SQL + """
 , g AS (
   SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY id ORDER BY ts, "partition", "offset") IS NULL

@@ -44,5 +44,4 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd") \
-        if not os.path.isdir(data_dir("odd")) else data_dir("odd")
+    return data_dir("odd")
