@@ -16,7 +16,7 @@ shape.  Scalars are read as strings and checked, never coerced by the reader.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 END_FIELD = "__keyfold_end__"
@@ -45,32 +45,52 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def behavior_fields(value: Column) -> Column:
-    """Struct ``(id, behavior, ts, reason)`` for a binary behaviour message.
+def decode_behavior(df: DataFrame, value: str = "value", out: str = "_msg") -> DataFrame:
+    """Adds struct ``out`` = ``(id, behavior, ts, reason)`` for binary behaviour messages.
 
     ``reason`` is NULL for a valid message and a short text otherwise; the
-    other fields are only filled for valid messages.
+    other fields are only filled for valid messages.  The JSON parse happens
+    once per message, in a one-row generator: filters on the decoded fields
+    cannot be pushed below it, so neither a filter nor any branch of the checks
+    re-parses the text.
     """
-    text = value.cast("string")
-    parsed = F.from_json(
-        F.concat(F.lit("["), text, F.lit("," + _END_OBJECT + "]")),
-        _WRAPPED_SCHEMA,
-        _JSON_OPTIONS,
+    raw = F.col(value)
+    text = raw.cast("string")
+    parsed_df = df.select(
+        "*",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.is_valid_utf8(text).alias("_kf_utf8"),
+                    text.rlike(_OBJECT_START).alias("_kf_start"),
+                    F.from_json(
+                        F.concat(F.lit("["), text, F.lit("," + _END_OBJECT + "]")), _WRAPPED_SCHEMA, _JSON_OPTIONS
+                    ).alias("_kf_parsed"),
+                )
+            )
+        ),
     )
-    rec = parsed.getItem(0)
-    tail = parsed.getItem(1)
+    parsed = F.col("_kf_parsed")
+    fields_df = parsed_df.withColumns(
+        {
+            "_kf_rec": parsed.getItem(0),
+            "_kf_tail": parsed.getItem(1).getField(END_FIELD),
+            "_kf_n": F.size(parsed),
+        }
+    )
+    rec = F.col("_kf_rec")
     ts_text = rec.getField("ts")
     ts_value = F.when(ts_text.rlike(_INTEGER_TEXT), ts_text.try_cast("bigint"))
     reason = (
-        F.when(value.isNull(), F.lit("null value"))
-        .when(F.length(value) == 0, F.lit("empty value"))
-        .when(~F.is_valid_utf8(text), F.lit("invalid utf-8"))
+        F.when(raw.isNull(), F.lit("null value"))
+        .when(F.length(raw) == 0, F.lit("empty value"))
+        .when(~F.col("_kf_utf8"), F.lit("invalid utf-8"))
         .when(parsed.isNull(), F.lit("malformed json"))
         .when(
-            (F.size(parsed) != 2)
-            | ~text.rlike(_OBJECT_START)
+            (F.col("_kf_n") != 2)
+            | ~F.col("_kf_start")
             | rec.isNull()
-            | F.coalesce(tail.getField(END_FIELD), F.lit(False)).eqNullSafe(False)
+            | ~F.coalesce(F.col("_kf_tail"), F.lit(False))
             | rec.getField(END_FIELD).isNotNull(),
             F.lit("not a single json object"),
         )
@@ -79,10 +99,14 @@ def behavior_fields(value: Column) -> Column:
         .when(ts_text.isNull(), F.lit("missing or null ts"))
         .when(ts_value.isNull(), F.lit("ts is not an integer"))
     )
-    ok = reason.isNull()
-    return F.struct(
+    with_reason = fields_df.withColumn("_kf_reason", reason)
+    ok = F.col("_kf_reason").isNull()
+    msg = F.struct(
         F.when(ok, rec.getField("id")).alias("id"),
         F.when(ok, rec.getField("behavior")).alias("behavior"),
         F.when(ok, ts_value).alias("ts"),
-        reason.alias("reason"),
+        F.col("_kf_reason").alias("reason"),
+    )
+    return with_reason.withColumn(out, msg).drop(
+        "_kf_utf8", "_kf_start", "_kf_parsed", "_kf_rec", "_kf_tail", "_kf_n", "_kf_reason"
     )

@@ -46,11 +46,12 @@ def parse_keyed_times(lines: DataFrame, seq: str = "line_seq", text: str = "valu
 
     The line is split on commas under the split rule; token 0 is the key kept
     exactly, token 1 must parse wholly as ``yyyy-MM-dd HH:mm:ss.SSS`` in UTC;
-    later tokens are ignored.
+    later tokens are ignored.  Split and parse each run once per line, in
+    one-row generators, so the validity filter downstream does not repeat them.
     """
-    toks = split_tokens(F.col(text), ",")
-    parsed = lines.withColumn("_tok", toks).withColumn(
-        "_ts", F.when(F.size("_tok") >= 2, parse_utc(F.col("_tok")[1]))
+    toks = lines.select("*", F.inline(F.array(F.struct(split_tokens(F.col(text), ",").alias("_tok")))))
+    parsed = toks.select(
+        "*", F.inline(F.array(F.struct(F.when(F.size("_tok") >= 2, parse_utc(F.col("_tok")[1])).alias("_ts"))))
     )
     reason = (
         F.when(F.col(text).isNull(), F.lit("null line"))

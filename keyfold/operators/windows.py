@@ -9,13 +9,14 @@ over small groups.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyfold.operators.grouped import apply_sorted_groups
 from keyfold.operators.scan import DEFAULT_BUCKET_ROWS, previous, running
 
 
@@ -169,12 +170,14 @@ def count_window_apply(
     keys: Sequence[str],
     seq: str,
     size: int,
-    fn: Callable[[tuple, int, pd.DataFrame], pd.DataFrame],
+    fn: Callable[[tuple, int, pd.DataFrame], Iterable[tuple]],
     schema: str,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
     """Calls ``fn(key, window_index, rows)`` on every full count window of a key.
 
+    ``fn`` returns zero or more output rows as tuples in ``schema`` order.
+
     Groups hold exactly ``size`` rows, so no group can grow with the data.
     """
     pos = positions(df, keys, seq, bucket_rows).withColumn(
@@ -183,33 +186,32 @@ def count_window_apply(
     full = pos.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys, "window_index"))).where(
         F.col("_rows") == size
     ).drop("_rows")
-    key_names = list(keys)
+    n_keys = len(keys)
 
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(seq, kind="stable")
-        key = tuple(pdf.iloc[0][k] for k in key_names)
-        return fn(key, int(pdf.iloc[0]["window_index"]), pdf)
+    def apply(group: tuple, rows: pd.DataFrame) -> Iterable[tuple]:
+        return fn(group[:n_keys], int(group[n_keys]), rows)
 
-    return full.groupBy(*keys, "window_index").applyInPandas(apply, schema)
+    return apply_sorted_groups(full, [*keys, "window_index"], [seq], apply, schema)
 
 
 def window_apply(
     df: DataFrame,
     keys: Sequence[str],
     ts: str,
-    fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], pd.DataFrame],
+    fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], Iterable[tuple]],
     schema: str,
     size: str,
     slide: str | None = None,
     offset: str = "0 seconds",
 ) -> DataFrame:
-    """Calls ``fn(key, start, end, rows)`` once per key and non-empty time window."""
+    """Calls ``fn(key, start, end, rows)`` once per key and non-empty time window.
+
+    ``fn`` returns zero or more output rows as tuples in ``schema`` order.
+    """
     rows = time_windows(df.where(F.col(ts).isNotNull()), keys, ts, size, slide, offset)
-    key_names = list(keys)
+    n_keys = len(keys)
 
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        key = tuple(first[k] for k in key_names)
-        return fn(key, first["window_start"], first["window_end"], pdf)
+    def apply(group: tuple, pdf: pd.DataFrame) -> Iterable[tuple]:
+        return fn(group[:n_keys], group[n_keys], group[n_keys + 1], pdf)
 
-    return rows.groupBy(*keys, "window_start", "window_end").applyInPandas(apply, schema)
+    return apply_sorted_groups(rows, [*keys, "window_start", "window_end"], [ts], apply, schema)

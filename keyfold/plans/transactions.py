@@ -6,6 +6,7 @@ as whole cents.  Rows with a NULL time take no part in time-based jobs.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,20 +91,17 @@ WINDOW_APPLY_SCHEMA = (
 )
 
 
-def window_summary(key: tuple, start, end, rows: pd.DataFrame) -> pd.DataFrame:
-    """User function for one account window: whole-cent total and txn ids in time order."""
-    rows = rows.sort_values(["ts", "txn_id"], kind="stable")
-    amounts = rows["amount"].dropna()
-    total = None if amounts.empty else int(sum(round(a * 100) for a in amounts))
-    return pd.DataFrame(
-        {
-            "account_id": [key[0]],
-            "window_start": [start],
-            "window_end": [end],
-            "amount_cents": pd.array([total], dtype="Int64"),
-            "txn_ids": [rows["txn_id"].astype("int64").tolist()],
-        }
-    )
+def window_summary(key: tuple, start, end, rows: pd.DataFrame) -> list[tuple]:
+    """User function for one account window: whole-cent total and txn ids in time order.
+
+    Cents round half away from zero, as Spark's ``round`` does.
+    """
+    amounts = rows["amount"].to_numpy(dtype="float64", na_value=np.nan)
+    present = amounts[~np.isnan(amounts)] * 100
+    total = int(np.sum(np.sign(present) * np.floor(np.abs(present) + 0.5))) if present.size else None
+    ids = rows["txn_id"].to_numpy(dtype="int64")
+    order = np.lexsort((ids, rows["ts"].to_numpy(dtype="datetime64[us]")))
+    return [(key[0], start, end, total, ids[order].tolist())]
 
 
 def window_apply(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ field by field.  Sums are 64-bit and skip NULL weights.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,13 +139,12 @@ def sliding_count_window(spark: SparkSession, folder: str, size: int = 5, slide:
 COUNT_WINDOW_APPLY_SCHEMA = "word string, window_index bigint, weight_sum bigint"
 
 
-def window_total(key: tuple, window_index: int, rows: pd.DataFrame) -> pd.DataFrame:
+def window_total(key: tuple, window_index: int, rows: pd.DataFrame) -> list[tuple]:
     """User function over one count window: its word, index and 64-bit weight total."""
-    weights = rows["weight"].dropna()
-    total = None if weights.empty else int(weights.astype("int64").sum())
-    return pd.DataFrame(
-        {"word": [key[0]], "window_index": [window_index], "weight_sum": pd.array([total], dtype="Int64")}
-    )
+    weights = rows["weight"].to_numpy(dtype="float64", na_value=np.nan)
+    present = weights[~np.isnan(weights)]
+    total = int(present.astype(np.int64).sum()) if present.size else None
+    return [(key[0], window_index, total)]
 
 
 def count_window_apply(spark: SparkSession, folder: str, size: int = 3) -> DataFrame:

@@ -30,9 +30,10 @@ def decode_visits(records: DataFrame, value_col: str = "value", keep: list[str]
 
 def encode_visits(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(payloads, rejected)``: encoded messages per visit, and rows with NULL request_id."""
-    encoded = with_request_bytes(rows, "request_id", "visit_time_range").select("visit_id", "payload")
+    valid = rows.where(F.col("request_id").isNotNull())
+    encoded = with_request_bytes(valid, "request_id", "visit_time_range").select("visit_id", "payload")
     rejected = rows.where(F.col("request_id").isNull())
-    return encoded.where(F.col("payload").isNotNull()), rejected
+    return encoded, rejected
 
 
 def protobuf_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions.messages import behavior_fields, utf8_text
+from keyfold.functions.messages import decode_behavior, utf8_text
 from keyfold.sources.tables import TOPIC, read_table, stream_table
 
 
@@ -49,7 +49,7 @@ def message_strings(topic: DataFrame, keep: list[str] | None = None) -> DataFram
 
 def with_behavior(topic: DataFrame) -> DataFrame:
     """Adds the decoded ``_msg`` struct (id, behavior, ts, reason) to topic records."""
-    return topic.withColumn("_msg", behavior_fields(F.col("value")))
+    return decode_behavior(topic, "value", "_msg")
 
 
 def behavior_events(topic: DataFrame, on_error: str = "quarantine") -> DataFrame:
