@@ -1,0 +1,111 @@
+"""Event-time sessions on a stream with keyed state.
+
+Per key the state holds the open sessions as parallel arrays (start, last time,
+row count, cent total).  New rows and open sessions are merged as intervals:
+two neighbours join while the next start is at most ``gap`` after the current
+last time (exactly ``gap`` still merges).  A session is emitted once, as
+``closed``, when the watermark passes ``last + gap``: a later row is at or
+after the watermark, so it can no longer join.  The state's event-time timeout
+wakes the key when that happens.
+
+Spark's append mode never fires what is still open when the input ends, so
+every call also emits the key's open sessions as an ``open`` snapshot with a
+per-key version.  :func:`final_sessions` takes the closed sessions plus each
+key's latest open snapshot, which is the result once the input has ended.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+STATE_SCHEMA = (
+    "version long, starts array<long>, lasts array<long>, cnts array<long>, cents array<long>, has array<boolean>"
+)
+OUTPUT_SCHEMA = (
+    "kind string, version long, account_id long, session_start timestamp, session_end timestamp, "
+    "cnt long, amount_cents long"
+)
+
+
+def _cents(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    has = ~np.isnan(amounts)
+    scaled = np.where(has, amounts, 0.0) * 100
+    return (np.sign(scaled) * np.floor(np.abs(scaled) + 0.5)).astype(np.int64), has
+
+
+def session_step(gap_us: int, ts_col: str = "ts", amount_col: str = "amount"):
+    """The keyed-state function for ``applyInPandasWithState``."""
+
+    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            version, starts, lasts, cnts, cents, has = state.get
+            sessions = [list(x) for x in zip(starts, lasts, cnts, cents, has)]
+        else:
+            version, sessions = 0, []
+        if not state.hasTimedOut:
+            for pdf in chunks:
+                if pdf.empty:
+                    continue
+                us = pdf[ts_col].to_numpy(dtype="datetime64[us]").astype(np.int64)
+                c, h = _cents(pdf[amount_col].to_numpy(dtype="float64", na_value=np.nan))
+                sessions.extend([int(t), int(t), 1, int(ci), bool(hi)] for t, ci, hi in zip(us, c, h))
+        sessions.sort(key=lambda s: (s[0], s[1]))
+        merged: list[list] = []
+        for s in sessions:
+            if merged and s[0] - merged[-1][1] <= gap_us:
+                m = merged[-1]
+                m[1] = max(m[1], s[1])
+                m[2] += s[2]
+                m[3] += s[3]
+                m[4] = m[4] or s[4]
+            else:
+                merged.append(list(s))
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        closed = [s for s in merged if s[1] + gap_us < wm_us]
+        still = [s for s in merged if s[1] + gap_us >= wm_us]
+        version += 1
+        rows = [("closed", version, s) for s in closed] + [("open", version, s) for s in still]
+        if still:
+            state.update((version, *[[s[i] for s in still] for i in range(5)]))
+            state.setTimeoutTimestamp(min(s[1] for s in still) // 1000 + gap_us // 1000 + 1)
+        else:
+            state.remove()
+        out = pd.DataFrame(
+            {
+                "kind": [r[0] for r in rows] + ["mark"],
+                "version": [r[1] for r in rows] + [version],
+                "account_id": [key[0]] * (len(rows) + 1),
+                "session_start": pd.to_datetime([r[2][0] for r in rows] + [None], unit="us", utc=True),
+                "session_end": pd.to_datetime([r[2][1] + gap_us for r in rows] + [None], unit="us", utc=True),
+                "cnt": pd.array([r[2][2] for r in rows] + [None], dtype="Int64"),
+                "amount_cents": pd.array([r[2][3] if r[2][4] else None for r in rows] + [None], dtype="Int64"),
+            }
+        )
+        yield out
+
+    return step
+
+
+def session_stream(stream: DataFrame, gap_seconds: float, lateness: str) -> DataFrame:
+    """Session rows (closed, open snapshots and version marks) of a transaction stream."""
+    gap_us = int(round(gap_seconds * 1_000_000))
+    timed = stream.where(F.col("ts").isNotNull()).select("account_id", "ts", "amount").withWatermark("ts", lateness)
+    return timed.groupBy("account_id").applyInPandasWithState(
+        session_step(gap_us), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def final_sessions(rows: DataFrame) -> DataFrame:
+    """Closed sessions plus each key's latest open snapshot: the sessions at input end."""
+    latest = rows.where(F.col("kind") == "mark").groupBy("account_id").agg(F.max("version").alias("_v"))
+    opened = rows.where(F.col("kind") == "open").join(latest, "account_id").where(F.col("version") == F.col("_v"))
+    closed = rows.where(F.col("kind") == "closed")
+    cols = ["account_id", "session_start", "session_end", "cnt", "amount_cents"]
+    return closed.select(*cols).unionByName(opened.select(*cols))
+

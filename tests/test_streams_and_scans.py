@@ -110,3 +110,19 @@ def test_key_table_replay_changes_nothing(spark, small_dir):
     assert table.committed_versions() == [0, 1]
     changes = table.changes().where("version = 1")
     assert changes.where("op = '-U'").count() == changes.where("op = '+U'").count()
+
+
+def test_stream_sessions_equal_batch_across_batches(spark, odd_dir):
+    from keyfold.plans import transactions as tx
+
+    txns = pq.read_table(os.path.join(odd_dir, "transactions.parquet"))
+    order = pa.compute.sort_indices(txns, sort_keys=[("txn_id", "ascending")])
+    txns = txns.take(order)
+    folder = tempfile.mkdtemp(prefix="keyfold-txn-parts-")
+    size = (txns.num_rows + 3) // 4
+    for i in range(4):
+        path = os.path.join(folder, f"transactions-{i:03d}.parquet")
+        pq.write_table(txns.slice(i * size, size), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = streams.streaming_session_window(spark, folder, max_files_per_trigger=1)
+    _same(got, tx.session_window(spark, odd_dir))
