@@ -125,9 +125,16 @@ def classified_pairs(
     slide_ms: int,
     lateness_ms: int,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    prior_max_ms: int | None = None,
 ) -> DataFrame:
-    """Events with ``wm_ms`` (before each record), ``w_after_ms`` and one row per window with ``status``."""
+    """Events with ``wm_ms`` (before each record), ``w_after_ms`` and one row per window with ``status``.
+
+    ``prior_max_ms`` is the greatest time of records before these (a stream's
+    earlier micro-batches), which the watermark starts from.
+    """
     with_wm = watermark(events, order, time_ms, delay_ms, bucket_rows=bucket_rows)
+    if prior_max_ms is not None:
+        with_wm = with_wm.withColumn("wm_ms", F.greatest(F.col("wm_ms"), F.lit(prior_max_ms - delay_ms)))
     with_wm = with_wm.withColumn("_t", time_ms).withColumn(
         "w_after_ms", F.greatest(F.col("wm_ms"), F.col("_t") - F.lit(delay_ms))
     )
@@ -146,24 +153,29 @@ def side_output(pairs: DataFrame, keys: Sequence[str], order: Sequence[str], lat
     )
 
 
-def firing_watermarks(pairs: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """``window_end_ms -> fire_wm_ms``: the watermark when each window end is first reached.
+def first_marks_at_or_above(marks: DataFrame, ends: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """``window_end_ms -> fire_wm_ms``: the smallest mark ``_v`` at or above ``end - 1``.
 
-    NULL when the watermark never reaches ``end - 1``.  Distinct watermark
-    values and distinct ends are merged in descending order; a running minimum
-    of the watermark values seen so far is the smallest one at or above each end.
+    ``marks`` has watermark values in ``_v``; ``ends`` has ``window_end_ms``.
+    Both are merged in descending order and a running minimum of the marks
+    seen so far answers every end at once; NULL when no mark reaches it.
     """
-    marks = pairs.select(F.col("w_after_ms").alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    ends = pairs.select((F.col("window_end_ms") - 1).alias("_v"), F.col("window_end_ms")).distinct()
     merged = marks.select((-F.col("_v")).alias("_ord"), F.lit(0).alias("_typ"), F.col("_v").alias("_mark"),
                           F.lit(None).cast("bigint").alias("window_end_ms")).unionByName(
-        ends.select((-F.col("_v")).alias("_ord"), F.lit(1).alias("_typ"), F.lit(None).cast("bigint").alias("_mark"),
-                    "window_end_ms")
+        ends.select((-(F.col("window_end_ms") - 1)).alias("_ord"), F.lit(1).alias("_typ"),
+                    F.lit(None).cast("bigint").alias("_mark"), "window_end_ms")
     )
     scanned = running(merged, [], ["_ord", "_typ"], {"fire_wm_ms": ("min", F.col("_mark"))}, bucket_rows=bucket_rows)
     return scanned.where(F.col("_typ") == 1).select("window_end_ms", "fire_wm_ms")
 
 
+def firing_watermarks(pairs: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """``window_end_ms -> fire_wm_ms``: the watermark when each window end is first reached."""
+    marks = pairs.select(F.col("w_after_ms").alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    ends = pairs.select("window_end_ms").distinct()
+    return first_marks_at_or_above(marks, ends, bucket_rows)
+
+
 def window_firings(
     pairs: DataFrame,
     keys: Sequence[str],
