@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from keyfold.operators import keyed_table as kt
 from keyfold.operators.scan import running
-from keyfold.session import fresh_dir
+from keyfold.session import fresh_dir, materialize
 from keyfold.sinks.topic import as_messages, json_value, publish, read_published
 from keyfold.sources.tables import KEY_TABLE, part_glob, read_table
 from keyfold.sources.topic import (
@@ -301,7 +301,7 @@ def behavior_sessions(spark: SparkSession, folder: str, gap_ms: int = SESSION_GA
     """
     from keyfold.operators.windows import sessions
 
-    events = _events(spark, folder)
+    events = materialize(_events(spark, folder), "behavior_sessions_events")
     s = sessions(events, ["id"], "ts", ["partition", "offset"], gap_ms)
     ends = s.groupBy("id", "session_start").agg((F.max("ts") + F.lit(gap_ms)).alias("session_end"))
     per = s.groupBy("id", "session_start", "behavior").agg(F.count(F.lit(1)).alias("events"))
@@ -318,7 +318,7 @@ def behavior_sliding_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     from keyfold.operators import event_time as et
 
-    events = _events(spark, folder)
+    events = materialize(_events(spark, folder), "behavior_sliding_events")
     pairs = et.classified_pairs(events, ARRIVAL, F.col("ts"), 2_001, 10_000, 5_000, 2_000)
     target = fresh_dir(spark, "behavior_sliding_counts")
     et.side_output(pairs, ["behavior"], ARRIVAL, 2_000).write.parquet(f"{target}/side_output")

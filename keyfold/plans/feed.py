@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.text import first_field
 from keyfold.functions.timeparse import format_utc
 from keyfold.operators import event_time as et
-from keyfold.session import fresh_dir
+from keyfold.session import fresh_dir, materialize
 from keyfold.sources.tables import read_table
 
 FEED = "feed_lines"
@@ -130,9 +130,15 @@ def window_process(spark: SparkSession, folder: str) -> DataFrame:
     return _firing_rows(et.window_firings(_pairs(spark, folder, 0), ["key"], ORDER))
 
 
-def late_tolerant_firings(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(firings, side_output)`` of the late-tolerant sliding count over keyed events."""
+def late_tolerant_firings(events: DataFrame, reuse_pairs: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``(firings, side_output)`` of the late-tolerant sliding count over keyed events.
+
+    With ``reuse_pairs`` the classified pairs are written once and both outputs
+    read them, for jobs that write both.
+    """
     pairs = et.classified_pairs(events, ORDER, _ms(), DELAY_MS, SIZE_MS, SLIDE_MS, LATENESS_MS)
+    if reuse_pairs:
+        pairs = materialize(pairs, "late_tolerant_pairs")
     firings = _firing_rows(et.window_firings(pairs, ["key"], ORDER))
     side = et.side_output(pairs, ["key"], ORDER, LATENESS_MS).select(
         "line_seq", "key", F.timestamp_millis("_t").alias("ts")
@@ -154,7 +160,7 @@ def report_lines(firings: DataFrame) -> DataFrame:
 
 def late_tolerant_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding counts with delay and lateness; writes the side output and the report lines."""
-    firings, side = late_tolerant_firings(valid_events(spark, folder))
+    firings, side = late_tolerant_firings(valid_events(spark, folder), reuse_pairs=True)
     target = fresh_dir(spark, "late_tolerant_counts")
     firings.write.parquet(f"{target}/firings")
     out = spark.read.parquet(f"{target}/firings")

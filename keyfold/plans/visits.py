@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.proto import decode_batches, with_request_bytes
-from keyfold.session import fresh_dir
+from keyfold.session import fresh_dir, spread_for_cpu
 from keyfold.sinks.topic import as_messages, publish
 from keyfold.sources.tables import read_table, stream_table
 
@@ -23,7 +23,7 @@ def decode_visits(records: DataFrame, value_col: str = "value", keep: list[str]
     keep = list(keep if keep is not None else ["partition", "offset"])
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in records.select(*keep).schema.fields)
     out_schema = f"{schema}, {DECODED_COLUMNS}" if schema else DECODED_COLUMNS
-    return records.select(*keep, value_col).mapInArrow(
+    return spread_for_cpu(records.select(*keep, value_col)).mapInArrow(
         lambda it: decode_batches(it, value_col, keep), out_schema
     )
 

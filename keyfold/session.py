@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -45,3 +45,29 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spreads rows over all cores when the scan gives fewer tasks than cores.
+
+    Used before CPU-heavy decoding (JSON, protobuf).  Large inputs already give
+    one task per file split, so they are left alone and pay no extra shuffle;
+    a few unsplittable files would otherwise leave most cores idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once to a fresh table under the work root and reads it back.
+
+    Jobs that run several actions over an expensive lineage (decoded messages)
+    read this table instead of recomputing it; it also cuts the lineage, so a
+    lost executor does not recompute the decoding.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

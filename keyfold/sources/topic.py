@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.messages import decode_behavior, utf8_text
+from keyfold.session import spread_for_cpu
 from keyfold.sources.tables import TOPIC, read_table, stream_table
 
 
@@ -49,7 +50,7 @@ def message_strings(topic: DataFrame, keep: list[str] | None = None) -> DataFram
 
 def with_behavior(topic: DataFrame) -> DataFrame:
     """Adds the decoded ``_msg`` struct (id, behavior, ts, reason) to topic records."""
-    return decode_behavior(topic, "value", "_msg")
+    return decode_behavior(spread_for_cpu(topic), "value", "_msg")
 
 
 def behavior_events(topic: DataFrame, on_error: str = "quarantine") -> DataFrame:

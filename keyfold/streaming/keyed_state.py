@@ -86,6 +86,20 @@ def counter_step(seq: str, out_key: str = "key") -> Step:
     return step
 
 
+def counter_step_ordered(id_cols: list[str], key_name: str, count_name: str) -> Step:
+    """Emits ``id_cols``, the key and the running count of the key's records."""
+
+    def step(key, state, rows):
+        n0 = state[0] if state is not None else 0
+        n = n0 + np.arange(1, len(rows) + 1, dtype=np.int64)
+        res = pd.DataFrame({c: rows[c].to_numpy() for c in id_cols})
+        res[key_name] = key[0]
+        res[count_name] = n
+        return (int(n[-1]),), res
+
+    return step
+
+
 COUNT_WINDOW_STATE = "n long, tail_seq array<long>, tail_value array<long>"
 
 

@@ -126,3 +126,10 @@ def test_stream_sessions_equal_batch_across_batches(spark, odd_dir):
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     got = streams.streaming_session_window(spark, folder, max_files_per_trigger=1)
     _same(got, tx.session_window(spark, odd_dir))
+
+
+def test_stream_word_and_message_counts_equal_batch(spark, small_dir):
+    from keyfold.plans import behavior, text
+
+    _same(streams.running_word_count_stream(spark, small_dir), text.running_word_count(spark, small_dir))
+    _same(streams.message_count_stream(spark, small_dir), behavior.message_count(spark, small_dir))
