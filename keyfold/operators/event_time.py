@@ -17,6 +17,10 @@ order across all keys):
 * A record goes to the side output when all its pairs are dropped and
   ``t + G <= wm(i)``.
 
+Late pairs of one window are ranked with a plain window per (key, window):
+a window only accepts late pairs while the watermark is inside its lateness,
+so those groups stay small whatever the key.
+
 ``wm`` is a prefix maximum over all keys in arrival order, computed with the
 skew-safe ordered scan.  The firing watermark of a window end ``e`` is the
 smallest watermark value at or above ``e - 1`` (the watermark only rises, so
@@ -29,7 +33,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import split_tokens
@@ -190,7 +194,7 @@ def window_firings(
         *wkeys, F.col("_on").alias("count"), F.col("fire_wm_ms").alias("watermark_ms")
     )
     late = pairs.where(F.col("status") == LATE)
-    late_ranked = running(late, wkeys, list(order), {"_rank": ("count", None)}, bucket_rows=bucket_rows)
+    late_ranked = late.withColumn("_rank", F.row_number().over(Window.partitionBy(*wkeys).orderBy(*order)))
     late_fires = (
         late_ranked.join(on_time, wkeys, "left")
         .select(

@@ -10,6 +10,8 @@ of the job in one task.  The scans here cut the order column into ranges
    window over those totals (at most one row per bucket and key) gives the
    carry from all earlier buckets;
 3. the carry is joined back on (key, bucket) and combined with the local value.
+   Window and join both key on one ``struct(key, bucket)`` column, so the join
+   reuses the window's partitioning and only the small carry side moves.
 
 Only associative aggregates work this way: sums, counts, minima, maxima and
 "first row" values.  Struct-valued ``max``/``min`` give arg-max and arg-min
@@ -64,13 +66,19 @@ def add_buckets(df: DataFrame, order: Sequence[str], bucket_rows: int) -> DataFr
     return df.withColumn(BUCKET, F.floor((num - F.lit(stats.lo)) / F.lit(width)))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    r = right
-    renamed = {c: f"_kf_r_{i}" for i, c in enumerate(cols)}
-    for c, alias in renamed.items():
-        r = r.withColumnRenamed(c, alias)
-    cond = [F.col(c).eqNullSafe(F.col(renamed[c])) for c in cols]
-    return left.join(r, cond, "left").drop(*renamed.values())
+GROUP = "_kf_group"
+
+
+def _group_col(keys: Sequence[str]) -> Column:
+    """One struct of the keys and the bucket: equal structs compare null fields as
+    equal, so partitioning and joining on it is null-safe and keeps one layout."""
+    return F.struct(*[F.col(k) for k in keys], F.col(BUCKET))
+
+
+def _join_carry(local: DataFrame, carry: DataFrame) -> DataFrame:
+    """Joins the carry rows on the (keys, bucket) struct that also partitions the
+    local window, so the large side is not shuffled again."""
+    return local.join(carry, GROUP, "left")
 
 
 def _local_expr(kind: str, value: Column, w) -> Column:
@@ -162,7 +170,8 @@ def running(
             {name: _combine(kind, _local_expr(kind, _col(c), w), None) for name, (kind, c) in aggs.items()}
         )
 
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
+    bucketed = bucketed.withColumn(GROUP, _group_col(keys))
+    w = Window.partitionBy(GROUP).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     local = bucketed.withColumns(
         {f"_kf_l_{name}": _local_expr(kind, _col(c), w) for name, (kind, c) in aggs.items()}
     )
@@ -172,15 +181,14 @@ def running(
     )
     wc = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
-        *keys,
-        BUCKET,
+        _group_col(keys).alias(GROUP),
         *[_carry_expr(kind, F.col(f"_kf_t_{name}"), wc).alias(f"_kf_c_{name}") for name, (kind, _) in aggs.items()],
     )
-    joined = _null_safe_join(local, carry, [*keys, BUCKET])
+    joined = _join_carry(local, carry)
     joined = joined.withColumns(
         {name: _combine(kind, F.col(f"_kf_l_{name}"), F.col(f"_kf_c_{name}")) for name, (kind, _) in aggs.items()}
     )
-    temp = [BUCKET] + [f"_kf_{p}_{n}" for n in aggs for p in ("l", "c")]
+    temp = [BUCKET, GROUP] + [f"_kf_{p}_{n}" for n in aggs for p in ("l", "c")]
     return joined.drop(*temp)
 
 
@@ -200,8 +208,8 @@ def previous(
     order = list(order)
     payload = F.struct(*[_col(c).alias(n) for n, c in cols.items()])
     bucketed = add_buckets(df, order, bucket_rows)
-    base = bucketed if bucketed is not None else df
-    part = [*keys, BUCKET] if bucketed is not None else keys
+    base = bucketed.withColumn(GROUP, _group_col(keys)) if bucketed is not None else df
+    part = [GROUP] if bucketed is not None else keys
     w = Window.partitionBy(*part).orderBy(*order)
     local = base.withColumn("_kf_prev", F.lag(payload).over(w)).withColumn(
         "_kf_first", F.row_number().over(w) == 1
@@ -214,12 +222,14 @@ def previous(
     order_struct = F.struct(*[F.col(o) for o in order])
     last = base.groupBy(*keys, BUCKET).agg(F.max_by(payload, order_struct).alias("_kf_last"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
-    carry = last.select(*keys, BUCKET, F.lag(F.struct(F.col("_kf_last").alias("p"))).over(wb).alias("_kf_carry"))
-    joined = _null_safe_join(local, carry, [*keys, BUCKET])
+    carry = last.select(
+        _group_col(keys).alias(GROUP), F.lag(F.struct(F.col("_kf_last").alias("p"))).over(wb).alias("_kf_carry")
+    )
+    joined = _join_carry(local, carry)
     prev = F.when(~F.col("_kf_first"), F.col("_kf_prev")).otherwise(F.col("_kf_carry").getField("p"))
     out = joined.withColumn("_kf_p", prev).withColumn(
         "has_prev", ~F.col("_kf_first") | F.col("_kf_carry").isNotNull()
     )
     for n in cols:
         out = out.withColumn(n, F.col("_kf_p").getField(n))
-    return out.drop("_kf_prev", "_kf_first", "_kf_carry", "_kf_p", BUCKET)
+    return out.drop("_kf_prev", "_kf_first", "_kf_carry", "_kf_p", BUCKET, GROUP)

@@ -18,12 +18,11 @@ pending when the input has ended, with a NULL watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from keyfold.operators import event_time as et
-from keyfold.operators.scan import running
 
 WINDOW_STATE = "key string, window_start_ms bigint, window_end_ms bigint, on_n bigint, late_n bigint, fired boolean"
 FIRINGS = "key string, window_start_ms bigint, window_end_ms bigint, count bigint, watermark_ms bigint"
@@ -88,7 +87,9 @@ class LateWindowJob:
         main = pending.join(fires, "window_end_ms").where(F.col("fire_wm_ms").isNotNull()).select(
             *wkeys, F.col("on_n").alias("count"), F.col("fire_wm_ms").alias("watermark_ms")
         )
-        late = running(pairs.where(F.col("status") == et.LATE), wkeys, ["line_seq"], {"_rank": ("count", None)})
+        late = pairs.where(F.col("status") == et.LATE).withColumn(
+            "_rank", F.row_number().over(Window.partitionBy(*wkeys).orderBy("line_seq"))
+        )
         late_fires = late.join(merged.select(*wkeys, "on_n", "prev_late"), wkeys).select(
             *wkeys, (F.col("on_n") + F.col("prev_late") + F.col("_rank")).alias("count"),
             F.col("wm_ms").alias("watermark_ms"),
