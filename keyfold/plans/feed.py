@@ -158,8 +158,27 @@ def report_lines(firings: DataFrame) -> DataFrame:
     return firings.select("key", "window_start", line.alias("line"))
 
 
-def late_tolerant_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Sliding counts with delay and lateness; writes the side output and the report lines."""
+def late_tolerant_counts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The late-tolerant sliding counts run on the line feed read as a stream.
+
+    Each micro-batch carries the watermark and the open windows over from the
+    previous one; when the available feed is consumed the pending windows fire.
+    The side output and one report line per firing are written next to the firings.
+    """
+    from keyfold.sources.tables import stream_table
+    from keyfold.streaming.late_windows import LateWindowJob, run_late_window_stream
+
+    root = fresh_dir(spark, "late_tolerant_counts")
+    job = LateWindowJob(spark, f"{root}/job", DELAY_MS, SIZE_MS, SLIDE_MS, LATENESS_MS)
+    run_late_window_stream(stream_table(spark, folder, FEED, max_files_per_trigger), job, f"{root}/checkpoint")
+    job.flush()
+    firings = _firing_rows(job.firings())
+    report_lines(firings).select("line").write.text(f"{root}/report")
+    return firings
+
+
+def late_tolerant_counts_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Sliding counts with delay and lateness in one batch pass; writes the side output and report."""
     firings, side = late_tolerant_firings(valid_events(spark, folder), reuse_pairs=True)
     target = fresh_dir(spark, "late_tolerant_counts")
     firings.write.parquet(f"{target}/firings")

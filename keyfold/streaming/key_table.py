@@ -38,16 +38,28 @@ class KeyTable:
     def _path(self, kind: str, version: int) -> str:
         return f"{self.root}/{kind}/v={version}"
 
-    def committed_versions(self) -> list[int]:
+    def _commits(self) -> DataFrame | None:
         try:
-            rows = self.spark.read.parquet(f"{self.root}/commits").select("version").collect()
+            return self.spark.read.schema("version bigint").parquet(f"{self.root}/commits")
         except AnalysisException:
-            return []
-        return sorted(r.version for r in rows)
+            return None
+
+    def committed_versions(self) -> list[int]:
+        log = self._commits()
+        return [] if log is None else sorted(r.version for r in log.collect())
+
+    def is_committed(self, version: int) -> bool:
+        log = self._commits()
+        return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
 
     def latest_version(self, below: int | None = None) -> int | None:
-        versions = [v for v in self.committed_versions() if below is None or v < below]
-        return versions[-1] if versions else None
+        """Greatest committed version (below ``below``), read as one aggregate row."""
+        log = self._commits()
+        if log is None:
+            return None
+        if below is not None:
+            log = log.where(F.col("version") < below)
+        return log.agg(F.max("version").alias("v")).first().v
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table at ``version`` (default: the latest committed one)."""
@@ -75,7 +87,7 @@ class KeyTable:
 
     def commit_events(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of topic records as commit ``batch_id``."""
-        if batch_id in self.committed_versions():
+        if self.is_committed(batch_id):
             return
         decoded = with_behavior(batch).persist()
         try:

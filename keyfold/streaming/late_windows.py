@@ -36,23 +36,33 @@ class LateWindowJob:
         self.root = root.rstrip("/")
         self.delay_ms, self.size_ms, self.slide_ms, self.lateness_ms = delay_ms, size_ms, slide_ms, lateness_ms
 
-    def committed(self) -> list[int]:
+    def _commits(self) -> DataFrame | None:
         try:
-            return sorted(r.batch for r in self.spark.read.parquet(f"{self.root}/commits").collect())
+            return self.spark.read.schema("batch bigint").parquet(f"{self.root}/commits")
         except AnalysisException:
-            return []
+            return None
+
+    def committed(self) -> list[int]:
+        log = self._commits()
+        return [] if log is None else sorted(r.batch for r in log.collect())
+
+    def _last_below(self, below: int) -> int | None:
+        log = self._commits()
+        if log is None:
+            return None
+        return log.where(F.col("batch") < below).agg(F.max("batch").alias("b")).first().b
 
     def _state(self, below: int):
-        done = [b for b in self.committed() if b < below]
-        if not done:
+        b = self._last_below(below)
+        if b is None:
             return None, self.spark.createDataFrame([], WINDOW_STATE)
-        b = done[-1]
         top = self.spark.read.parquet(f"{self.root}/marks/batch={b}").first()
         return top.max_ms, self.spark.read.schema(WINDOW_STATE).parquet(f"{self.root}/windows/batch={b}")
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         """One micro-batch of events ``(line_seq, key, ts)``."""
-        if batch_id in self.committed():
+        log = self._commits()
+        if log is not None and log.where(F.col("batch") == batch_id).limit(1).count() > 0:
             return
         prior_max, windows = self._state(batch_id)
         pairs = et.classified_pairs(
@@ -116,10 +126,10 @@ class LateWindowJob:
 
     def flush(self) -> None:
         """Fires every window still pending at input end (watermark NULL)."""
-        done = self.committed()
-        if not done:
+        last = self._last_below(1 << 62)
+        if last is None:
             return
-        _, windows = self._state(done[-1] + 1)
+        _, windows = self._state(last + 1)
         windows.where(~F.col("fired") & (F.col("on_n") > 0)).select(
             "key", "window_start_ms", "window_end_ms", F.col("on_n").alias("count"),
             F.lit(None).cast("bigint").alias("watermark_ms"),
