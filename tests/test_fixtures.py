@@ -38,11 +38,11 @@ def test_split_rule(spark):
 
 TRIPLES = [
     (1, "source", "hello", 3),
-    (2, "source", "flink", 4),
+    (2, "source", "stream", 4),
     (3, "source", "world", 5),
     (4, "source", "hello", 6),
-    (5, "source", "apache", 7),
-    (6, "source", "flink", 8),
+    (5, "source", "batch", 7),
+    (6, "source", "stream", 8),
 ]
 TRIPLE_SCHEMA = "seq bigint, source string, word string, weight int"
 
@@ -52,7 +52,7 @@ def test_keyed_triples(spark, bucket_rows):
     df = spark.createDataFrame(TRIPLES, TRIPLE_SCHEMA)
     a2 = rolling.rolling_sum(df, ["source", "word"], ["seq"], "weight", bucket_rows=bucket_rows)
     assert [(r.word, r.weight_sum) for r in a2.orderBy("seq").collect()] == [
-        ("hello", 3), ("flink", 4), ("world", 5), ("hello", 9), ("apache", 7), ("flink", 12)
+        ("hello", 3), ("stream", 4), ("world", 5), ("hello", 9), ("batch", 7), ("stream", 12)
     ]
     a4 = rolling.rolling_extreme(df, ["source"], ["seq"], "weight", ["word"], bucket_rows=bucket_rows)
     assert [(r.word, r.weight) for r in a4.orderBy("seq").collect()] == [("hello", w) for w in (3, 4, 5, 6, 7, 8)]
@@ -61,7 +61,7 @@ def test_keyed_triples(spark, bucket_rows):
     tied = spark.createDataFrame(TRIPLES + [(7, "source", "tie", 8)], TRIPLE_SCHEMA)
     a5 = rolling.rolling_extreme_by(tied, ["source"], "seq", "weight", ["word", "weight"], bucket_rows=bucket_rows)
     assert [(r.winner.word, r.winner.weight) for r in a5.orderBy("seq").collect()] == [
-        ("hello", 3), ("flink", 4), ("world", 5), ("hello", 6), ("apache", 7), ("flink", 8), ("flink", 8)
+        ("hello", 3), ("stream", 4), ("world", 5), ("hello", 6), ("batch", 7), ("stream", 8), ("stream", 8)
     ]
 
 
@@ -116,7 +116,7 @@ def test_count_windows(spark, bucket_rows):
 
 
 OUT_OF_ORDER = [
-    ("hello", 1.000), ("hello", 2.000), ("flink", 6.000), ("hello", 3.000), ("hello", 4.888), ("hello", 7.000),
+    ("hello", 1.000), ("hello", 2.000), ("stream", 6.000), ("hello", 3.000), ("hello", 4.888), ("hello", 7.000),
     ("hello", 12.000), ("hello", 12.001), ("hello", 9.000), ("hello", 14.001), ("hello", 8.000), ("hello", 4.000),
 ]
 
@@ -143,14 +143,14 @@ def _firings(spark, n, bucket_rows):
 def test_event_time_firings(spark, bucket_rows):
     got, side = _firings(spark, 7, bucket_rows)
     assert got == sorted([
-        ("hello", -5.0, 4, 4.999), ("hello", 0.0, 5, 9.999), ("flink", 0.0, 1, 9.999),
-        ("hello", 5.0, 2, None), ("flink", 5.0, 1, None), ("hello", 10.0, 1, None),
+        ("hello", -5.0, 4, 4.999), ("hello", 0.0, 5, 9.999), ("stream", 0.0, 1, 9.999),
+        ("hello", 5.0, 2, None), ("stream", 5.0, 1, None), ("hello", 10.0, 1, None),
     ])
     assert side == []
     got, side = _firings(spark, 12, bucket_rows)
     assert ("hello", 0.0, 6, 10.0) in got
     finals = {(k, s): c for k, s, c, w in got if w is None}
-    assert finals == {("hello", 5.0): 6, ("flink", 5.0): 1, ("hello", 10.0): 3}
+    assert finals == {("hello", 5.0): 6, ("stream", 5.0): 1, ("hello", 10.0): 3}
     assert side == [12]
 
 
@@ -203,6 +203,7 @@ def test_protobuf_bytes(spark):
 
 
 def test_protobuf_decode_rules(spark):
+    # Made-up byte strings: empty, truncated, an unknown field, repeated fields, invalid UTF-8.
     vectors = ["", "0a0561", "0a01611805", "0a0161120208010a016212021002", "0a02ff61"]
     df = spark.createDataFrame([(i, bytes.fromhex(v)) for i, v in enumerate(vectors)] + [(9, None)], "offset long, value binary")
     got = {r.offset: r for r in decode_visits(df, keep=["offset"]).collect()}

@@ -21,7 +21,7 @@ from keyfold.streaming.key_table import KeyTable
 
 def _tuple_rows(n: int, seed: int = 7):
     rng = random.Random(seed)
-    words = ["hello", "Hello", "hello ", "flink", "world", "a"]
+    words = ["hello", "Hello", "hello ", "stream", "world", "a"]
     rows = []
     for seq in range(1, n + 1):
         weight = None if rng.random() < 0.15 else rng.choice([1, -3, 7, 2**31 - 1, 0])
