@@ -139,22 +139,30 @@ def classified_pairs(
     with_wm = watermark(events, order, time_ms, delay_ms, bucket_rows=bucket_rows)
     if prior_max_ms is not None:
         with_wm = with_wm.withColumn("wm_ms", F.greatest(F.col("wm_ms"), F.lit(prior_max_ms - delay_ms)))
-    with_wm = with_wm.withColumn("_t", time_ms).withColumn(
-        "w_after_ms", F.greatest(F.col("wm_ms"), F.col("_t") - F.lit(delay_ms))
+    with_wm = with_wm.withColumn("_t", time_ms).withColumns(
+        {
+            "w_after_ms": F.greatest(F.col("wm_ms"), F.col("_t") - F.lit(delay_ms)),
+            "_last_end_ms": (F.floor(F.col("_t") / F.lit(slide_ms)) * F.lit(slide_ms) + F.lit(size_ms)).cast("bigint"),
+        }
     )
     pairs = sliding_pairs(with_wm, F.col("_t"), size_ms, slide_ms)
     return pairs.withColumn("status", pair_status(F.col("wm_ms"), F.col("window_end_ms"), lateness_ms))
 
 
 def side_output(pairs: DataFrame, keys: Sequence[str], order: Sequence[str], lateness_ms: int) -> DataFrame:
-    """Records dropped from every window they fall in and older than ``wm - lateness``."""
-    rec = [*order, *keys, "_t", "wm_ms"]
-    return (
-        pairs.groupBy(*rec)
-        .agg(F.min(F.col("status") == DROPPED).alias("_all_dropped"))
-        .where(F.col("_all_dropped") & (F.col("_t") + F.lit(lateness_ms) <= F.col("wm_ms")))
-        .drop("_all_dropped")
-    )
+    """Records dropped from every window they fall in and older than ``wm - lateness``.
+
+    A record's latest-ending window is the last one to be dropped, so "dropped
+    from every window" is a test on that one pair: no grouping of a record's
+    pairs, and no shuffle.
+    """
+    last = F.col("_last_end_ms")
+    return pairs.where(
+        (F.col("window_end_ms") == last)
+        & F.col("wm_ms").isNotNull()
+        & (last - F.lit(1) + F.lit(lateness_ms) <= F.col("wm_ms"))
+        & (F.col("_t") + F.lit(lateness_ms) <= F.col("wm_ms"))
+    ).select(*order, *keys, "_t", "wm_ms")
 
 
 def first_marks_at_or_above(marks: DataFrame, ends: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
