@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def write_text_lines(df: DataFrame, line: Column, target: str, mode: str = "overwrite") -> None:
@@ -10,23 +11,18 @@ def write_text_lines(df: DataFrame, line: Column, target: str, mode: str = "over
     df.select(line.alias("value")).write.mode(mode).option("lineSep", "\n").text(target)
 
 
-# Plain comma-separated lines: no header, no quoting, no trimming, NULL as an empty field.
-CSV_PLAIN = {
-    "header": "false",
-    "quote": "",
-    "escape": "",
-    "quoteAll": "false",
-    "escapeQuotes": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": "",
-    "lineSep": "\n",
-}
+def csv_line(df: DataFrame, delimiter: str = ",") -> Column:
+    """One delimited line of all columns: no header, no quoting, no trimming, NULL as empty.
+
+    Spark's CSV writer cannot switch quoting off (a field holding the delimiter
+    is always wrapped), so the line is built with ``concat_ws``.
+    """
+    return F.concat_ws(delimiter, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
 
 
 def write_csv(df: DataFrame, target: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).options(**CSV_PLAIN).csv(target)
+    """Header-less comma-separated lines, one per row, into ``target``."""
+    write_text_lines(df, csv_line(df), target, mode)
 
 
 def read_lines(spark, target: str) -> DataFrame:

@@ -223,3 +223,18 @@ def test_small_then_large(spark):
             rows.append((txn, account, _ts(s), float(amount)))
     df = spark.createDataFrame(rows, "txn_id long, account_id long, ts timestamp, amount double")
     assert [r.id for r in small_then_large(df).collect()] == [1]
+
+
+def test_plain_sinks_keep_text_exactly(spark, tmp_path):
+    from keyfold.sinks.files import read_lines, write_csv
+    from keyfold.sinks.topic import json_value
+
+    df = spark.createDataFrame([("a,b", 'q"x', 1), ("", " s ", None), ("\\t", "é", -5)],
+                               "source string, word string, weight_sum bigint")
+    write_csv(df, str(tmp_path / "csv"))
+    assert sorted(r.line for r in read_lines(spark, str(tmp_path / "csv")).collect()) == sorted(
+        ['a,b,q"x,1', ", s ,", "\\t,é,-5"]
+    )
+    row = spark.createDataFrame([('a"b', None, None, 3)], "id string, behavior string, num bigint, ts bigint")
+    text = bytes(row.select(json_value(["id", "behavior", "num", "ts"]).alias("v")).first().v).decode()
+    assert text == '{"id":"a\\"b","behavior":null,"num":null,"ts":3}'
