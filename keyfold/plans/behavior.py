@@ -63,9 +63,19 @@ def streaming_behavior_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Native streaming aggregate in update mode: each batch emits the keys it touched.
 
     The emitted rows are appended per batch id (rewritten in place on replay);
-    the result is each key's last emitted row.
+    the result is each key's last emitted row.  Invalid messages go to a
+    quarantine table through a second stream on the same topic.
     """
     root = fresh_dir(spark, "streaming_behavior_counts")
+    (
+        behavior_rejects(stream_topic(spark, folder, TOPIC))
+        .writeStream.format("parquet")
+        .option("path", f"{root}/quarantine")
+        .option("checkpointLocation", f"{root}/quarantine_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
     valid = behavior_events(stream_topic(spark, folder, TOPIC))
     agg = valid.groupBy("id", "behavior").agg(
         F.count(F.lit(1)).alias("num"), F.max("ts").alias("ts")
@@ -97,8 +107,13 @@ def topic_json_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages the behaviour source rejects, with partition, offset, raw value and reason."""
-    return behavior_rejects(read_topic(spark, folder, TOPIC))
+    """Messages the behaviour source rejects, with partition, offset, raw value and reason.
+
+    The rows are written to a quarantine table, which is returned.
+    """
+    target = fresh_dir(spark, "json_quarantine")
+    behavior_rejects(read_topic(spark, folder, TOPIC)).write.parquet(target)
+    return spark.read.schema("partition int, offset bigint, value binary, reason string").parquet(target)
 
 
 def topic_string_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,10 +206,16 @@ def table_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def multi_commit_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    """Change rows of committing valid events hour by hour of broker time."""
-    return kt.per_commit_changelog(
+    """Change rows of committing valid events hour by hour of broker time.
+
+    Each commit's changes are written in the folder of its version (the hour).
+    """
+    changes = kt.per_commit_changelog(
         read_table(spark, folder, SNAPSHOT), _events(spark, folder), kt.hour_of(F.col("timestamp"))
     )
+    target = fresh_dir(spark, "multi_commit_changelog")
+    changes.withColumn("version", F.date_format("commit", "yyyyMMddHH")).write.partitionBy("version").parquet(target)
+    return spark.read.parquet(target).select("commit", "op", "id", "behavior", "num", "ts")
 
 
 def table_stream_read(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,9 +99,11 @@ def allowed_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_side_output(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines too late for every window they fall in."""
+    """Lines too late for every window they fall in, written as a table apart from the window results."""
     side = et.side_output(_pairs(spark, folder, LATENESS_MS), ["key"], ORDER, LATENESS_MS)
-    return side.select("line_seq", "key", F.timestamp_millis("_t").alias("ts"))
+    target = fresh_dir(spark, "late_side_output")
+    side.select("line_seq", "key", F.timestamp_millis("_t").alias("ts")).write.parquet(target)
+    return spark.read.schema("line_seq bigint, key string, ts timestamp").parquet(target)
 
 
 def event_time_window(spark: SparkSession, folder: str) -> DataFrame:
