@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 
 REQUEST = "request"
 TIME_RANGE = "visitTime"
-DECODED_TYPE = "struct<start_time:bigint,end_time:bigint>"
 
 
 def _varint_length(v: Column) -> Column:

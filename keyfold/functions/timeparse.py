@@ -22,11 +22,3 @@ def format_utc(ts: Column, fmt: str = EVENT_TIME_FORMAT) -> Column:
     """Text of a timestamp in UTC."""
     utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
     return F.date_format(utc_wall, fmt)
-
-
-def millis(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
-def from_millis(ms: Column) -> Column:
-    return F.timestamp_millis(ms)

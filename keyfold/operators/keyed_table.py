@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from keyfold.sources.tables import KEY_TABLE
 
 PRIMARY_KEY = ("id", "behavior")
-CHANGE_COLUMNS = ("op", "id", "behavior", "num", "ts")
 
 
 def empty_table(spark) -> DataFrame:

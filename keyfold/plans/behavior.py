@@ -54,11 +54,6 @@ def behavior_counts(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def behavior_counts_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The flagship's table computed in one batch pass (same rows)."""
-    return kt.upsert_events(kt.empty_table(spark), _events(spark, folder))
-
-
 def streaming_behavior_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Native streaming aggregate in update mode: each batch emits the keys it touched.
 

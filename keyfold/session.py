@@ -43,10 +43,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spreads rows over all cores when the scan gives fewer tasks than cores.
 
