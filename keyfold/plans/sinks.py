@@ -32,12 +32,21 @@ def to_text_sink(sums: DataFrame, target: str) -> None:
     write_text_lines(sums, record_text(sums), target)
 
 
+def to_all_sinks(sums: DataFrame, root: str) -> None:
+    """Delivers the same sum records to the text, CSV, topic, per-task and callback sinks."""
+    to_text_sink(sums, f"{root}/text")
+    to_csv_sink(sums, f"{root}/csv")
+    to_message_sink(sums, f"{root}/topic", mode="overwrite")
+    to_lifecycle_sink(sums, f"{root}/tasks")
+    deliver_each(sums, f"{root}/callback")
+
+
 def to_csv_sink(sums: DataFrame, target: str) -> None:
     write_csv(sums.select("source", "word", "weight_sum"), target)
 
 
-def to_message_sink(sums: DataFrame, target: str, servers: str | None = None) -> None:
-    publish(as_messages(sums, text_value(record_text(sums)), "weight_sums"), target, servers)
+def to_message_sink(sums: DataFrame, target: str, servers: str | None = None, mode: str = "append") -> None:
+    publish(as_messages(sums, text_value(record_text(sums)), "weight_sums"), target, servers, mode)
 
 
 def to_lifecycle_sink(sums: DataFrame, target: str) -> None:
@@ -90,9 +99,5 @@ def multi_sink_fanout(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "multi_sink_fanout")
     _sums(spark, folder).write.parquet(f"{root}/sums")
     sums = spark.read.schema(SUMS_SCHEMA).parquet(f"{root}/sums")
-    to_text_sink(sums, f"{root}/text")
-    to_csv_sink(sums, f"{root}/csv")
-    to_message_sink(sums, f"{root}/topic")
-    to_lifecycle_sink(sums, f"{root}/tasks")
-    deliver_each(sums, f"{root}/callback")
+    to_all_sinks(sums, root)
     return sums

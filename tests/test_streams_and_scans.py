@@ -133,3 +133,10 @@ def test_stream_word_and_message_counts_equal_batch(spark, small_dir):
 
     _same(streams.running_word_count_stream(spark, small_dir), text.running_word_count(spark, small_dir))
     _same(streams.message_count_stream(spark, small_dir), behavior.message_count(spark, small_dir))
+
+
+def test_stream_fanout_delivers_the_batch_sums(spark):
+    rows = _tuple_rows(240, seed=9)
+    folder = _write_parts(rows, 3)
+    got = streams.multi_sink_fanout_stream(spark, folder, max_files_per_trigger=1)
+    _same(got, running_sums(spark.createDataFrame(rows, SCHEMAS["tuple_feed"])))
