@@ -95,3 +95,9 @@ def streaming_visit_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(
         "partition int, offset bigint, request_id string, visit_time_range struct<start_time:bigint,end_time:bigint>"
     ).parquet(f"{root}/visits").select("partition", "offset", "request_id", "visit_time_range")
+
+
+# Reference SQL (DuckDB): every visit with a request id returns unchanged.
+ROUNDTRIP_ROWS_SQL = """
+SELECT visit_id, request_id, visit_time_range FROM visit_rows WHERE request_id IS NOT NULL
+"""

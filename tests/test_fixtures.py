@@ -238,3 +238,21 @@ def test_plain_sinks_keep_text_exactly(spark, tmp_path):
     row = spark.createDataFrame([('a"b', None, None, 3)], "id string, behavior string, num bigint, ts bigint")
     text = bytes(row.select(json_value(["id", "behavior", "num", "ts"]).alias("v")).first().v).decode()
     assert text == '{"id":"a\\"b","behavior":null,"num":null,"ts":3}'
+
+
+@pytest.mark.parametrize("folder_name", ["small_dir", "odd_dir"])
+def test_folding_hourly_changes_gives_the_merged_table(spark, request, folder_name):
+    from pyspark.sql import Window
+
+    from keyfold.plans import behavior
+
+    folder = request.getfixturevalue(folder_name)
+    snapshot = spark.read.parquet(f"{folder}/behavior_snapshot.parquet")
+    changes = behavior.multi_commit_changelog(spark, folder).where(F.col("op").isin("+I", "+U"))
+    last = changes.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("id", "behavior").orderBy(F.col("commit").desc()))
+    ).where("_r = 1").select("id", "behavior", "num", "ts")
+    untouched = snapshot.join(last, ["id", "behavior"], "left_anti").select("id", "behavior", "num", "ts")
+    folded = untouched.unionByName(last)
+    merged = behavior.aggregate_upsert(spark, folder)
+    assert sorted(map(tuple, folded.collect())) == sorted(map(tuple, merged.collect()))
