@@ -73,8 +73,8 @@ def decode_behavior(df: DataFrame, value: str = "value", out: str = "_msg") -> D
     parsed = F.col("_kf_parsed")
     fields_df = parsed_df.withColumns(
         {
-            "_kf_rec": parsed.getItem(0),
-            "_kf_tail": parsed.getItem(1).getField(END_FIELD),
+            "_kf_rec": F.get(parsed, 0),
+            "_kf_tail": F.get(parsed, 1).getField(END_FIELD),
             "_kf_n": F.size(parsed),
         }
     )

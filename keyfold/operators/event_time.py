@@ -55,7 +55,7 @@ def parse_keyed_times(lines: DataFrame, seq: str = "line_seq", text: str = "valu
     """
     toks = lines.select("*", F.inline(F.array(F.struct(split_tokens(F.col(text), ",").alias("_tok")))))
     parsed = toks.select(
-        "*", F.inline(F.array(F.struct(F.when(F.size("_tok") >= 2, parse_utc(F.col("_tok")[1])).alias("_ts"))))
+        "*", F.inline(F.array(F.struct(F.when(F.size("_tok") >= 2, parse_utc(F.get(F.col("_tok"), 1))).alias("_ts"))))
     )
     reason = (
         F.when(F.col(text).isNull(), F.lit("null line"))
@@ -64,7 +64,7 @@ def parse_keyed_times(lines: DataFrame, seq: str = "line_seq", text: str = "valu
     )
     return parsed.select(
         "*",
-        F.when(reason.isNull(), F.col("_tok")[0]).alias("key"),
+        F.when(reason.isNull(), F.get(F.col("_tok"), 0)).alias("key"),
         F.when(reason.isNull(), F.col("_ts")).alias("ts"),
         reason.alias("reason"),
     ).drop("_tok", "_ts")

@@ -65,6 +65,10 @@ def test_handmade_messages(spark):
         b'\xff{"id":"a","behavior":"b","ts":12}': None,
         b"": None,
         b'"{}"': None,
+        b"]": None,
+        b"],": None,
+        b"{}]": None,
+        b"[": None,
     }
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "value binary")
     for r in with_behavior(df).collect():
