@@ -28,36 +28,40 @@ def _sums(spark: SparkSession, folder: str) -> DataFrame:
     return running_sums(tuples(spark, folder))
 
 
-def to_text_sink(sums: DataFrame, target: str) -> None:
-    write_text_lines(sums, record_text(sums), target)
+def to_text_sink(sums: DataFrame, target: str, mode: str = "errorifexists") -> None:
+    write_text_lines(sums, record_text(sums), target, mode)
 
 
-def to_all_sinks(sums: DataFrame, root: str) -> None:
-    """Delivers the same sum records to the text, CSV, topic, per-task and callback sinks."""
-    to_text_sink(sums, f"{root}/text")
-    to_csv_sink(sums, f"{root}/csv")
-    to_message_sink(sums, f"{root}/topic", mode="overwrite")
-    to_lifecycle_sink(sums, f"{root}/tasks")
+def to_all_sinks(sums: DataFrame, root: str, mode: str = "errorifexists") -> None:
+    """Delivers the same sum records to the text, CSV, topic, per-task and callback sinks.
+
+    ``mode="overwrite"`` lets a replayed micro-batch rewrite folders the same
+    job created for it earlier in the run.
+    """
+    to_text_sink(sums, f"{root}/text", mode)
+    to_csv_sink(sums, f"{root}/csv", mode)
+    to_message_sink(sums, f"{root}/topic", mode="overwrite" if mode == "overwrite" else "append")
+    to_lifecycle_sink(sums, f"{root}/tasks", mode)
     deliver_each(sums, f"{root}/callback")
 
 
-def to_csv_sink(sums: DataFrame, target: str) -> None:
-    write_csv(sums.select("source", "word", "weight_sum"), target)
+def to_csv_sink(sums: DataFrame, target: str, mode: str = "errorifexists") -> None:
+    write_csv(sums.select("source", "word", "weight_sum"), target, mode)
 
 
 def to_message_sink(sums: DataFrame, target: str, servers: str | None = None, mode: str = "append") -> None:
     publish(as_messages(sums, text_value(record_text(sums)), "weight_sums"), target, servers, mode)
 
 
-def to_lifecycle_sink(sums: DataFrame, target: str) -> None:
+def to_lifecycle_sink(sums: DataFrame, target: str, mode: str = "errorifexists") -> None:
     lines = lifecycle_lines(sums.select(record_text(sums).alias("text")), "text", LineWriter)
-    lines.write.mode("overwrite").parquet(target)
+    lines.write.mode(mode).parquet(target)
 
 
 def text_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Running sums written as ``(source,word,sum)`` text lines into an overwritten folder."""
+    """Running sums written as ``(source,word,sum)`` text lines, replacing the job's output folder."""
     target = fresh_dir(spark, "text_sink")
-    to_text_sink(_sums(spark, folder), target)
+    to_text_sink(_sums(spark, folder), target, mode="overwrite")
     return read_lines(spark, target)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row
 
 def deliver_to_table(records: DataFrame, target: str) -> DataFrame:
     """Writes records to a table (the alert sink of the fraud jobs) and reads them back."""
-    records.write.mode("overwrite").parquet(target)
+    records.write.parquet(target)
     return records.sparkSession.read.schema(records.schema).parquet(target)
 
 

@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_text_lines(df: DataFrame, line: Column, target: str, mode: str = "overwrite") -> None:
-    """One text line per row; the folder is overwritten and may hold several files."""
+def write_text_lines(df: DataFrame, line: Column, target: str, mode: str = "errorifexists") -> None:
+    """One text line per row into ``target``, which may end up holding several files.
+
+    ``mode="overwrite"`` replaces the folder's contents; pass it only for a
+    folder the calling job created itself.
+    """
     df.select(line.alias("value")).write.mode(mode).option("lineSep", "\n").text(target)
 
 
@@ -20,7 +24,7 @@ def csv_line(df: DataFrame, delimiter: str = ",") -> Column:
     return F.concat_ws(delimiter, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
 
 
-def write_csv(df: DataFrame, target: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, target: str, mode: str = "errorifexists") -> None:
     """Header-less comma-separated lines, one per row, into ``target``."""
     write_text_lines(df, csv_line(df), target, mode)
 

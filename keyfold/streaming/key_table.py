@@ -4,20 +4,22 @@ Each micro-batch of topic records is decoded, its invalid messages are written
 to a quarantine, and its valid events are merged into the key table as one
 commit.  Layout under the table root::
 
-    versions/v=<batch_id>/   full table after that batch's commit
-    changes/v=<batch_id>/    its change rows (+I, -U, +U)
-    quarantine/v=<batch_id>/ invalid messages of that batch with partition, offset
-    commits/                 one row per committed batch id
+    versions/v=<batch_id>/a=<attempt>/   full table after that batch's commit
+    changes/v=<batch_id>/a=<attempt>/    its change rows (+I, -U, +U)
+    quarantine/v=<batch_id>/a=<attempt>/ invalid messages with partition, offset
+    commits/                             one row (batch id, attempt) per commit
 
 A batch counts only once its row is in ``commits``, which is appended last.
 When Spark replays a micro-batch after a failure (same ``batch_id``), a committed
-batch is skipped and an uncommitted one is rewritten in place with the same
-content, so a replay changes nothing.  The offsets and the batch ids live in
+batch is skipped and an uncommitted one is computed again into new attempt
+folders; files of an abandoned attempt are never read, and nothing is deleted.  The offsets and the batch ids live in
 the stream's checkpoint, so a stopped job resumes where it stopped.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -35,18 +37,18 @@ class KeyTable:
         self.root = root.rstrip("/")
         self.initial = initial
 
-    def _path(self, kind: str, version: int) -> str:
-        return f"{self.root}/{kind}/v={version}"
+    def _path(self, kind: str, version: int, attempt: str) -> str:
+        return f"{self.root}/{kind}/v={version}/a={attempt}"
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("version bigint").parquet(f"{self.root}/commits")
+            return self.spark.read.schema("version bigint, attempt string").parquet(f"{self.root}/commits")
         except AnalysisException:
             return None
 
     def committed_versions(self) -> list[int]:
         log = self._commits()
-        return [] if log is None else sorted(r.version for r in log.collect())
+        return [] if log is None else sorted(r.version for r in log.select("version").collect())
 
     def is_committed(self, version: int) -> bool:
         log = self._commits()
@@ -61,6 +63,9 @@ class KeyTable:
             log = log.where(F.col("version") < below)
         return log.agg(F.max("version").alias("v")).first().v
 
+    def _attempt(self, version: int) -> str:
+        return self._commits().where(F.col("version") == version).select("attempt").first().attempt
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table at ``version`` (default: the latest committed one)."""
         v = self.latest_version() if version is None else version
@@ -68,51 +73,57 @@ class KeyTable:
             if self.initial is not None:
                 return self.initial.select(*[f.name for f in KEY_TABLE.fields])
             return self.spark.createDataFrame([], KEY_TABLE)
-        return self.spark.read.schema(KEY_TABLE).parquet(self._path("versions", v))
+        return self.spark.read.schema(KEY_TABLE).parquet(self._path("versions", v, self._attempt(v)))
+
+    def _committed_rows(self, kind: str, schema: str) -> DataFrame:
+        log = self._commits()
+        if log is None:
+            return self.spark.createDataFrame([], f"version bigint, {schema}")
+        rows = self.spark.read.parquet(f"{self.root}/{kind}")
+        kept = rows.join(log.select(F.col("version").alias("v"), F.col("attempt").alias("a")), ["v", "a"])
+        return kept.withColumnRenamed("v", "version").drop("a")
 
     def changes(self) -> DataFrame:
         """All committed change rows with their version."""
-        versions = self.committed_versions()
-        if not versions:
-            return self.spark.createDataFrame([], "version bigint, op string, id string, behavior string, num bigint, ts bigint")
-        paths = [self._path("changes", v) for v in versions]
-        return self.spark.read.option("basePath", f"{self.root}/changes").parquet(*paths).withColumnRenamed("v", "version")
+        return self._committed_rows("changes", "op string, id string, behavior string, num bigint, ts bigint")
 
     def quarantine(self) -> DataFrame:
-        versions = self.committed_versions()
-        if not versions:
-            return self.spark.createDataFrame([], "partition int, offset bigint, value binary, reason string")
-        paths = [self._path("quarantine", v) for v in versions]
-        return self.spark.read.option("basePath", f"{self.root}/quarantine").parquet(*paths).drop("v")
+        return self._committed_rows("quarantine", "partition int, offset bigint, value binary, reason string")
 
     def commit_events(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of topic records as commit ``batch_id``."""
+        """Merge one micro-batch of topic records as commit ``batch_id``.
+
+        Every attempt writes into its own new folders; the commit log names the
+        attempt that counts, so a replay never deletes or overwrites files.
+        """
         if self.is_committed(batch_id):
             return
+        attempt = uuid.uuid4().hex
         decoded = with_behavior(batch).persist()
         try:
             rejected = decoded.where(F.col("_msg.reason").isNotNull()).select(
                 "partition", "offset", "value", F.col("_msg.reason").alias("reason")
             )
-            rejected.write.mode("overwrite").parquet(self._path("quarantine", batch_id))
+            rejected.write.parquet(self._path("quarantine", batch_id, attempt))
             events = decoded.where(F.col("_msg.reason").isNull()).select(
                 F.col("_msg.id").alias("id"), F.col("_msg.behavior").alias("behavior"), F.col("_msg.ts").alias("ts")
             )
-            self.commit_delta(batch_delta(reject_bad_keys(events)), batch_id)
+            self.commit_delta(batch_delta(reject_bad_keys(events)), batch_id, attempt)
         finally:
             decoded.unpersist()
 
-    def commit_delta(self, delta: DataFrame, batch_id: int) -> None:
+    def commit_delta(self, delta: DataFrame, batch_id: int, attempt: str | None = None) -> None:
+        attempt = attempt or uuid.uuid4().hex
         prev = self.latest_version(below=batch_id)
         committed = commit_with_changes(self.read(prev), delta).persist()
         try:
-            committed.drop("changes").write.mode("overwrite").parquet(self._path("versions", batch_id))
-            changes_of(committed).write.mode("overwrite").parquet(self._path("changes", batch_id))
+            committed.drop("changes").write.parquet(self._path("versions", batch_id, attempt))
+            changes_of(committed).write.parquet(self._path("changes", batch_id, attempt))
         finally:
             committed.unpersist()
-        self.spark.createDataFrame([(batch_id,)], "version bigint").write.mode("append").parquet(
-            f"{self.root}/commits"
-        )
+        self.spark.createDataFrame([(batch_id, attempt)], "version bigint, attempt string").write.mode(
+            "append"
+        ).parquet(f"{self.root}/commits")
 
 
 def run_key_table_stream(

@@ -9,15 +9,18 @@ carried over from the previous batch:
   whether the main firing has happened.  A window leaves the state once the
   watermark passes ``end - 1 + lateness``; by then it has fired.
 
-Per batch, the job writes its firings, its side output and the new state under
-the batch id and appends the batch id to a commit log last.  A replayed batch
-that was committed is skipped; one that was not is recomputed from the last
-committed state and rewrites the same files.  ``flush`` fires the windows still
+Per batch, the job writes its firings, its side output and the new state into
+new folders for this attempt and appends (batch id, attempt) to a commit log
+last.  A replayed batch that was committed is skipped; one that was not is
+recomputed from the last committed state into new folders, and the abandoned
+attempt is never read.  Nothing is deleted or overwritten.  ``flush`` fires the windows still
 pending when the input has ended, with a NULL watermark.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -36,46 +39,58 @@ class LateWindowJob:
         self.root = root.rstrip("/")
         self.delay_ms, self.size_ms, self.slide_ms, self.lateness_ms = delay_ms, size_ms, slide_ms, lateness_ms
 
-    def _commits(self) -> DataFrame | None:
+    def _log(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema("batch bigint").parquet(f"{self.root}/commits")
+            return self.spark.read.schema("batch bigint, attempt string").parquet(f"{self.root}/{name}")
         except AnalysisException:
             return None
 
+    def _path(self, kind: str, batch: int, attempt: str) -> str:
+        return f"{self.root}/{kind}/batch={batch}/a={attempt}"
+
     def committed(self) -> list[int]:
-        log = self._commits()
-        return [] if log is None else sorted(r.batch for r in log.collect())
+        log = self._log("commits")
+        return [] if log is None else sorted(r.batch for r in log.select("batch").collect())
 
-    def _last_below(self, below: int) -> int | None:
-        log = self._commits()
+    def _last_below(self, below: int):
+        log = self._log("commits")
         if log is None:
             return None
-        return log.where(F.col("batch") < below).agg(F.max("batch").alias("b")).first().b
+        row = log.where(F.col("batch") < below).orderBy(F.col("batch").desc()).limit(1).collect()
+        return (row[0].batch, row[0].attempt) if row else None
 
     def _state(self, below: int):
-        b = self._last_below(below)
-        if b is None:
+        last = self._last_below(below)
+        if last is None:
             return None, self.spark.createDataFrame([], WINDOW_STATE)
-        top = self.spark.read.parquet(f"{self.root}/marks/batch={b}").first()
-        return top.max_ms, self.spark.read.schema(WINDOW_STATE).parquet(f"{self.root}/windows/batch={b}")
+        b, a = last
+        top = self.spark.read.parquet(self._path("marks", b, a)).first()
+        return top.max_ms, self.spark.read.schema(WINDOW_STATE).parquet(self._path("windows", b, a))
 
     def process(self, events: DataFrame, batch_id: int) -> None:
-        """One micro-batch of events ``(line_seq, key, ts)``."""
-        log = self._commits()
+        """One micro-batch of events ``(line_seq, key, ts)``.
+
+        Every attempt writes into new folders; the commit log names the attempt
+        that counts, so a replay never deletes or overwrites files.
+        """
+        log = self._log("commits")
         if log is not None and log.where(F.col("batch") == batch_id).limit(1).count() > 0:
             return
+        attempt = uuid.uuid4().hex
         prior_max, windows = self._state(batch_id)
         pairs = et.classified_pairs(
             events, ["line_seq"], F.unix_millis("ts"), self.delay_ms, self.size_ms, self.slide_ms,
             self.lateness_ms, prior_max_ms=prior_max,
         ).persist()
         try:
-            self._write(pairs, windows, prior_max, batch_id)
+            self._write(pairs, windows, prior_max, batch_id, attempt)
         finally:
             pairs.unpersist()
-        self.spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("append").parquet(f"{self.root}/commits")
+        self.spark.createDataFrame([(batch_id, attempt)], "batch bigint, attempt string").write.mode(
+            "append"
+        ).parquet(f"{self.root}/commits")
 
-    def _write(self, pairs: DataFrame, windows: DataFrame, prior_max, batch_id: int) -> None:
+    def _write(self, pairs: DataFrame, windows: DataFrame, prior_max, batch_id: int, attempt: str) -> None:
         wkeys = ["key", "window_start_ms", "window_end_ms"]
         batch_max = pairs.agg(F.max("_t").alias("m")).first().m
         seen = [v for v in (prior_max, batch_max) if v is not None]
@@ -104,10 +119,10 @@ class LateWindowJob:
             *wkeys, (F.col("on_n") + F.col("prev_late") + F.col("_rank")).alias("count"),
             F.col("wm_ms").alias("watermark_ms"),
         )
-        main.unionByName(late_fires).write.mode("overwrite").parquet(f"{self.root}/firings/batch={batch_id}")
+        main.unionByName(late_fires).write.parquet(self._path("firings", batch_id, attempt))
         et.side_output(pairs, ["key"], ["line_seq"], self.lateness_ms).select(
             "line_seq", "key", F.col("_t").alias("ts_ms")
-        ).write.mode("overwrite").parquet(f"{self.root}/side/batch={batch_id}")
+        ).write.parquet(self._path("side", batch_id, attempt))
         fired_now = main.select(*wkeys, F.lit(True).alias("_now"))
         wm_end = None if new_max is None else new_max - self.delay_ms
         keep = merged.join(fired_now, wkeys, "left").select(
@@ -116,37 +131,40 @@ class LateWindowJob:
         )
         if wm_end is not None:
             keep = keep.where(F.col("window_end_ms") - 1 + self.lateness_ms > F.lit(wm_end))
-        keep.write.mode("overwrite").parquet(f"{self.root}/windows/batch={batch_id}")
-        self.spark.createDataFrame([(new_max,)], "max_ms bigint").write.mode("overwrite").parquet(
-            f"{self.root}/marks/batch={batch_id}"
-        )
-
-    def _committed_paths(self, kind: str) -> list[str]:
-        return [f"{self.root}/{kind}/batch={b}" for b in self.committed()]
+        keep.write.parquet(self._path("windows", batch_id, attempt))
+        self.spark.createDataFrame([(new_max,)], "max_ms bigint").write.parquet(self._path("marks", batch_id, attempt))
 
     def flush(self) -> None:
-        """Fires every window still pending at input end (watermark NULL)."""
+        """Fires every window still pending at input end (watermark NULL), as one logged attempt."""
         last = self._last_below(1 << 62)
         if last is None:
             return
-        _, windows = self._state(last + 1)
+        _, windows = self._state(last[0] + 1)
+        attempt = uuid.uuid4().hex
         windows.where(~F.col("fired") & (F.col("on_n") > 0)).select(
             "key", "window_start_ms", "window_end_ms", F.col("on_n").alias("count"),
             F.lit(None).cast("bigint").alias("watermark_ms"),
-        ).write.mode("overwrite").parquet(f"{self.root}/final")
+        ).write.parquet(self._path("final", last[0], attempt))
+        self.spark.createDataFrame([(last[0], attempt)], "batch bigint, attempt string").write.mode(
+            "append"
+        ).parquet(f"{self.root}/finals")
+
+    def _committed_rows(self, kind: str, log_name: str, schema: str, latest_only: bool = False) -> DataFrame:
+        log = self._log(log_name)
+        if log is None:
+            return self.spark.createDataFrame([], schema)
+        if latest_only:
+            log = log.orderBy(F.col("batch").desc()).limit(1)
+        rows = self.spark.read.parquet(f"{self.root}/{kind}")
+        kept = rows.join(log.select(F.col("batch"), F.col("attempt").alias("a")), ["batch", "a"])
+        return kept.select(*[f.split(" ")[0] for f in schema.split(", ")])
 
     def firings(self) -> DataFrame:
-        paths = self._committed_paths("firings")
-        out = self.spark.read.schema(FIRINGS).parquet(*paths) if paths else self.spark.createDataFrame([], FIRINGS)
-        try:
-            out = out.unionByName(self.spark.read.schema(FIRINGS).parquet(f"{self.root}/final"))
-        except AnalysisException:
-            pass
-        return out
+        out = self._committed_rows("firings", "commits", FIRINGS)
+        return out.unionByName(self._committed_rows("final", "finals", FIRINGS, latest_only=True))
 
     def side_output(self) -> DataFrame:
-        paths = self._committed_paths("side")
-        return self.spark.read.schema(SIDE).parquet(*paths) if paths else self.spark.createDataFrame([], SIDE)
+        return self._committed_rows("side", "commits", SIDE)
 
 
 def run_late_window_stream(feed_stream: DataFrame, job: LateWindowJob, checkpoint: str) -> None:
