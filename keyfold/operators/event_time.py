@@ -168,9 +168,10 @@ def side_output(pairs: DataFrame, keys: Sequence[str], order: Sequence[str], lat
 def first_marks_at_or_above(marks: DataFrame, ends: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """``window_end_ms -> fire_wm_ms``: the smallest mark ``_v`` at or above ``end - 1``.
 
-    ``marks`` has watermark values in ``_v``; ``ends`` has ``window_end_ms``.
-    Both are merged in descending order and a running minimum of the marks
-    seen so far answers every end at once; NULL when no mark reaches it.
+    ``marks`` has watermark values in ``_v`` (repeats are harmless); ``ends``
+    has distinct ``window_end_ms``.  Both are merged in descending order and a
+    running minimum of the marks seen so far answers every end at once; NULL
+    when no mark reaches it.
     """
     merged = marks.select((-F.col("_v")).alias("_ord"), F.lit(0).alias("_typ"), F.col("_v").alias("_mark"),
                           F.lit(None).cast("bigint").alias("window_end_ms")).unionByName(
@@ -183,7 +184,7 @@ def first_marks_at_or_above(marks: DataFrame, ends: DataFrame, bucket_rows: int
 
 def firing_watermarks(pairs: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """``window_end_ms -> fire_wm_ms``: the watermark when each window end is first reached."""
-    marks = pairs.select(F.col("w_after_ms").alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    marks = pairs.select(F.col("w_after_ms").alias("_v")).where(F.col("_v").isNotNull())
     ends = pairs.select("window_end_ms").distinct()
     return first_marks_at_or_above(marks, ends, bucket_rows)
 

@@ -105,13 +105,20 @@ class LateWindowJob:
             F.coalesce("late_n", F.lit(0)).alias("prev_late"),
             F.coalesce("b_late", F.lit(0)).alias("b_late"),
             F.coalesce("fired", F.lit(False)).alias("fired"),
-        )
-        marks = pairs.select(F.col("w_after_ms").alias("_v")).where(F.col("_v").isNotNull()).distinct()
+        ).persist()
+        try:
+            self._write_outputs(pairs, merged, new_max, batch_id, attempt)
+        finally:
+            merged.unpersist()
+
+    def _write_outputs(self, pairs: DataFrame, merged: DataFrame, new_max, batch_id: int, attempt: str) -> None:
+        wkeys = ["key", "window_start_ms", "window_end_ms"]
+        marks = pairs.select(F.col("w_after_ms").alias("_v")).where(F.col("_v").isNotNull())
         pending = merged.where(~F.col("fired") & (F.col("on_n") > 0))
         fires = et.first_marks_at_or_above(marks, pending.select("window_end_ms").distinct())
         main = pending.join(fires, "window_end_ms").where(F.col("fire_wm_ms").isNotNull()).select(
             *wkeys, F.col("on_n").alias("count"), F.col("fire_wm_ms").alias("watermark_ms")
-        )
+        ).persist()
         late = pairs.where(F.col("status") == et.LATE).withColumn(
             "_rank", F.row_number().over(Window.partitionBy(*wkeys).orderBy("line_seq"))
         )
@@ -132,6 +139,7 @@ class LateWindowJob:
         if wm_end is not None:
             keep = keep.where(F.col("window_end_ms") - 1 + self.lateness_ms > F.lit(wm_end))
         keep.write.parquet(self._path("windows", batch_id, attempt))
+        main.unpersist()
         self.spark.createDataFrame([(new_max,)], "max_ms bigint").write.parquet(self._path("marks", batch_id, attempt))
 
     def flush(self) -> None:
