@@ -140,3 +140,46 @@ def test_stream_fanout_delivers_the_batch_sums(spark):
     folder = _write_parts(rows, 3)
     got = streams.multi_sink_fanout_stream(spark, folder, max_files_per_trigger=1)
     _same(got, running_sums(spark.createDataFrame(rows, SCHEMAS["tuple_feed"])))
+
+
+def _topic_parts(folder_in: str, parts: int) -> str:
+    topic = pq.read_table(os.path.join(folder_in, "behavior_topic.parquet"))
+    order = pa.compute.sort_indices(topic, sort_keys=[("partition", "ascending"), ("offset", "ascending")])
+    topic = topic.take(order)
+    folder = tempfile.mkdtemp(prefix="keyfold-topic-parts-")
+    size = (topic.num_rows + parts - 1) // parts
+    for i in range(parts):
+        path = os.path.join(folder, f"behavior_topic-{i:03d}.parquet")
+        pq.write_table(topic.slice(i * size, size), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    return folder
+
+
+def test_key_table_jobs_do_not_depend_on_batch_cuts(spark, odd_dir):
+    from keyfold.plans import behavior
+    from keyfold.sources.topic import stream_topic
+    from keyfold.streaming.key_table import run_key_table_stream
+
+    expected = sorted(map(tuple, behavior.sequence_merge(spark, odd_dir).collect()))
+    folder = _topic_parts(odd_dir, 3)
+    root = tempfile.mkdtemp(prefix="keyfold-cuts-")
+    table = KeyTable(spark, f"{root}/table")
+    run_key_table_stream(stream_topic(spark, folder, "behavior_topic", max_files_per_trigger=1), table, f"{root}/cp")
+    assert table.committed_versions() == [0, 1, 2]
+    assert sorted(map(tuple, table.read().collect())) == expected
+    assert sorted(map(tuple, behavior.streaming_behavior_counts(spark, folder).collect())) == expected
+
+
+def test_uncommitted_attempt_is_never_read(spark, small_dir):
+    from keyfold.sources.topic import read_topic
+
+    root = tempfile.mkdtemp(prefix="keyfold-stray-")
+    table = KeyTable(spark, root)
+    topic = read_topic(spark, small_dir, "behavior_topic")
+    # Made-up rows standing for a crashed attempt that wrote files but never committed.
+    stray = spark.createDataFrame([("stray", "click", 999, 1)], "id string, behavior string, num long, ts long")
+    stray.write.parquet(f"{root}/versions/v=0/a=crashed")
+    table.commit_events(topic, 0)
+    rows = table.read().collect()
+    assert all(r.id != "stray" for r in rows)
+    assert table.committed_versions() == [0]
