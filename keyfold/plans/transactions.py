@@ -119,6 +119,22 @@ def account_rolling_spend(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("txn_id", "account_id", "ts", "spend_cents")
 
 
+def account_session_spend(spark: SparkSession, folder: str, gap_seconds: float = 5.0) -> DataFrame:
+    """Running net whole-cent spend within each account's event-time session, per transaction.
+
+    Sessions close after more than ``gap_seconds`` without a transaction; the
+    total restarts with every session.  Rows with a NULL time are ignored.
+    """
+    from keyfold.operators.windows import sessions
+
+    timed = transactions(spark, folder)
+    gap = int(round(gap_seconds * 1_000_000))
+    s = sessions(timed, ["account_id"], "ts", ["txn_id"], gap)
+    out = running(s, ["account_id", "session_start"], ["ts", "txn_id"],
+                  {"spend_cents": ("sum", cents(F.col("amount")))})
+    return out.select("txn_id", "account_id", "session_start", "ts", "spend_cents")
+
+
 # Reference SQL (DuckDB) for the transaction queries; times in epoch microseconds.
 ALERT_IDS_SQL = """
 SELECT account_id AS id FROM transactions
@@ -179,3 +195,22 @@ SELECT txn_id, account_id, ts,
                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS spend_cents
 FROM transactions WHERE ts IS NOT NULL
 """
+
+SESSION_SPEND_SQL = """
+WITH t AS (
+  SELECT account_id, txn_id, ts, epoch_us(ts) AS us, amount,
+         CASE WHEN lag(epoch_us(ts)) OVER w IS NULL OR epoch_us(ts) - lag(epoch_us(ts)) OVER w > 5000000
+              THEN 1 ELSE 0 END AS brk
+  FROM transactions WHERE ts IS NOT NULL
+  WINDOW w AS (PARTITION BY account_id ORDER BY ts, txn_id)
+), s AS (
+  SELECT *, sum(brk) OVER (PARTITION BY account_id ORDER BY us, txn_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM t
+), b AS (
+  SELECT *, make_timestamp(min(us) OVER (PARTITION BY account_id, sid)) AS session_start FROM s
+)
+SELECT txn_id, account_id, session_start, ts,
+       sum(round(amount * 100)::BIGINT) OVER (PARTITION BY account_id, sid ORDER BY ts, txn_id
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS spend_cents
+FROM b
+"""
