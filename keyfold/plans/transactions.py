@@ -190,7 +190,7 @@ FROM w GROUP BY account_id, s
 """
 
 RUNNING_SPEND_SQL = """
-SELECT txn_id, account_id, ts,
+SELECT txn_id, account_id, make_timestamp(epoch_us(ts)) AS ts,
        sum(round(amount * 100)::BIGINT) OVER (PARTITION BY account_id ORDER BY ts, txn_id
                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS spend_cents
 FROM transactions WHERE ts IS NOT NULL
@@ -209,7 +209,7 @@ WITH t AS (
 ), b AS (
   SELECT *, make_timestamp(min(us) OVER (PARTITION BY account_id, sid)) AS session_start FROM s
 )
-SELECT txn_id, account_id, session_start, ts,
+SELECT txn_id, account_id, session_start, make_timestamp(us) AS ts,
        sum(round(amount * 100)::BIGINT) OVER (PARTITION BY account_id, sid ORDER BY ts, txn_id
                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS spend_cents
 FROM b
