@@ -256,3 +256,18 @@ def test_folding_hourly_changes_gives_the_merged_table(spark, request, folder_na
     folded = untouched.unionByName(last)
     merged = behavior.aggregate_upsert(spark, folder)
     assert sorted(map(tuple, folded.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_insert_pairs_by_position_and_rejects_bad_sources(spark):
+    from keyfold.plans.behavior import insert_into
+    from keyfold.sources.tables import KEY_TABLE
+
+    src = spark.createDataFrame([("u", "view", 2, 5)], "a string, b string, c int, d int")
+    out = insert_into(src, KEY_TABLE)
+    assert out.columns == ["id", "behavior", "num", "ts"]
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["string", "string", "bigint", "bigint"]
+    assert tuple(out.first()) == ("u", "view", 2, 5)
+    with pytest.raises(ValueError):
+        insert_into(src.drop("d"), KEY_TABLE)
+    with pytest.raises(TypeError):
+        insert_into(spark.createDataFrame([("u", "v", [1], 5)], "a string, b string, c array<int>, d int"), KEY_TABLE)
