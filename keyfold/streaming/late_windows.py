@@ -13,8 +13,8 @@ Per batch, the job writes its firings, its side output and the new state into
 new folders for this attempt and appends (batch id, attempt) to a commit log
 last.  A replayed batch that was committed is skipped; one that was not is
 recomputed from the last committed state into new folders, and the abandoned
-attempt is never read.  Nothing is deleted or overwritten.  ``flush`` fires the windows still
-pending when the input has ended, with a NULL watermark.
+attempt is never read.  Nothing is deleted or overwritten.  ``flush`` fires
+the windows still pending when the input has ended, with a NULL watermark.
 """
 
 from __future__ import annotations
