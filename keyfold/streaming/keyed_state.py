@@ -38,7 +38,9 @@ def keyed_fold(
 
     def run(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         parts = [c for c in chunks if len(c)]
-        rows = pd.concat(parts, ignore_index=True).sort_values(order, kind="stable")
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(order) > 1 or not rows[order[0]].is_monotonic_increasing:
+            rows = rows.sort_values(order, kind="stable")
         previous = state.get if state.exists else None
         new_state, out = step(key, previous, rows)
         state.update(new_state)
@@ -57,16 +59,15 @@ def running_sum_step(seq: str, value: str, key_names: Sequence[str], out: str =
 
     def step(key, state, rows):
         total, seen = state if state is not None else (0, 0)
-        vals = rows[value].astype("Int64")
-        present = vals.notna().to_numpy()
-        sums = total + np.cumsum(vals.fillna(0).to_numpy(dtype=np.int64))
+        vals = rows[value].to_numpy(dtype="float64", na_value=np.nan)
+        present = ~np.isnan(vals)
+        sums = total + np.cumsum(np.where(present, vals, 0).astype(np.int64))
         seen_now = seen + np.cumsum(present)
-        res = pd.DataFrame({seq: rows[seq].astype("int64").to_numpy()})
+        columns = {seq: rows[seq].to_numpy(dtype=np.int64)}
         for i, k in enumerate(key_names):
-            res[k] = key[i]
-        res[out] = pd.array(np.where(seen_now > 0, sums, 0), dtype="Int64")
-        res.loc[seen_now == 0, out] = pd.NA
-        return (int(sums[-1]), int(seen_now[-1])), res
+            columns[k] = np.full(len(rows), key[i], dtype=object)
+        columns[out] = pd.arrays.IntegerArray(sums, seen_now == 0)
+        return (int(sums[-1]), int(seen_now[-1])), pd.DataFrame(columns)
 
     return step
 
