@@ -203,14 +203,17 @@ def table_changelog(spark: SparkSession, folder: str) -> DataFrame:
 def multi_commit_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Change rows of committing valid events hour by hour of broker time.
 
-    Each commit's changes are written in the folder of its version (the hour).
+    The changes are written as a table in which every row carries its commit
+    (the hour start), which is the table version it belongs to.
     """
     changes = kt.per_commit_changelog(
         read_table(spark, folder, SNAPSHOT), _events(spark, folder), kt.hour_of(F.col("timestamp"))
     )
     target = fresh_dir(spark, "multi_commit_changelog")
-    changes.withColumn("version", F.date_format("commit", "yyyyMMddHH")).write.partitionBy("version").parquet(target)
-    return spark.read.parquet(target).select("commit", "op", "id", "behavior", "num", "ts")
+    changes.write.parquet(target)
+    return spark.read.schema(
+        "commit timestamp, op string, id string, behavior string, num bigint, ts bigint"
+    ).parquet(target)
 
 
 def table_stream_read(spark: SparkSession, folder: str) -> DataFrame:
