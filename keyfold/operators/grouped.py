@@ -38,11 +38,12 @@ def apply_sorted_groups(
         return np.flatnonzero(change)
 
     def call(pdf: pd.DataFrame, starts: np.ndarray, stop: int, out: list) -> None:
-        key_rows = pdf[group_cols].itertuples(index=False, name=None)
-        key_list = list(key_rows)
+        if len(starts) == 0:
+            return
+        keys = pdf[group_cols].iloc[starts].itertuples(index=False, name=None)
         bounds = list(starts) + [stop]
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            out.extend(fn(key_list[a], pdf.iloc[a:b]))
+        for key, a, b in zip(keys, bounds[:-1], bounds[1:]):
+            out.extend(fn(key, pdf.iloc[a:b]))
 
     def frame(rows: list) -> pd.DataFrame:
         return pd.DataFrame(rows, columns=names) if rows else pd.DataFrame({n: [] for n in names})
