@@ -183,3 +183,20 @@ def test_uncommitted_attempt_is_never_read(spark, small_dir):
     rows = table.read().collect()
     assert all(r.id != "stray" for r in rows)
     assert table.committed_versions() == [0]
+
+
+def test_topic_strings_resume_from_checkpoint_exactly_once(spark, small_dir):
+    from keyfold.sources.text import drain_to_table
+    from keyfold.sources.topic import message_strings, stream_topic
+
+    topic = pq.read_table(os.path.join(small_dir, "behavior_topic.parquet"))
+    folder = tempfile.mkdtemp(prefix="keyfold-topic-restart-")
+    out = tempfile.mkdtemp(prefix="keyfold-topic-out-")
+    half = topic.num_rows // 2
+    pq.write_table(topic.slice(0, half), os.path.join(folder, "behavior_topic-000.parquet"))
+    drain_to_table(message_strings(stream_topic(spark, folder, "behavior_topic")), f"{out}/t", f"{out}/cp")
+    pq.write_table(topic.slice(half), os.path.join(folder, "behavior_topic-001.parquet"))
+    drain_to_table(message_strings(stream_topic(spark, folder, "behavior_topic")), f"{out}/t", f"{out}/cp")
+    got = spark.read.parquet(f"{out}/t")
+    assert got.count() == topic.num_rows
+    assert got.select("partition", "offset").distinct().count() == topic.num_rows
