@@ -1,0 +1 @@
+"""Column functions: message decoding, the split rule and rendering, UTC times, protobuf encoding."""
