@@ -5,14 +5,14 @@ id.  Any such run contains a whole block of ``ANCHOR`` words from a document cut
 non-overlapping blocks, because ``WINDOW >= 2 * ANCHOR - 1``.
 
 1. The blocks of all documents form the index, and every rolling window of
-   ``ANCHOR`` words is a probe.  Documents without a hit have no repeat and are done.
-2. Around hits, runs are extended to exact repeats: the documents that took part
-   in one compare all their windows of ``WINDOW`` words by 64-bit code.  Overlapping
-   repeated windows join to maximal repeats, whose words are removed.
+   ``ANCHOR`` words is a probe.  Hits mark their place in both documents.
+2. Hits are extended to exact repeats: the windows of ``WINDOW`` words around them
+   are compared by 64-bit code.  Overlapping repeated windows join to maximal
+   repeats, whose words are removed.
 
 Windows are dealt to buckets by their code.  They travel packed, a few bytes each,
-and answers come back as one bit per window.  A passage in a third of all documents
-adds one entry per document to the buckets of its windows, not pairs.
+and the answers come back as one bit per window.  A passage in a third of all
+documents adds one entry per document to the buckets of its windows, not pairs.
 """
 
 from __future__ import annotations
@@ -26,11 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm.common import covered, read_text_table, text_rows, window_codes, word_codes
-from keyfold.session import materialize
 
 WINDOW, ANCHOR = 13, 7
 #: Documents whose windows fill a bucket, on average; windows that are packed at a time.
-BUCKET_ROWS, PACKED = 2000, 1_500_000
+BUCKET_ROWS, PACKED = 6000, 1_500_000
 LAST = np.iinfo(np.int64).max
 Batches = Iterator[pa.RecordBatch]
 
@@ -42,11 +41,37 @@ def anchor_values(codes: np.ndarray) -> np.ndarray:
     return values
 
 
-def pack(width: int, buckets: int, values_of: Callable[[np.ndarray], np.ndarray]) -> Callable[[Batches], Batches]:
+def bucket_of(codes: np.ndarray, buckets: int) -> np.ndarray:
+    return (codes % np.uint64(buckets)).astype(np.uint16 if buckets <= 1 << 16 else np.int64)
+
+
+def marked(codes: np.ndarray, answers: list[dict] | None, buckets: int) -> np.ndarray:
+    """Which windows of a document the answers mark; they follow the order of the windows in each bucket."""
+    marks = np.zeros(len(codes), bool)
+    if answers and len(codes):
+        bucket = bucket_of(codes, buckets)
+        order = np.argsort(bucket, kind="stable")
+        ends = np.cumsum(np.bincount(bucket, minlength=buckets))
+        for answer in answers:
+            k = answer["bucket"]
+            at = order[ends[k - 1] if k else 0 : ends[k]]
+            marks[at] = np.unpackbits(np.frombuffer(answer["bits"], np.uint8), count=len(at))
+    return marks
+
+
+def around_anchors(words: list[bytes], answers: list[dict] | None, buckets: int) -> np.ndarray:
+    """Places of the windows of ``WINDOW`` words that contain a hit."""
+    hits = marked(window_codes(word_codes(words), ANCHOR), answers, buckets)
+    total = np.concatenate([[0], np.cumsum(hits)])
+    inside = WINDOW - ANCHOR + 1
+    return np.flatnonzero(total[inside:] > total[:-inside]) if len(total) > inside else np.empty(0, np.int64)
+
+
+def pack(codes_of: Callable[[list[bytes], list[dict] | None], np.ndarray], buckets: int, values_of: Callable[[np.ndarray], np.ndarray]) -> Callable[[Batches], Batches]:
     """Deals the windows of documents to buckets: a row per bucket with ids, counts and values."""
 
     def flush(ids: list[int], tags: list[int], codes: list[np.ndarray]) -> pa.RecordBatch:
-        bucket = (np.concatenate(codes) % np.uint64(buckets)).astype(np.uint16 if buckets <= 1 << 16 else np.int64)
+        bucket = bucket_of(np.concatenate(codes), buckets)
         owner = np.repeat(np.arange(len(ids), dtype=np.int64), [len(c) for c in codes])
         order = np.argsort(bucket, kind="stable")
         bucket, owner, values = bucket[order].astype(np.int64), owner[order], np.concatenate([*map(values_of, codes)])[order]
@@ -60,8 +85,8 @@ def pack(width: int, buckets: int, values_of: Callable[[np.ndarray], np.ndarray]
     def run(batches: Batches) -> Batches:
         held, n = ([], [], []), 0
         for batch in batches:
-            for place, text in zip(batch.column("place").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
-                codes = window_codes(word_codes((text or b"").split()), width)
+            for place, text, answers in zip(*texts_and_answers(batch, "place"), strict=True):
+                codes = codes_of((text or b"").split(), answers)
                 if len(codes):
                     for column, value in zip(held, (place, zlib.crc32(text), codes), strict=True):
                         column.append(value)
@@ -102,44 +127,77 @@ def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, starts, np.concatenate([[0], np.cumsum(changes)])
 
 
-def find_anchored(batches: Batches) -> Batches:
-    """Documents with a window that is a block of an earlier one, and those that hold such a block."""
-    for _, ids, tags, counts, values in by_bucket(batches, np.uint32):
-        owner = np.repeat(np.arange(len(ids)), counts)
-        order, starts, run = equal_runs(values >> np.uint32(1))
-        places, is_block = ids[owner[order]], (values[order] & np.uint32(1)).astype(bool)
-        first_block = np.minimum.reduceat(np.where(is_block, places, LAST), starts)[run]
-        last_probe = np.maximum.reduceat(places, starts)[run]
-        hit = np.unique(owner[order][(first_block < places) | (is_block & (last_probe > places))])
-        found = np.unique(np.stack([ids[hit], tags[hit].astype(np.int64)]), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["place", "tag"])
-
-
-def find_repeats(batches: Batches) -> Batches:
-    """For each document in a bucket with a repeated window: a bit for each of its windows there."""
-    for bucket, ids, tags, counts, values in by_bucket(batches, np.uint64):
-        places = np.repeat(ids, counts)
-        order, starts, run = equal_runs(values)
-        repeated = np.empty(len(values), bool)
-        repeated[order] = np.minimum.reduceat(places[order], starts)[run] < places[order]
-        ends = np.cumsum(counts)
-        begins = ends - counts
-        some = np.flatnonzero(np.logical_or.reduceat(repeated, begins))
-        bits = [np.packbits(repeated[begins[k] : ends[k]]).tobytes() for k in some]
-        yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(tags[some].astype(np.int64)), pa.array(np.full(len(some), bucket)), pa.array(bits, pa.binary())], ["place", "tag", "bucket", "bits"])
-
-
-def without_repeats(text: bytes, answers: list[dict], buckets: int) -> tuple[int, int, bytes]:
+def texts_and_answers(batch: pa.RecordBatch, key: str) -> tuple[list, list, list]:
+    return batch.column(key).to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("answers").to_pylist()
+
+
+def anchor_hits(places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Windows that are a block of an earlier document, and blocks that a later one holds."""
+    order, starts, run = equal_runs(values >> np.uint32(1))
+    place, is_block = places[order], (values[order] & np.uint32(1)).astype(bool)
+    first_block = np.minimum.reduceat(np.where(is_block, place, LAST), starts)[run]
+    last_probe = np.maximum.reduceat(place, starts)[run]
+    hits = np.empty(len(values), bool)
+    hits[order] = (first_block < place) | (is_block & (last_probe > place))
+    return hits
+
+
+def repeats(places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Windows that an earlier document also has."""
+    order, starts, run = equal_runs(values)
+    found = np.empty(len(values), bool)
+    found[order] = np.minimum.reduceat(places[order], starts)[run] < places[order]
+    return found
+
+
+def answer(judge: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: type, parts: int) -> Callable[[Batches], Batches]:
+    """A bit for each window, packed by document, then by the part that the document belongs to."""
+
+    def run(batches: Batches) -> Batches:
+        for bucket, ids, tags, counts, values in by_bucket(batches, kind):
+            marks = judge(np.repeat(ids, counts), values)
+            ends = np.cumsum(counts)
+            some = np.flatnonzero(np.logical_or.reduceat(marks, ends - counts))
+            some = some[np.argsort(ids[some] % parts, kind="stable")]
+            part = ids[some] % parts
+            for own in np.split(some, np.flatnonzero(np.diff(part)) + 1) if len(some) else []:
+                bits = [np.packbits(marks[ends[k] - counts[k] : ends[k]]).tobytes() for k in own]
+                row = (ids[own[0]] % parts, bucket, ids[own].tobytes(), tags[own].tobytes(), np.array([*map(len, bits)], np.int32).tobytes(), b"".join(bits))
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["part", "bucket", "ids", "tags", "sizes", "bits"])
+
+    return run
+
+
+def gather(batches: Batches) -> Batches:
+    """The answers of all buckets for each document of a part; rows come sorted by part."""
+    part, held = None, {}
+
+    def rows() -> pa.RecordBatch:
+        places, tags = zip(*held, strict=True) if held else ((), ())
+        kind = pa.list_(pa.struct([("bucket", pa.int64()), ("bits", pa.binary())]))
+        return pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array(tags, pa.int64()), pa.array([*held.values()], kind)], ["place", "tag", "answers"])
+
+    for batch in batches:
+        for key, bucket, ids, tags, sizes, bits in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if key != part:
+                yield rows()
+                part, held = key, {}
+            ends = np.cumsum(np.frombuffer(sizes, np.int32)).tolist()
+            owners = zip(np.frombuffer(ids, np.int64).tolist(), np.frombuffer(tags, np.uint32).tolist(), strict=True)
+            for owner, begin, end in zip(owners, [0, *ends], ends, strict=False):
+                held.setdefault(owner, []).append({"bucket": bucket, "bits": bits[begin:end]})
+    yield rows()
+
+
+def without_repeats(text: bytes, answers: list[dict] | None, repeats: list[dict] | None, buckets: int) -> tuple[int, int, bytes]:
     """The number of words, of removed words, and the text that is left, its words joined by one blank."""
     words = text.split()
-    starts = np.zeros(max(0, len(words) - WINDOW + 1), bool)
-    if answers:
-        bucket = (window_codes(word_codes(words), WINDOW) % np.uint64(buckets)).astype(np.int64)
-        for answer in answers:
-            at = np.flatnonzero(bucket == answer["bucket"])
-            starts[at] = np.unpackbits(np.frombuffer(answer["bits"], np.uint8), count=len(at))
-    if not starts.any():
+    if not repeats:
         return len(words), 0, b" ".join(words)
+    near = around_anchors(words, answers, buckets)
+    codes = window_codes(word_codes(words), WINDOW)
+    starts = np.zeros(len(codes), bool)
+    starts[near] = marked(codes[near], repeats, buckets)
     removed = covered(starts, WINDOW, len(words))
     return len(words), int(removed.sum()), b" ".join([w for w, gone in zip(words, removed.tolist(), strict=True) if not gone])
 
@@ -153,33 +211,33 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = text_rows(docs, doc_id=id_col, text=text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
     rows = rows.select("doc_id", F.coalesce("doc_id", F.lit(int(LAST))).alias("place"), F.crc32(F.coalesce("text", F.lit(""))).alias("tag"), "text")
     buckets = max(1, -(-docs.count() // BUCKET_ROWS))
-    packed = "bucket long, ids binary, tags binary, counts binary, values binary"
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def dealt(texts: DataFrame, width: int, values_of: Callable) -> DataFrame:
-        return texts.select("place", "text").mapInArrow(pack(width, buckets, values_of), packed).repartition("bucket").sortWithinPartitions("bucket")
+    def asked(texts: DataFrame, codes_of: Callable, values_of: Callable, judge: Callable, kind: type) -> DataFrame:
+        """The answers to the windows of each text."""
+        dealt = texts.select("place", "text", "answers").mapInArrow(pack(codes_of, buckets, values_of), "bucket long, ids binary, tags binary, counts binary, values binary")
+        found = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(answer(judge, kind, parts), "part long, bucket long, ids binary, tags binary, sizes binary, bits binary")
+        return found.repartition("part").sortWithinPartitions("part").mapInArrow(gather, "place long, tag long, answers array<struct<bucket: long, bits: binary>>")
 
-    def settle(batches: Batches) -> Batches:
-        for batch in batches:
-            texts, waits = batch.column("text").cast(pa.binary()).to_pylist(), batch.column("anchored").to_pylist()
-            n_words = [None if wait else len((text or b"").split()) for text, wait in zip(texts, waits, strict=True)]
-            kept = [text if wait else b" ".join((text or b"").split()) for text, wait in zip(texts, waits, strict=True)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "place", "tag")), pa.array(n_words, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "place", "tag", "n_words", "text"])
+    def anchors(words: list[bytes], answers: None) -> np.ndarray:
+        return window_codes(word_codes(words), ANCHOR)
+
+    def extended(words: list[bytes], answers: list[dict] | None) -> np.ndarray:
+        return window_codes(word_codes(words), WINDOW)[around_anchors(words, answers, buckets)] if answers else np.empty(0, np.uint64)
 
     def finish(batches: Batches) -> Batches:
         for batch in batches:
-            texts, answers = batch.column("text").cast(pa.binary()).to_pylist(), batch.column("answers").to_pylist()
-            n_words, n_removed, kept = zip(*(without_repeats(t, a or [], buckets) for t, a in zip(texts, answers, strict=True)), strict=True) if texts else ((), (), ())
+            _, texts, answers = texts_and_answers(batch, "doc_id")
+            found = [without_repeats(t or b"", a, r, buckets) for t, a, r in zip(texts, answers, batch.column("repeats").to_pylist(), strict=True)]
+            n_words, n_removed, kept = zip(*found, strict=True) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    anchored = dealt(rows, ANCHOR, anchor_values).mapInArrow(find_anchored, "place long, tag long").distinct().withColumn("anchored", F.lit(True))
-    settled = rows.join(anchored, ["place", "tag"], "left").select("doc_id", "place", "tag", "text", F.coalesce("anchored", F.lit(False)).alias("anchored"))
-    settled = materialize(settled.mapInArrow(settle, "doc_id long, place long, tag long, n_words long, text string"), "anchored")
-    waiting = settled.where("n_words IS NULL")
-    answers = dealt(waiting, WINDOW, np.asarray).mapInArrow(find_repeats, "place long, tag long, bucket long, bits binary")
-    answers = answers.groupBy("place", "tag").agg(F.collect_list(F.struct("bucket", "bits")).alias("answers"))
-    searched = waiting.join(answers, ["place", "tag"], "left").select("doc_id", "text", "answers").mapInArrow(finish, "doc_id long, n_words long, n_removed long, kept_text string")
-    done = settled.where("n_words IS NOT NULL").select("doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), F.col("text").alias("kept_text"))
-    return done.union(searched)
+    no_answers = rows.withColumn("answers", F.lit(None).cast("array<struct<bucket: long, bits: binary>>"))
+    # Both joins have the same keys, so the texts are shuffled once.
+    anchored = rows.join(asked(no_answers, anchors, anchor_values, anchor_hits, np.uint32), ["place", "tag"], "left")
+    found = asked(anchored, extended, np.asarray, repeats, np.uint64).withColumnRenamed("answers", "repeats")
+    searched = anchored.join(found, ["place", "tag"], "left").select("doc_id", "text", "answers", "repeats")
+    return searched.mapInArrow(finish, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
