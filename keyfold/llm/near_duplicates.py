@@ -87,6 +87,16 @@ def ties(sketches: np.ndarray, leaders: list[int]) -> Iterator[tuple[int, np.nda
         yield leader, np.flatnonzero(apart <= far)
 
 
+def tied_groups(sketches: np.ndarray, leaders: list[int]) -> np.ndarray:
+    """For each member the first one that ties lead to, so a bucket gives a row per member and no more."""
+    group = np.arange(len(sketches))
+    for _, members in ties(sketches, leaders):
+        joined = np.unique(group[members])
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
+    return group
+
+
 def tie_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ties between the members of each bucket; rows come sorted by ``bucket``."""
     held_bucket, held_nodes, held_sketches = None, np.empty(0, np.int64), np.empty((0, SKETCH_BITS // 64), np.uint64)
@@ -107,9 +117,8 @@ def tie_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if goes_on:
                 own, bits = np.concatenate([held_nodes, own]), np.concatenate([held_sketches, bits])
                 leaders = [*range(len(held_nodes))]
-            for leader, members in ties(bits, leaders):
-                left.append(np.full(len(members), own[leader]))
-                right.append(own[members])
+            left.append(own[tied_groups(bits, leaders)])
+            right.append(own)
             if last:
                 held_bucket, held_nodes, held_sketches = buckets[start], own[leaders], bits[leaders]
         if left:
