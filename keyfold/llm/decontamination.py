@@ -98,7 +98,9 @@ class ItemIndex:
     def regions(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
         """The parts of a document that windows around shared shingles can reach."""
         at = np.flatnonzero(self.maybe[codes & np.uint64(len(self.maybe) - 1)])
-        at = at[np.isin(codes[at], self.known)]
+        if len(at):
+            nearest = np.minimum(np.searchsorted(self.known, codes[at]), len(self.known) - 1)
+            at = at[self.known[nearest] == codes[at]]
         if len(at):
             reach = self.lengths[-1].length
             cuts = np.flatnonzero(np.diff(at) > 2 * reach) + 1
