@@ -37,7 +37,7 @@ _JSON_OPTIONS = {
 }
 # JSON white space, then the opening brace of an object.
 _OBJECT_START = r"^[ \t\r\n]*\{"
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def utf8_text(value: Column) -> Column:

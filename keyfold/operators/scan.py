@@ -16,8 +16,7 @@ of the job in one task.  The scans here cut the order column into ranges
 Only associative aggregates work this way: sums, counts, minima, maxima and
 "first row" values.  Struct-valued ``max``/``min`` give arg-max and arg-min
 with explicit tie-breaks.  ``previous`` gives the preceding row of a key the
-same way.  When the whole input fits in one bucket the scans fall back to a
-single window per key.
+same way.  Inputs of every size take this plan.
 """
 
 from __future__ import annotations
@@ -31,6 +30,8 @@ from pyspark.sql import types as T
 
 BUCKET = "_kf_bucket"
 DEFAULT_BUCKET_ROWS = 1_000_000
+#: Ranges that any input is cut into at least.
+LEAST_BUCKETS = 8
 
 Agg = tuple[str, "Column | str | None"]
 
@@ -52,17 +53,15 @@ def add_buckets(df: DataFrame, order: Sequence[str], bucket_rows: int) -> DataFr
     """Adds a range-bucket column derived from the first order column.
 
     Buckets have equal width in that column, sized from its range and the row
-    count so that an average bucket holds about ``bucket_rows`` rows.  Returns
-    None when all rows fit in one bucket.
+    count so that an average bucket holds at most ``bucket_rows`` rows, and an
+    eighth of them at most.  Returns None only when no row has an order value.
     """
     num = _order_number(df, order[0])
     stats = df.agg(F.min(num).alias("lo"), F.max(num).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats.n is None or stats.n <= bucket_rows or stats.lo is None:
+    if stats is None or stats.lo is None:
         return None
     span = stats.hi - stats.lo + 1
-    width = max(1, math.ceil(span * bucket_rows / stats.n))
-    if width >= span:
-        return None
+    width = math.ceil(span / max(LEAST_BUCKETS, stats.n / bucket_rows))
     return df.withColumn(BUCKET, F.floor((num - F.lit(stats.lo)) / F.lit(width)))
 
 

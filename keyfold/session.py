@@ -43,19 +43,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spreads rows over all cores when the scan gives fewer tasks than cores.
-
-    Used before CPU-heavy decoding (JSON, protobuf).  Large inputs already give
-    one task per file split, so they are left alone and pay no extra shuffle;
-    a few unsplittable files would otherwise leave most cores idle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` once to a fresh table under the work root and reads it back.
 
