@@ -93,6 +93,13 @@ def with_request_bytes(df: DataFrame, request_id: str, time_range: str, out: str
     )
 
 
+def with_time_range_bytes(df: DataFrame, time_range: str, out: str = "payload") -> DataFrame:
+    """Adds the wire bytes of a ``visitTime`` message; a bound that is NULL is not written."""
+    bounds = df.withColumns({"_pb_s": F.col(time_range).getField("start_time"), "_pb_e": F.col(time_range).getField("end_time")})
+    encoded = _with_varint(_with_varint(bounds, "_pb_s", "_pb_sv", "08"), "_pb_e", "_pb_ev", "10")
+    return encoded.withColumn(out, F.concat("_pb_sv", "_pb_ev")).drop("_pb_s", "_pb_e", "_pb_sv", "_pb_ev")
+
+
 def _descriptor_bytes(request_id_type: int) -> bytes:
     from google.protobuf import descriptor_pb2 as d
 

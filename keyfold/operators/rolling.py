@@ -8,8 +8,9 @@ scans of :mod:`keyfold.operators.scan`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +72,33 @@ def rolling_fold_first_sum(df: DataFrame, keys: Sequence[str], order: Sequence[s
     return res
 
 
+def rolling_fold(df: DataFrame, key: str, order: str, reduce: Callable[[tuple, tuple], tuple]) -> DataFrame:
+    """Folds each key's records in ``order`` with ``reduce(result so far, record)``, one row per step.
+
+    Records and results are tuples of the columns other than ``order``, in the
+    order of ``df``.  A key's first record is its first result.  An arbitrary
+    function has to see a key's records one after the other, so a key stays in
+    one task; the records stream through it and only one result is held.
+    """
+    names = df.columns
+    fields = [n for n in names if n != order]
+    place = fields.index(key)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        result = None
+        for batch in batches:
+            results = []
+            for record in zip(*(batch.column(f).to_pylist() for f in fields), strict=True):
+                result = record if result is None or group != record[place] else reduce(result, record)
+                group = record[place]
+                results.append(result)
+            columns = dict(zip(fields, zip(*results, strict=True), strict=True)) if results else {}
+            arrays = [batch.column(n) if n == order or not results else pa.array(columns[n], batch.schema.field(n).type) for n in names]
+            yield pa.RecordBatch.from_arrays(arrays, names)
+
+    return df.repartition(key).sortWithinPartitions(key, order).mapInArrow(run, df.schema)
+
+
 def bucket_of(key: Column, buckets: int) -> Column:
     """Stable bucket number of a key, independent of task placement."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

@@ -22,6 +22,7 @@ from keyfold.sources.tables import KEY_TABLE, part_glob, read_table
 from keyfold.sources.topic import (
     behavior_events,
     behavior_rejects,
+    events_with_quarantine,
     message_strings,
     read_topic,
     split_behavior,
@@ -97,8 +98,12 @@ def streaming_behavior_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_json_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed view of valid behaviour messages: partition, offset, id, behavior, ts."""
-    return _events(spark, folder).select("partition", "offset", "id", "behavior", "ts")
+    """Typed view of valid behaviour messages: partition, offset, id, behavior, ts.
+
+    Invalid messages are written to a quarantine table.
+    """
+    events = events_with_quarantine(read_topic(spark, folder, TOPIC), fresh_dir(spark, "topic_json_source"))
+    return events.select("partition", "offset", "id", "behavior", "ts")
 
 
 def json_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,10 +198,15 @@ def sequence_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    """Change rows of committing every valid event at once onto the snapshot."""
-    changes = kt.single_commit_changelog(read_table(spark, folder, SNAPSHOT), _events(spark, folder))
+    """Change rows of committing every valid event at once onto the snapshot.
+
+    The new table is written next to its change log, both from one merge.
+    """
+    delta = kt.batch_delta(kt.reject_bad_keys(_events(spark, folder)))
+    committed = materialize(kt.commit_with_changes(read_table(spark, folder, SNAPSHOT), delta), "committed_events")
     target = fresh_dir(spark, "table_changelog")
-    changes.write.parquet(f"{target}/changes")
+    committed.drop("changes").write.parquet(f"{target}/table")
+    kt.changes_of(committed).write.parquet(f"{target}/changes")
     return spark.read.parquet(f"{target}/changes")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.text import first_field
 from keyfold.functions.timeparse import format_utc
 from keyfold.operators import event_time as et
+from keyfold.operators.scan import running
 from keyfold.session import fresh_dir, materialize
 from keyfold.sources.tables import read_table
 
@@ -179,23 +180,25 @@ def late_tolerant_counts(spark: SparkSession, folder: str, max_files_per_trigger
     return firings
 
 
-def late_tolerant_counts_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Sliding counts with delay and lateness in one batch pass; writes the side output and report."""
-    firings, side = late_tolerant_firings(valid_events(spark, folder), reuse_pairs=True)
-    target = fresh_dir(spark, "late_tolerant_counts")
-    firings.write.parquet(f"{target}/firings")
-    out = spark.read.parquet(f"{target}/firings")
-    side.write.parquet(f"{target}/side_output")
-    report_lines(out).select("line").write.text(f"{target}/report")
-    return out
-
-
 def window_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report lines of the late-tolerant firings."""
     firings, _ = late_tolerant_firings(valid_events(spark, folder))
     return report_lines(firings)
 
 
+def feed_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines come how many seconds behind event time, to choose a watermark delay.
+
+    A line's lag is measured from the greatest time of the lines before it.
+    ``lines_within`` counts the lines that a delay of ``delay_s`` seconds covers.
+    """
+    seen = et.watermark(valid_events(spark, folder), ORDER, _ms(), 0)
+    lag = F.greatest(F.coalesce(F.col("wm_ms") - _ms(), F.lit(0)), F.lit(0))
+    delay = F.ceil(lag / 1000).cast("bigint").alias("delay_s")
+    lines = materialize(seen.groupBy(delay).agg(F.count(F.lit(1)).alias("lines")), "feed_delays")
+    return running(lines, [], ["delay_s"], {"lines_within": ("sum", "lines")}).select("delay_s", "lines", "lines_within")
+
+
 # Reference SQL (DuckDB) for the feed queries.  A time field is valid when it
 # has the exact layout (one to three fraction digits) and is a real calendar
 # time; times are handled in epoch milliseconds.
@@ -299,3 +302,11 @@ FROM firings
 
 WINDOW_FIRINGS_SQL = _PAIRS_SQL.replace("{lateness}", "0") + _FIRINGS_SQL
 LATE_TOLERANT_FIRINGS_SQL = _PAIRS_SQL.replace("{lateness}", "2000") + _FIRINGS_SQL
+
+DELAY_PROFILE_SQL = _FEED_EVENTS_SQL + """
+, lags AS (
+  SELECT greatest(coalesce(max(ms) OVER (ORDER BY line_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - ms, 0), 0) AS lag_ms
+  FROM events
+), d AS (SELECT ((lag_ms + 999) // 1000)::BIGINT AS delay_s, count(*)::BIGINT AS lines FROM lags GROUP BY 1)
+SELECT delay_s, lines, sum(lines) OVER (ORDER BY delay_s)::BIGINT AS lines_within FROM d
+"""

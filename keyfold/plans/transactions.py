@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.operators.scan import previous, running
@@ -135,6 +135,33 @@ def account_session_spend(spark: SparkSession, folder: str, gap_seconds: float =
     return out.select("txn_id", "account_id", "session_start", "ts", "spend_cents")
 
 
+def spend_within(txns: DataFrame, seconds: int = WITHIN_SECONDS, block_seconds: int = 3600) -> DataFrame:
+    """``account_id, txn_id, spend_cents``: what the account spent in the ``seconds`` up to each transaction.
+
+    Redelivered transactions count once.  Time is cut into blocks, so a busy
+    account is spread over tasks; the end of a block is copied to the next one,
+    where it only adds to the sums.
+    """
+    once = txns.where(F.col("ts").isNotNull()).groupBy("txn_id").agg(F.min(F.struct("ts", "account_id", "amount")).alias("t"))
+    span, block = seconds * 1_000_000, block_seconds * 1_000_000
+    timed = once.select(
+        "txn_id", "t.account_id", F.unix_micros("t.ts").alias("at"), F.coalesce(cents(F.col("t.amount")), F.lit(0)).alias("cents")
+    )
+    start = F.col("at") - F.pmod(F.col("at"), F.lit(block))
+    own = F.struct(start.alias("block"), F.lit(True).alias("own"))
+    copy = F.struct((start + block).alias("block"), F.lit(False).alias("own"))
+    near_end = F.pmod(F.col("at"), F.lit(block)) > block - span
+    placed = timed.select("*", F.inline(F.when(near_end, F.array(own, copy)).otherwise(F.array(own))))
+    recent = Window.partitionBy("account_id", "block").orderBy("at").rangeBetween(1 - span, 0)
+    return placed.withColumn("spend_cents", F.sum("cents").over(recent)).where("own").select("account_id", "txn_id", "spend_cents")
+
+
+def minute_spend_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for accounts that spend more than 500.00 within a minute, in however many transactions."""
+    spent = spend_within(transactions(spark, folder)).where(F.col("spend_cents") > int(LARGE * 100))
+    return deliver_to_table(spent.select(F.col("account_id").alias("id"), "txn_id", "spend_cents"), fresh_dir(spark, "minute_spend_alerts"))
+
+
 # Reference SQL (DuckDB) for the transaction queries; times in epoch microseconds.
 ALERT_IDS_SQL = """
 SELECT account_id AS id FROM transactions
@@ -214,3 +241,15 @@ SELECT txn_id, account_id, session_start, make_timestamp(us) AS ts,
                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS spend_cents
 FROM b
 """
+
+MINUTE_SPEND_SQL = """
+WITH t AS (
+  SELECT txn_id, min(account_id) AS account_id, min(epoch_us(ts)) AS us, coalesce(round(min(amount) * 100)::BIGINT, 0) AS cents
+  FROM transactions WHERE ts IS NOT NULL GROUP BY txn_id
+), s AS (
+  SELECT account_id AS id, txn_id,
+         sum(cents) OVER (PARTITION BY account_id ORDER BY us RANGE BETWEEN 59999999 PRECEDING AND CURRENT ROW)::BIGINT AS spend_cents
+  FROM t
+)
+SELECT id, txn_id, spend_cents FROM s WHERE spend_cents > 50000
+"""

@@ -6,6 +6,8 @@ field by field.  Sums are 64-bit and skip NULL weights.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +50,17 @@ def rolling_reduce(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("seq", "source", "word", F.col("acc").alias("weight"))
 
 
+def balance_at_least_zero(result: tuple, record: tuple) -> tuple:
+    """Adds a ``(source, word, weight)`` record to the result so far; a negative balance becomes 0."""
+    return record[0], result[1], max(0, (result[2] or 0) + (record[2] or 0))
+
+
+def rolling_custom_reduce(spark: SparkSession, folder: str, reduce: Callable[[tuple, tuple], tuple] = balance_at_least_zero) -> DataFrame:
+    """Every step of folding each word's ``(source, word, weight)`` records with the caller's function."""
+    records = tuples(spark, folder).select("seq", "source", "word", F.col("weight").cast("bigint").alias("weight"))
+    return rolling.rolling_fold(records, "word", "seq", reduce)
+
+
 def rolling_max(spark: SparkSession, folder: str) -> DataFrame:
     """Running max weight per source; word from the source's first record."""
     out = rolling.rolling_extreme(tuples(spark, folder), ["source"], ["seq"], "weight", ["word"], largest=True)
@@ -271,3 +284,15 @@ FROM (""" + RUNNING_WEIGHT_SUMS_SQL + """)
 TUPLE_MESSAGES_SQL = """
 SELECT NULL::BLOB AS key, encode(line) AS value FROM (""" + TUPLE_TEXT_SQL + """)
 """
+
+BALANCE_AT_LEAST_ZERO_SQL = """
+WITH s AS (
+  SELECT *, row_number() OVER w AS n, sum(coalesce(weight, 0)::BIGINT) OVER w AS total
+  FROM tuple_feed WINDOW w AS (PARTITION BY word ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT seq, source, word,
+       CASE WHEN n = 1 THEN weight
+            ELSE total - least(0, min(CASE WHEN n > 1 THEN total END) OVER (
+                PARTITION BY word ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) END::BIGINT AS weight
+FROM s
+"""

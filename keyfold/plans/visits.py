@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions.proto import decode_batches, with_request_bytes
-from keyfold.session import fresh_dir
+from keyfold.functions.proto import REQUEST, TIME_RANGE, decode_batches, with_request_bytes, with_time_range_bytes
+from keyfold.session import fresh_dir, materialize
 from keyfold.sinks.topic import as_messages, publish
 from keyfold.sources.tables import read_table, stream_table
 
@@ -23,7 +23,7 @@ def decode_visits(records: DataFrame, value_col: str = "value", keep: list[str]
     keep = list(keep if keep is not None else ["partition", "offset"])
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in records.select(*keep).schema.fields)
     out_schema = f"{schema}, {DECODED_COLUMNS}" if schema else DECODED_COLUMNS
-    return records.select(*keep, value_col).mapInArrow(
+    return records.select(*dict.fromkeys([*keep, value_col])).mapInArrow(
         lambda it: decode_batches(it, value_col, keep), out_schema
     )
 
@@ -97,6 +97,43 @@ def streaming_visit_ingest(spark: SparkSession, folder: str) -> DataFrame:
     ).parquet(f"{root}/visits").select("partition", "offset", "request_id", "visit_time_range")
 
 
+def encode_messages(rows: DataFrame, message: str) -> DataFrame:
+    """``visit_id, payload`` for each row that holds a message of the type named ``message``."""
+    if message == REQUEST:
+        return encode_visits(rows)[0]
+    if message == TIME_RANGE:
+        present = rows.where(F.col("visit_time_range").isNotNull())
+        return with_time_range_bytes(present, "visit_time_range").select("visit_id", "payload")
+    raise ValueError(f"unknown message type {message!r}; known are {REQUEST} and {TIME_RANGE}")
+
+
+def named_message_export(spark: SparkSession, folder: str, message: str = TIME_RANGE) -> DataFrame:
+    """Encodes visit rows as messages of the named type and publishes them as topic values."""
+    payloads = materialize(encode_messages(read_table(spark, folder, ROWS), message), "message_payloads")
+    publish(as_messages(payloads, F.col("payload"), message), fresh_dir(spark, "named_message_export"))
+    return payloads
+
+
+def visit_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Duration of each logged visit, with the number and total time of its request id's visits.
+
+    Invalid messages go to a quarantine with their error; valid ones without
+    both bounds in order are set aside.  Totals are aggregated per request id
+    and joined back, so no task holds all visits of one id.
+    """
+    decoded = materialize(decode_visits(read_table(spark, folder, TOPIC)), "decoded_visits")
+    target = fresh_dir(spark, "visit_durations")
+    decoded.where("NOT valid").select("partition", "offset", "error").write.parquet(f"{target}/quarantine")
+    start, end = F.col("visit_time_range.start_time"), F.col("visit_time_range.end_time")
+    timed = decoded.where("valid").withColumn("duration_ms", F.when(end >= start, F.try_subtract(end, start)))
+    timed.where("duration_ms IS NULL").drop("valid", "error", "duration_ms").write.parquet(f"{target}/without_range")
+    visits = timed.where("duration_ms IS NOT NULL").select("partition", "offset", "request_id", "duration_ms")
+    totals = visits.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum(F.col("duration_ms").cast("decimal(20,0)")).cast("decimal(38,0)").alias("total_ms")
+    )
+    return visits.join(totals, "request_id").select("partition", "offset", "request_id", "duration_ms", "visits", "total_ms")
+
+
 # Reference SQL (DuckDB): every visit with a request id returns unchanged.
 ROUNDTRIP_ROWS_SQL = """
 SELECT visit_id, request_id, visit_time_range FROM visit_rows WHERE request_id IS NOT NULL

@@ -23,12 +23,12 @@ def deliver_to_table(records: DataFrame, target: str) -> DataFrame:
 
 
 class LineWriter:
-    """A per-task writer: ``open(task, tasks)``, ``write(record) -> text``, ``close()``.
+    """A per-task writer: ``open(task)``, ``write(record) -> text``, ``close()``.
 
     The default writes each record prefixed with ``"<task>> "``.
     """
 
-    def open(self, task: int, tasks: int) -> None:
+    def open(self, task: int) -> None:
         self.task = task
 
     def write(self, record: str) -> str:
@@ -44,12 +44,11 @@ def lifecycle_lines(records: DataFrame, text_col: str, make_writer: Callable[[],
     Columns ``task, record, line``.  The caller writes the result with Spark's
     file output, whose commit protocol keeps a retried task from writing twice.
     """
-    tasks = records.rdd.getNumPartitions()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get().partitionId()
         writer = make_writer()
-        writer.open(task, tasks)
+        writer.open(task)
         try:
             for pdf in batches:
                 recs = pdf[text_col].tolist()
@@ -62,16 +61,6 @@ def lifecycle_lines(records: DataFrame, text_col: str, make_writer: Callable[[],
     return records.select(text_col).mapInPandas(run, "task int, record string, line string")
 
 
-def for_each_record(records: DataFrame, callback: Callable[[Row], None]) -> None:
-    """Calls ``callback(row)`` for every record, in the executors (at least once)."""
-
-    def run(rows: Iterator[Row]) -> None:
-        for row in rows:
-            callback(row)
-
-    records.foreachPartition(run)
-
-
 class RecordingCallback:
     """A callback that records each delivered record as a JSON line under ``folder``.
 

@@ -9,7 +9,7 @@ it is the same for both transports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.messages import decode_behavior, utf8_text
@@ -99,6 +99,25 @@ def behavior_rejects(topic: DataFrame) -> DataFrame:
     )
 
 
+def events_with_quarantine(topic: DataFrame, root: str, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Valid events; invalid messages are written to ``root/quarantine``.
+
+    The messages are decoded once into ``root/decoded``, which both read.  The
+    raw value is kept for invalid messages only.  ``extra`` adds columns of the
+    record to the events.  A replayed micro-batch rewrites its own ``root``.
+    """
+    rejected = F.col("_msg.reason").isNotNull()
+    with_behavior(topic).select(
+        "partition", "offset", "timestamp", "_msg.*", F.when(rejected, F.col("value")).alias("value"),
+        *[column.alias(name) for name, column in (extra or {}).items()],
+    ).write.mode("overwrite").parquet(f"{root}/decoded")
+    decoded = topic.sparkSession.read.parquet(f"{root}/decoded")
+    decoded.where("reason IS NOT NULL").select("partition", "offset", "value", "reason").write.mode(
+        "overwrite"
+    ).parquet(f"{root}/quarantine")
+    return decoded.where("reason IS NULL").drop("reason", "value")
+
+
 def split_behavior(topic: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid events and quarantine rows from one decode of the topic."""
     decoded = with_behavior(topic)

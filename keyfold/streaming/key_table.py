@@ -43,7 +43,9 @@ class KeyTable:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema("version bigint, attempt string").parquet(f"{self.root}/commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def committed_versions(self) -> list[int]:

@@ -42,7 +42,9 @@ class LateWindowJob:
     def _log(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.schema("batch bigint, attempt string").parquet(f"{self.root}/{name}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _path(self, kind: str, batch: int, attempt: str) -> str:
@@ -113,7 +115,7 @@ class LateWindowJob:
 
     def _write_outputs(self, pairs: DataFrame, merged: DataFrame, new_max, batch_id: int, attempt: str) -> None:
         wkeys = ["key", "window_start_ms", "window_end_ms"]
-        marks = pairs.select(F.col("w_after_ms").alias("_v")).where(F.col("_v").isNotNull())
+        marks = pairs.select(F.col("w_after_ms").alias("_v")).where(F.col("_v").isNotNull()).distinct()
         pending = merged.where(~F.col("fired") & (F.col("on_n") > 0))
         fires = et.first_marks_at_or_above(marks, pending.select("window_end_ms").distinct())
         main = pending.join(fires, "window_end_ms").where(F.col("fire_wm_ms").isNotNull()).select(
@@ -176,10 +178,16 @@ class LateWindowJob:
 
 
 def run_late_window_stream(feed_stream: DataFrame, job: LateWindowJob, checkpoint: str) -> None:
-    """Runs the job over the available feed lines (``line_seq, value``) and stops."""
+    """Runs the job over the available feed lines (``line_seq, value``) and stops.
+
+    Unparsable lines are set aside under the batch id, with the reason.
+    """
 
     def batch(df: DataFrame, batch_id: int) -> None:
         parsed = et.parse_keyed_times(df)
+        parsed.where(F.col("reason").isNotNull()).select("line_seq", "value", "reason").write.mode("overwrite").parquet(
+            f"{job.root}/quarantine/batch={batch_id}"
+        )
         job.process(parsed.where(F.col("reason").isNull()).select("line_seq", "key", "ts"), batch_id)
 
     (
