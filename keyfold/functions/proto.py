@@ -116,23 +116,23 @@ def _descriptor_bytes(request_id_type: int) -> bytes:
     return f.SerializeToString()
 
 
-_CLASSES: dict[int, type] = {}
-
-
 def message_class(as_bytes: bool = True):
-    """The ``request`` message class, built once per Python worker."""
+    """The ``request`` message class, built once per process.
+
+    It lies in the ``protobuf`` package's own pool: this module is shipped to
+    the executors with its globals, and message classes cannot be shipped.
+    """
     from google.protobuf import descriptor_pb2 as d
+    from google.protobuf import descriptor_pool, message_factory
 
     kind = d.FieldDescriptorProto.TYPE_BYTES if as_bytes else d.FieldDescriptorProto.TYPE_STRING
-    if kind not in _CLASSES:
-        from google.protobuf import descriptor_pool, message_factory
-
-        pool = descriptor_pool.DescriptorPool()
-        fd = d.FileDescriptorProto.FromString(_descriptor_bytes(kind))
-        pool.Add(fd)
-        desc = pool.FindMessageTypeByName(f"kf{kind}.{REQUEST}")
-        _CLASSES[kind] = message_factory.GetMessageClass(desc)
-    return _CLASSES[kind]
+    pool, name = descriptor_pool.Default(), f"kf{kind}.{REQUEST}"
+    try:
+        found = pool.FindMessageTypeByName(name)
+    except KeyError:
+        pool.AddSerializedFile(_descriptor_bytes(kind))
+        found = pool.FindMessageTypeByName(name)
+    return message_factory.GetMessageClass(found)
 
 
 def decode_one(data: bytes | None) -> tuple[bool, str | None, dict | None, str | None]:
