@@ -215,7 +215,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def asked(texts: DataFrame, codes_of: Callable, values_of: Callable, judge: Callable, kind: type) -> DataFrame:
         """The answers to the windows of each text."""
-        dealt = texts.select("place", "text", "answers").mapInArrow(pack(codes_of, buckets, values_of), "bucket long, ids binary, tags binary, counts binary, values binary")
+        dealt = texts.select("doc_id", "place", "text", "answers").mapInArrow(pack(codes_of, buckets, values_of), "bucket long, ids binary, tags binary, counts binary, values binary")
         found = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(answer(judge, kind, parts), "part long, bucket long, ids binary, tags binary, sizes binary, bits binary")
         return found.repartition("part").sortWithinPartitions("part").mapInArrow(gather, "place long, tag long, answers array<struct<bucket: long, bits: binary>>")
 
@@ -233,7 +233,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
 
     no_answers = rows.withColumn("answers", F.lit(None).cast("array<struct<bucket: long, bits: binary>>"))
-    # Both joins have the same keys, so the texts are shuffled once.
+    # Both joins have the same keys, and both sides read the same columns, so the texts are shuffled once.
     anchored = rows.join(asked(no_answers, anchors, anchor_values, anchor_hits, np.uint32), ["place", "tag"], "left")
     found = asked(anchored, extended, np.asarray, repeats, np.uint64).withColumnRenamed("answers", "repeats")
     searched = anchored.join(found, ["place", "tag"], "left").select("doc_id", "text", "answers", "repeats")
