@@ -200,3 +200,11 @@ def test_topic_strings_resume_from_checkpoint_exactly_once(spark, small_dir):
     got = spark.read.parquet(f"{out}/t")
     assert got.count() == topic.num_rows
     assert got.select("partition", "offset").distinct().count() == topic.num_rows
+
+
+def test_words_of_files_keep_their_carriage_return(spark, tmp_path):
+    from keyfold.plans import text
+
+    (tmp_path / "a.txt").write_bytes(b"one two\r\ntwo  \n\n   \ntwo\r\n")
+    counts = {r["word"]: r["count"] for r in text.count_words_of_files(spark, str(tmp_path)).collect()}
+    assert counts == {"one": 1, "two\r": 2, "two": 1, "": 1}
