@@ -4,9 +4,9 @@ A line is compared in small letters with its blanks reduced to single ones.
 For every host the job counts in how many distinct documents a line occurs;
 lines above the limit (menus, notices, licence lines) are removed, and a
 document that loses most of its words with them is rejected.  Copies of one
-document must not push its lines over the limit, so a document counts by a
-sketch of its other lines (the smallest code among their word pairs), which
-exact copies and most near copies share.
+document must not push its lines over the limit, so documents with the same words
+in the same order count once.  All others count on their own, however much they
+share: a page of menus with a few words of its own is a document like any other.
 """
 
 from __future__ import annotations
@@ -33,20 +33,8 @@ def line_codes(text: bytes) -> tuple[list[int], list[int]]:
     return [hash(b" ".join(words)) for words in lines], [len(words) for words in lines]
 
 
-def sketches(pairs: np.ndarray, line_words: list[int]) -> list[int]:
-    """For the whole text, then for each line: the smallest code of a word pair outside that line."""
-    if not line_words:
-        return [0]
-    starts = np.cumsum([0, *line_words[:-1]])
-    lowest = np.minimum.reduceat(np.append(pairs, np.full(1, np.iinfo(np.uint64).max)), starts).view(np.int64)
-    order = np.argsort(lowest.view(np.uint64))
-    others = np.full(len(lowest), lowest[order[0]])
-    others[order[0]] = lowest[order[1]] if len(order) > 1 else 0
-    return [int(lowest[order[0]]), *others.tolist()]
-
-
 def describe(text: bytes) -> tuple:
-    """The five counts, the codes and lengths of the lines, and the sketches."""
+    """The five counts, the codes and lengths of the lines, and the code of the whole text."""
     words = text.split()
     codes = word_codes(words)
     windows = window_codes(codes, 5)
@@ -63,24 +51,24 @@ def describe(text: bytes) -> tuple:
         repeated,
         line_keys,
         line_words,
-        sketches(window_codes(codes, 2), line_words),
+        hash(b" ".join(words).lower()),
     )
 
 
 def describe_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     longs = pa.list_(pa.int64())
-    kinds = [pa.int64()] * 5 + [longs] * 3
+    kinds = [pa.int64()] * 5 + [longs] * 2 + [pa.int64()]
     for batch in batches:
         texts = batch.column("text").cast(pa.binary()).to_pylist()
         found = [*zip(*(describe(t or b"") for t in texts), strict=True)] or [()] * len(kinds)
         columns = [pa.array(values, kind) for values, kind in zip(found, kinds, strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", *COUNTS, "lines", "line_words", "sketches"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", *COUNTS, "lines", "line_words", "whole"])
 
 
 def shared_lines(lines: DataFrame, max_share: float, min_documents: int) -> DataFrame:
     """``(host, line)`` of lines in over ``max_share`` of a host's distinct documents.
 
-    ``lines`` has a row for each host, line and sketch of the document; a null line
+    ``lines`` has a row for each host, line and code of the whole text; a null line
     stands for the document itself, so the same count gives the host's total.
     """
     counts = lines.distinct().groupBy("host", "line").count()
@@ -110,12 +98,11 @@ def quality_rules(
     """
     rows = text_rows(docs, doc_id=id_col, text=text_col, host=host_col)
     id_type, host_type = (rows.schema[c].dataType.simpleString() for c in ("doc_id", "host"))
-    schema = f"id struct<row: long, doc_id: {id_type}, host: {host_type}>, {', '.join(f'{c} long' for c in COUNTS)}, lines array<long>, line_words array<long>, sketches array<long>"
+    schema = f"id struct<row: long, doc_id: {id_type}, host: {host_type}>, {', '.join(f'{c} long' for c in COUNTS)}, lines array<long>, line_words array<long>, whole long"
     described = rows.select(F.struct("row", "doc_id", "host").alias("id"), "text").mapInArrow(describe_rows, schema)
-    described = materialize(described.select("id.*", *COUNTS, "lines", "line_words", "sketches"), "quality")
+    described = materialize(described.select("id.*", *COUNTS, "lines", "line_words", "whole"), "quality")
 
-    with_whole = F.concat(F.array(F.lit(None).cast("long")), "lines")
-    marked = described.select("host", F.explode(F.arrays_zip(with_whole.alias("line"), "sketches")).alias("l")).select("host", "l.*")
+    marked = described.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), "lines")).alias("line"), "whole")
     shared = shared_lines(marked, max_share, min_documents)
     lines = described.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
     removed = (

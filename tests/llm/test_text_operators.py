@@ -89,6 +89,17 @@ def test_shared_lines_are_removed_and_copies_are_kept(spark):
     assert all(found[100 + k].n_removed == 0 and found[100 + k].kept for k in range(60))
 
 
+def test_lines_shared_by_pages_of_little_else_are_removed(spark):
+    rng = random.Random(4)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    menu = [words(4) for _ in range(20)]
+    pages = ["\n".join([*menu, words(8)]) for _ in range(60)]
+    rows = [(k, text, "h", "", "") for k, text in enumerate(pages + [words(40) for _ in range(240)])]
+    found = {x.doc_id: x for x in quality_rules.quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {(found[k].n_removed, found[k].kept) for k in range(60)} == {(80, False)}
+    assert {(found[k].n_removed, found[k].kept) for k in range(60, 300)} == {(0, True)}
+
+
 def test_benchmark_items_are_found_whole_and_changed(spark):
     words = [f"w{k}" for k in range(60)]
     changed = words[:58] + ["other", "end"]
