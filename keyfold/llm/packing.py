@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences of a fixed length.
 
-A sequence must not hold two documents of one source, nor two copies of one
-text, so that a training step sees unlike documents.  Open sequences are held in
+A sequence must not hold two documents of one source, nor two copies or near copies
+of one text, so that a training step sees unlike documents.  Open sequences are held in
 the order of their free space; each carries one bitmap of its sources and one of
 its duplicate clusters.  A document goes to the fullest sequence with room for
 it whose bitmaps do not clash: the search starts at the smallest sufficient
@@ -18,10 +18,12 @@ from bisect import bisect_left, insort
 from collections.abc import Iterable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm.common import read_text_table, text_rows
+from keyfold.llm.near_duplicates import near_duplicates
+from keyfold.session import materialize
 
 #: Documents packed together.
 GROUP_ROWS = 4096
@@ -88,12 +90,24 @@ def pack_documents(
     return pieces.select("part", "row", "doc_id", "source", "cluster", "start", "length").groupBy("part").applyInPandas(pack, schema)
 
 
+def n_words() -> Column:
+    return F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+
+
 def with_lengths(docs: DataFrame) -> DataFrame:
-    """Adds the length in words and a code of the text, equal for exact copies."""
-    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    return docs.select("doc_id", "source", words.alias("length"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("cluster"))
+    """Adds the length in words and a code of the text, equal for exact copies; for documents without near copies."""
+    return docs.select("doc_id", "source", n_words().alias("length"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("cluster"))
+
+
+def with_near_copies(docs: DataFrame) -> DataFrame:
+    """Adds the length in words and the group of near copies; texts without a word are one group."""
+    rows = text_rows(docs, doc_id="doc_id", text="text", source="source")
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(-1)
+    groups = near_duplicates(rows, id_col="row").select(F.col("doc_id").alias("row"), group.alias("cluster"))
+    lengths = rows.select("row", "doc_id", "source", n_words().alias("length"))
+    return materialize(lengths.join(groups, "row").drop("row"), "lengths")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Packs every document into sequences of 2048 words."""
-    return pack_documents(with_lengths(read_text_table(spark, folder, "documents")))
+    return pack_documents(with_near_copies(read_text_table(spark, folder, "documents")))

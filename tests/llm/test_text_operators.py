@@ -151,6 +151,16 @@ def test_packed_sequences_hold_no_two_copies_or_sources(spark):
         assert len({rows[x.doc_id][2] for x in members}) == len(members) == len({rows[x.doc_id][3] for x in members})
 
 
+def test_near_copies_of_other_sources_are_packed_apart(spark, tmp_path):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(100)]
+    texts = [" ".join([*words[:k], "changed", *words[k + 1 :]]) for k in range(12)]
+    rows = [(k // 2, text, f"s{k}", "", "") for k, text in enumerate(texts)] + [(None, None, "s", "", "")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    found = packing.packed_documents(spark, str(tmp_path)).where("length > 0").collect()
+    assert len(found) == len({x.pack_id for x in found}) == len(texts)
+
+
 def test_kernel_machine_sees_through_inserted_characters():
     # Made-up insults among made-up words.
     rng = random.Random(1)
