@@ -10,7 +10,8 @@ shingles weighted by how often they occur.
 
 A window that shares no shingle with any item has similarity 0.  Windows are
 therefore only fingerprinted around shared shingles, which loses nothing and
-skips most of the text.
+skips most of the text.  An item that is longer than the document is compared with
+all of it, as long as the difference in length leaves room for the similarity.
 """
 
 from __future__ import annotations
@@ -75,8 +76,8 @@ class LengthIndex:
             self.near[k, (values[:, None] ^ flips).ravel()] = True
 
     def search(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """``(start, item)`` of the windows within the radius of an item."""
-        found = fingerprints(codes, self.length)
+        """``(start, item)`` of the windows within the radius of an item; fewer shingles than its own are one window."""
+        found = fingerprints(codes, min(self.length, len(codes)))
         parts = found.view(np.uint16).reshape(-1, BLOCKS)
         at = np.flatnonzero(np.logical_or.reduce([self.near[k, parts[:, k]] for k in range(BLOCKS)]))
         for item, value in enumerate(self.prints):
@@ -112,14 +113,16 @@ class ItemIndex:
         codes, best = shingles(text), {}
         for begin, end in self.regions(codes):
             for index in self.lengths:
-                if index.length > end - begin:
+                # A part shorter than an item is the whole document.
+                if (end - begin) / index.length < least:
                     break
                 for start, item in index.search(codes[begin:end]):
                     item_id, counts = index.items[item]
                     start += begin
-                    score = similarity(codes[start : start + index.length], counts)
+                    window = codes[start : start + index.length]
+                    score = similarity(window, counts)
                     if score >= least and score > best.get(item_id, (0,))[0]:
-                        best[item_id] = score, start, index.length
+                        best[item_id] = score, start, len(window)
         return [(item_id, *found) for item_id, found in best.items()]
 
 

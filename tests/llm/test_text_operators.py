@@ -109,6 +109,14 @@ def test_benchmark_items_are_found_whole_and_changed(spark):
     assert {(x.doc_id, x.item_id) for x in found} == {(1, 7), (2, 7)}
 
 
+def test_documents_shorter_than_the_benchmark_item_are_found(spark):
+    words = [f"w{k}" for k in range(59)]
+    rows = [(1, " ".join(words[1:]), "", "", ""), (2, " ".join(words[:48]), "", "", ""), (3, " ".join(words[:47]), "", "", "")]
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(rows, SCHEMA), items).collect()
+    assert {(x.doc_id, x.similarity, x.start_word, x.n_words) for x in found} == {(1, 54 / 55, 0, 58), (2, 44 / 55, 0, 48)}
+
+
 def test_copied_values_are_examples_and_single_ones_are_live(spark):
     # Made-up credentials.
     rows = [(k, "id Zq81x_77Gh2-kkP0vvTT91", f"s{k}", "", "") for k in range(5)] + [(9, 'é token = "abcdef0123456789ab" or 7fGh-2kkP0_vvTT91zzQ4', "s1", "", ""), (10, None, None, "", "")]
