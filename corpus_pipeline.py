@@ -57,9 +57,14 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group that shares four fifths of its five-word shingles."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    """Keeps one document of each group that shares four fifths of its five-word shingles: the smallest id.
+
+    Rows are numbered, so that a repeated id takes no other text with it.  Rows without an id are kept.
+    """
+    rows = docs.select(F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id()).alias("row"), *COLUMNS)
+    groups = near_duplicates(rows, id_col="row").select(F.col("doc_id").alias("row"), "component_id")
+    first = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row", F.lit(True).alias("first")), "row", "left").where("row IS NULL OR first").select(*COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from keyfold.llm import chat_format, decontamination, near_duplicates, packing, quality_rules, repeated_passages, secret_scans, token_counts, toxicity, url_filters
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -64,6 +65,15 @@ def test_near_duplicate_groups_equal_brute_force(docs):
     assert {x.doc_id: (x.n_shingles, x.component_id) for x in found} == {k: (len(sets[k]), component[k]) for k in sets}
 
 
+def test_repeated_ids_lose_no_text_of_their_own(spark):
+    rng = random.Random(8)
+    one, other = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40)) for _ in range(2))
+    rows = [(9, one), (1, one), (9, other), (9, other), (None, one)]
+    docs = spark.createDataFrame([(k, text, "en", "s", len(text)) for k, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert collections.Counter((x.doc_id, x.text) for x in found) == collections.Counter([(1, one), (9, other), (None, one)])
+
+
 def test_repeated_passages_equal_brute_force(docs):
     first: dict[tuple, int] = {}
     expected = {}
