@@ -18,7 +18,7 @@ from keyfold.operators import keyed_table as kt
 from keyfold.operators.scan import running
 from keyfold.session import fresh_dir, materialize
 from keyfold.sinks.topic import as_messages, json_value, publish, read_published
-from keyfold.sources.tables import KEY_TABLE, part_glob, read_table
+from keyfold.sources.tables import KEY_TABLE, read_table, stream_table
 from keyfold.sources.topic import (
     behavior_events,
     behavior_rejects,
@@ -292,7 +292,7 @@ def insert_select(spark: SparkSession, folder: str) -> DataFrame:
     """Continuous ``INSERT INTO target SELECT * FROM table``: columns pair by position."""
     root = fresh_dir(spark, "insert_select")
     target = f"{root}/target"
-    source = spark.readStream.schema(KEY_TABLE).option("pathGlobFilter", part_glob(SNAPSHOT)).parquet(folder)
+    source = stream_table(spark, folder, SNAPSHOT)
     (
         insert_into(source, KEY_TABLE)
         .writeStream.format("parquet")

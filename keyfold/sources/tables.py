@@ -85,9 +85,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def part_glob(name: str) -> str:
-    """File-name pattern of a table's stored file and of its appended parts."""
-    return "{" + f"{name}.parquet,{name}-*.parquet" + "}"
+def stream_path(folder: str, name: str) -> str:
+    """Path pattern of a table's file or folder ``{name}.parquet`` and of its later parts ``{name}-*.parquet``."""
+    return f"{folder.rstrip('/')}/{name}" + "{.parquet,-*.parquet}"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -104,16 +104,14 @@ def stream_table(
 ) -> DataFrame:
     """Streaming read of one table's files in ``folder``.
 
-    The folder may hold other tables; a glob keeps only this table's files, so
-    the same call reads a single stored file ``{name}.parquet`` or a growing
-    folder of parts named ``{name}-<anything>.parquet``.  A ``dedicated``
-    folder holds only this table, in any layout of Parquet files below it.
+    The folder may hold other tables.  A table is one file ``{name}.parquet``, a
+    folder of that name with part files, or a growing set of parts named
+    ``{name}-<anything>.parquet``.  A ``dedicated`` folder holds only this
+    table, in any layout of Parquet files below it.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if dedicated:
         reader = reader.option("recursiveFileLookup", "true")
-    else:
-        reader = reader.option("pathGlobFilter", part_glob(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder.rstrip("/"))
+    return reader.parquet(folder.rstrip("/") if dedicated else stream_path(folder, name))
