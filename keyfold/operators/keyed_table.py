@@ -47,12 +47,12 @@ def batch_delta(events: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> DataFra
 
 def merge_rows(current: DataFrame, delta: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> DataFrame:
     """Table after merging per-key deltas (or raw table rows) into ``current``."""
-    return (
-        current.select(*keys, "num", "ts")
-        .unionByName(delta.select(*keys, "num", "ts"))
-        .groupBy(*keys)
-        .agg(F.sum("num").alias("num"), F.max("ts").alias("ts"))
-    )
+    return merged(current.select(*keys, "num", "ts").unionByName(delta.select(*keys, "num", "ts")), keys)
+
+
+def merged(rows: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> DataFrame:
+    """One row per key from any number of rows for it."""
+    return rows.groupBy(*keys).agg(F.sum("num").alias("num"), F.max("ts").alias("ts"))
 
 
 def upsert_events(current: DataFrame, events: DataFrame, keys: Sequence[str] = PRIMARY_KEY) -> DataFrame:

@@ -13,6 +13,10 @@ of the job in one task.  The scans here cut the order column into ranges
    Window and join both key on one ``struct(key, bucket)`` column, so the join
    reuses the window's partitioning and only the small carry side moves.
 
+The ranges follow quantiles of the order column, so a few far-off values don't
+leave all other rows in one range.  Totals of earlier rows, such as a stream's
+earlier micro-batches, count as one more range in front (``before``).
+
 Only associative aggregates work this way: sums, counts, minima, maxima and
 "first row" values.  Struct-valued ``max``/``min`` give arg-max and arg-min
 with explicit tie-breaks.  ``previous`` gives the preceding row of a key the
@@ -30,8 +34,8 @@ from pyspark.sql import types as T
 
 BUCKET = "_kf_bucket"
 DEFAULT_BUCKET_ROWS = 1_000_000
-#: Ranges that any input is cut into at least.
-LEAST_BUCKETS = 8
+#: Quantile ranges of any input, at least and at most.  Beyond that, each is cut into parts of equal width.
+LEAST_RANGES, MOST_RANGES = 8, 64
 
 Agg = tuple[str, "Column | str | None"]
 
@@ -49,23 +53,47 @@ def _order_number(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("long")
 
 
-def add_buckets(df: DataFrame, order: Sequence[str], bucket_rows: int) -> DataFrame | None:
-    """Adds a range-bucket column derived from the first order column.
+def order_ranges(df: DataFrame, order: Sequence[str], bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Column | None:
+    """The number of the range that holds a row's first order column, of at most about ``bucket_rows`` rows each.
 
-    Buckets have equal width in that column, sized from its range and the row
-    count so that an average bucket holds at most ``bucket_rows`` rows, and an
-    eighth of them at most.  Returns None only when no row has an order value.
+    One pass over the column finds its quantiles.  Several scans over the same
+    rows can share the result.  None when no row has an order value.
     """
     num = _order_number(df, order[0])
-    stats = df.agg(F.min(num).alias("lo"), F.max(num).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats.lo is None:
+    quantiles = F.percentile_approx(num, [k / MOST_RANGES for k in range(1, MOST_RANGES)], 1000)
+    stats = df.agg(F.min(num).alias("lo"), F.max(num).alias("hi"), F.count(num).alias("n"), quantiles.alias("q")).first()
+    if stats.lo is None:
         return None
-    span = stats.hi - stats.lo + 1
-    width = math.ceil(span / max(LEAST_BUCKETS, stats.n / bucket_rows))
-    return df.withColumn(BUCKET, F.floor((num - F.lit(stats.lo)) / F.lit(width)))
+    wanted = math.ceil(stats.n / bucket_rows)
+    ranges = LEAST_RANGES if wanted <= LEAST_RANGES else MOST_RANGES
+    parts = math.ceil(wanted / ranges)
+    starts = sorted({stats.lo, *stats.q[MOST_RANGES // ranges - 1 :: MOST_RANGES // ranges]})
+    ends = [*starts[1:], stats.hi]
+
+    def number(first: int, last: int) -> Column:
+        """A tree of comparisons over the ranges from ``first`` to ``last``."""
+        if first < last:
+            middle = (first + last + 1) // 2
+            return F.when(num < starts[middle], number(first, middle - 1)).otherwise(number(middle, last))
+        if parts == 1:
+            return F.lit(first)
+        # In doubles, as the distance of two 64-bit numbers can exceed 64 bits.
+        width = max(1.0, (float(ends[first]) - float(starts[first])) / parts)
+        part = F.floor((num.cast("double") - float(starts[first])) / width)
+        return F.lit(first * parts) + F.greatest(F.lit(0), F.least(F.lit(parts - 1), part))
+
+    return F.when(num.isNotNull(), number(0, len(starts) - 1)).cast("long")
+
+
+def add_buckets(df: DataFrame, order: Sequence[str], bucket_rows: int, ranges: Column | None = None) -> DataFrame | None:
+    """Adds the range of each row as a bucket column; None when no row has an order value."""
+    if ranges is None:
+        ranges = order_ranges(df, order, bucket_rows)
+    return None if ranges is None else df.withColumn(BUCKET, ranges)
 
 
 GROUP = "_kf_group"
+LATER = "_kf_later"
 
 
 def _group_col(keys: Sequence[str]) -> Column:
@@ -108,6 +136,39 @@ def _total_expr(kind: str, value: Column, order_struct: Column) -> Column:
     raise ValueError(kind)
 
 
+def _merged_total(kind: str, total: Column) -> Column:
+    """One total from those of several ranges."""
+    if kind in ("sum", "count"):
+        return F.sum(total)
+    if kind == "max":
+        return F.max(total)
+    if kind == "min":
+        return F.min(total)
+    if kind == "first":
+        return F.min_by(total, F.struct(LATER, BUCKET))
+    raise ValueError(kind)
+
+
+def _range_totals(bucketed: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Mapping[str, Agg], before: DataFrame | None) -> DataFrame:
+    """One row per key and range with the total of each aggregate; rows of ``before`` come first."""
+    order_struct = F.struct(*[F.col(o) for o in order])
+    totals = bucketed.groupBy(*keys, BUCKET).agg(
+        *[_total_expr(kind, _col(c), order_struct).alias(f"_kf_t_{name}") for name, (kind, c) in aggs.items()]
+    ).withColumn(LATER, F.lit(True))
+    if before is None:
+        return totals
+    earlier = before.select(
+        *keys, F.lit(-1).cast("long").alias(BUCKET), *[F.col(name).alias(f"_kf_t_{name}") for name in aggs], F.lit(False).alias(LATER)
+    )
+    return earlier.unionByName(totals)
+
+
+def totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Mapping[str, Agg], before: DataFrame | None = None) -> DataFrame:
+    """One row per key that a scan over later rows takes as ``before``."""
+    ranged = _range_totals(df.withColumn(BUCKET, F.lit(0).cast("long")), keys, order, aggs, before)
+    return ranged.groupBy(*keys).agg(*[_merged_total(kind, F.col(f"_kf_t_{name}")).alias(name) for name, (kind, _) in aggs.items()])
+
+
 def _carry_expr(kind: str, total: Column, w) -> Column:
     if kind in ("sum", "count"):
         return F.sum(total).over(w)
@@ -150,6 +211,8 @@ def running(
     *,
     exclusive: bool = False,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    ranges: Column | None = None,
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Adds one column per entry of ``aggs``: its running value per key in ``order``.
 
@@ -158,11 +221,14 @@ def running(
     ``first`` (the value on the key's first row).  The value covers rows at or
     before the current one, or strictly before it with ``exclusive=True``.
     ``order`` must be unique within a key for the result to be deterministic.
+    ``before`` holds the ``totals`` of earlier rows, which the values go on from.
     """
     keys = list(keys)
     order = list(order)
     upper = -1 if exclusive else Window.currentRow
-    bucketed = add_buckets(df, order, bucket_rows)
+    bucketed = add_buckets(df, order, bucket_rows, ranges)
+    if bucketed is None and before is not None:
+        bucketed = df.withColumn(BUCKET, F.lit(0).cast("long"))
     if bucketed is None:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
         return df.withColumns(
@@ -174,12 +240,8 @@ def running(
     local = bucketed.withColumns(
         {f"_kf_l_{name}": _local_expr(kind, _col(c), w) for name, (kind, c) in aggs.items()}
     )
-    order_struct = F.struct(*[F.col(o) for o in order])
-    totals = bucketed.groupBy(*keys, BUCKET).agg(
-        *[_total_expr(kind, _col(c), order_struct).alias(f"_kf_t_{name}") for name, (kind, c) in aggs.items()]
-    )
-    wc = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
+    wc = Window.partitionBy(*keys).orderBy(LATER, BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = _range_totals(bucketed, keys, order, aggs, before).select(
         _group_col(keys).alias(GROUP),
         *[_carry_expr(kind, F.col(f"_kf_t_{name}"), wc).alias(f"_kf_c_{name}") for name, (kind, _) in aggs.items()],
     )
@@ -198,6 +260,7 @@ def previous(
     cols: Mapping[str, Column | str],
     *,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    ranges: Column | None = None,
 ) -> DataFrame:
     """Adds the values of the key's preceding row in ``order`` (NULL on its first row).
 
@@ -206,7 +269,7 @@ def previous(
     keys = list(keys)
     order = list(order)
     payload = F.struct(*[_col(c).alias(n) for n, c in cols.items()])
-    bucketed = add_buckets(df, order, bucket_rows)
+    bucketed = add_buckets(df, order, bucket_rows, ranges)
     base = bucketed.withColumn(GROUP, _group_col(keys)) if bucketed is not None else df
     part = [GROUP] if bucketed is not None else keys
     w = Window.partitionBy(*part).orderBy(*order)

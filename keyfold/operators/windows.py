@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyfold.operators.grouped import apply_sorted_groups
-from keyfold.operators.scan import DEFAULT_BUCKET_ROWS, previous, running
+from keyfold.operators.scan import DEFAULT_BUCKET_ROWS, order_ranges, previous, running
 
 
 def cents(amount: Column) -> Column:
@@ -79,7 +79,8 @@ def sessions(
     """
     timed = df.where(F.col(ts).isNotNull())
     order = [ts, *tie]
-    with_prev = previous(timed, keys, order, {"_prev_ts": F.col(ts)}, bucket_rows=bucket_rows)
+    ranges = order_ranges(timed, order, bucket_rows)
+    with_prev = previous(timed, keys, order, {"_prev_ts": F.col(ts)}, ranges=ranges)
     is_time = isinstance(timed.schema[ts].dataType, (T.TimestampType, T.TimestampNTZType))
 
     def num(c: str) -> Column:
@@ -87,9 +88,10 @@ def sessions(
 
     starts = with_prev.withColumn(
         "_start",
-        F.when(~F.col("has_prev") | ((num(ts) - num("_prev_ts")) > gap_micros), F.col(ts)),
+        # A distance beyond 64 bits is NULL and no session spans it.
+        F.when(~F.col("has_prev") | F.coalesce(F.try_subtract(num(ts), num("_prev_ts")) > gap_micros, F.lit(True)), F.col(ts)),
     ).drop("has_prev", "_prev_ts")
-    return running(starts, keys, order, {"session_start": ("max", F.col("_start"))}, bucket_rows=bucket_rows).drop(
+    return running(starts, keys, order, {"session_start": ("max", F.col("_start"))}, ranges=ranges).drop(
         "_start"
     )
 
@@ -122,9 +124,12 @@ def count_windows(
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
     """One row per full run of ``size`` consecutive rows of a key; the tail never fires."""
-    pos = positions(df, keys, seq, bucket_rows).withColumn(
-        "window_index", F.floor((F.col("n") - 1) / size).cast("bigint")
-    )
+    return full_windows(positions(df, keys, seq, bucket_rows), keys, seq, value, size)
+
+
+def full_windows(placed: DataFrame, keys: Sequence[str], seq: str, value: str, size: int) -> DataFrame:
+    """The full runs of ``size`` rows among rows with their position ``n`` in the key."""
+    pos = placed.withColumn("window_index", F.floor((F.col("n") - 1) / size).cast("bigint"))
     return (
         pos.groupBy(*keys, "window_index")
         .agg(
@@ -142,19 +147,23 @@ def sliding_count_windows(
     df: DataFrame, keys: Sequence[str], seq: str, value: str, size: int, slide: int,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
-    """Firings at every ``slide``-th row of a key over its last ``size`` rows.
+    """Firings at every ``slide``-th row of a key over its last ``size`` rows."""
+    return sliding_firings(positions(df, keys, seq, bucket_rows), keys, seq, value, size, slide)
+
+
+def sliding_firings(placed: DataFrame, keys: Sequence[str], seq: str, value: str, size: int, slide: int) -> DataFrame:
+    """Sliding count windows of rows with their position ``n`` in the key.
 
     Each row is sent to the (at most ceil(size/slide)) firings that cover it and
     the firings are summed by a grouped aggregate; a firing exists only when
     its own last row exists.
     """
-    pos = positions(df, keys, seq, bucket_rows)
     first_fire = F.ceil(F.col("n") / slide) * slide
     last_fire = F.floor((F.col("n") + size - 1) / slide) * slide
     fires = F.when(
         first_fire <= last_fire, F.sequence(first_fire.cast("bigint"), last_fire.cast("bigint"), F.lit(slide).cast("bigint"))
     ).otherwise(F.array().cast("array<bigint>"))
-    spread = pos.withColumn("fire_n", F.explode(fires))
+    spread = placed.withColumn("fire_n", F.explode(fires))
     return (
         spread.groupBy(*keys, F.col("fire_n").alias("n"))
         .agg(

@@ -9,13 +9,14 @@ the session's shared work root and return what they wrote, read back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyfold.operators import keyed_table as kt
-from keyfold.operators.scan import running
 from keyfold.session import fresh_dir, materialize
 from keyfold.sinks.topic import as_messages, json_value, publish, read_published
 from keyfold.sources.tables import KEY_TABLE, read_table, stream_table
@@ -28,7 +29,8 @@ from keyfold.sources.topic import (
     split_behavior,
     stream_topic,
 )
-from keyfold.streaming.key_table import KeyTable, run_key_table_stream
+from keyfold.streaming.batches import run_batches
+from keyfold.streaming.table_changes import CHANGE, follow_table
 
 TOPIC = "behavior_topic"
 SNAPSHOT = "behavior_snapshot"
@@ -42,17 +44,29 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
     return behavior_events(read_topic(spark, folder, TOPIC))
 
 
-def behavior_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagship: the key table built by streaming the topic from its earliest offset.
+def commit_counts(batch: DataFrame, number: int, root: str) -> None:
+    """Adds the valid events of one micro-batch to the count table under ``root``.
+
+    The batch writes one merged row for each key it touches under its number, and
+    its invalid messages to a quarantine; a repeated batch writes both anew.  No
+    commit reads or rewrites the rows before it.
+    """
+    events = events_with_quarantine(batch, f"{root}/batches/{number}")
+    kt.batch_delta(kt.reject_bad_keys(events)).write.mode("overwrite").parquet(f"{root}/table/batch={number}")
+
 
-    Each micro-batch is decoded against the fixed schema, invalid messages go
-    to the quarantine with partition and offset, and the valid events are merged
-    into the key table as one commit (the table is created by the first one).
+def count_events(topic: DataFrame, root: str) -> DataFrame:
+    """Runs the count job over what a topic stream holds, and reads the table by merging each key's rows.
+
+    Called again with the same ``root``, the job goes on after the offsets it has read.
     """
-    root = fresh_dir(spark, "behavior_counts")
-    table = KeyTable(spark, f"{root}/table")
-    run_key_table_stream(stream_topic(spark, folder, TOPIC), table, f"{root}/checkpoint")
-    return table.read()
+    run_batches(topic, lambda batch, number: commit_counts(batch, number, root), f"{root}/checkpoint")
+    return kt.merged(topic.sparkSession.read.schema(KEY_TABLE).parquet(f"{root}/table"))
+
+
+def behavior_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagship: the key table built by streaming the topic from its earliest offset."""
+    return count_events(stream_topic(spark, folder, TOPIC), fresh_dir(spark, "behavior_counts"))
 
 
 def streaming_behavior_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,22 +240,52 @@ def multi_commit_changelog(spark: SparkSession, folder: str) -> DataFrame:
     ).parquet(target)
 
 
-def table_stream_read(spark: SparkSession, folder: str) -> DataFrame:
-    """The table read as a change stream: snapshot rows as +I, then each hourly commit's changes."""
+def follow_hourly_commits(spark: SparkSession, folder: str, root: str, deliver: Callable[[DataFrame, int], None]) -> None:
+    """Delivers the snapshot to a reader of the table, then commits the topic hour by hour and delivers the changes."""
     snapshot = read_table(spark, folder, SNAPSHOT)
-    current = snapshot.select(
-        F.lit("+I").alias("op"), F.lit(None).cast("timestamp").alias("commit"), *OUTPUT_FIELDS
-    )
+    start = snapshot.select(F.lit("+I").alias("op"), F.lit(None).cast("timestamp").alias("commit"), *OUTPUT_FIELDS)
+    start.write.mode("append").parquet(f"{root}/changes")
+    follow_table(spark, f"{root}/changes", f"{root}/checkpoint", deliver)
     later = kt.per_commit_changelog(snapshot, _events(spark, folder), kt.hour_of(F.col("timestamp")))
-    return current.unionByName(later.select("op", "commit", *OUTPUT_FIELDS))
+    later.select("op", "commit", *OUTPUT_FIELDS).write.mode("append").parquet(f"{root}/changes")
+    follow_table(spark, f"{root}/changes", f"{root}/checkpoint", deliver)
+
+
+def table_stream_read(spark: SparkSession, folder: str) -> DataFrame:
+    """The table read as a stream: snapshot rows as +I, then each hourly commit's changes."""
+    root = fresh_dir(spark, "table_stream_read")
+    follow_hourly_commits(spark, folder, root, lambda rows, number: rows.write.mode("overwrite").parquet(f"{root}/read/batch={number}"))
+    return spark.read.schema(CHANGE).parquet(f"{root}/read").drop("batch")
 
 
 def changes_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the table as it changes: current rows, then each commit's new images."""
-    stream = table_stream_read(spark, folder).where(F.col("op").isin("+I", "+U"))
-    target = fresh_dir(spark, "changes_to_topic")
-    publish(as_messages(stream, json_value(OUTPUT_FIELDS), "behavior_changes"), target)
-    return _typed_messages(read_published(spark, target))
+    root = fresh_dir(spark, "changes_to_topic")
+
+    def publish_images(changes: DataFrame, number: int) -> None:
+        images = changes.where(F.col("op").isin("+I", "+U"))
+        publish(as_messages(images, json_value(OUTPUT_FIELDS), "behavior_changes"), f"{root}/topic/batch={number}", mode="overwrite")
+
+    follow_hourly_commits(spark, folder, root, publish_images)
+    return _typed_messages(read_published(spark, f"{root}/topic"))
+
+
+def activity_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users did each behaviour once, twice and so on, kept current from the table's changes.
+
+    A new image of a key puts its user on a level, and the image before it takes
+    the user off.  Each batch of changes writes what it adds to each level; reading
+    the report adds up a level's rows.
+    """
+    root = fresh_dir(spark, "activity_levels")
+
+    def move_users(changes: DataFrame, number: int) -> None:
+        moved = F.sum(F.when(F.col("op") == "-U", -1).otherwise(1)).alias("users")
+        changes.groupBy("behavior", "num").agg(moved).where("users <> 0").write.mode("overwrite").parquet(f"{root}/levels/batch={number}")
+
+    follow_hourly_commits(spark, folder, root, move_users)
+    levels = spark.read.schema("behavior string, num bigint, users bigint").parquet(f"{root}/levels")
+    return levels.groupBy("behavior", "num").agg(F.sum("users").alias("users")).where("users > 0")
 
 
 def topic_json_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,23 +313,13 @@ def insert_into(source: DataFrame, target_schema: T.StructType) -> DataFrame:
         raise ValueError(
             f"insert has {len(source.columns)} columns, target has {len(target_schema.fields)}"
         )
-    cols = []
-    for src_field, tgt in zip(source.schema.fields, target_schema.fields):
-        if not _castable(src_field.dataType, tgt.dataType):
-            raise TypeError(f"cannot insert {src_field.dataType.simpleString()} into {tgt.name} {tgt.dataType.simpleString()}")
-        cols.append(F.col(f"`{src_field.name}`").cast(tgt.dataType).alias(tgt.name))
-    return source.select(*cols)
-
-
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-
-
-def _castable(src: T.DataType, tgt: T.DataType) -> bool:
-    if src == tgt or isinstance(tgt, T.StringType):
-        return True
-    if isinstance(src, _NUMERIC) and isinstance(tgt, _NUMERIC):
-        return True
-    return False
+    casts = [F.col(f"`{name}`").cast(field.dataType).alias(field.name) for name, field in zip(source.columns, target_schema.fields)]
+    try:
+        return source.select(*casts)
+    except AnalysisException as error:
+        if not error.getCondition().startswith("DATATYPE_MISMATCH.CAST"):
+            raise
+        raise TypeError(f"cannot insert a column into another type: {error}") from error
 
 
 def insert_select(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,19 +339,6 @@ def insert_select(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(KEY_TABLE).parquet(target)
 
 
-def message_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Running count of each distinct whole message text in broker order.
-
-    Order is broker timestamp, then partition, then offset; NULL values are
-    skipped and invalid UTF-8 becomes U+FFFD before comparing texts.
-    """
-    msgs = message_strings(read_topic(spark, folder, TOPIC).select(
-        "partition", "offset", "timestamp", "value"
-    ).where(F.col("value").isNotNull()), keep=["timestamp"])
-    out = running(msgs, ["message"], ["timestamp", "partition", "offset"], {"count": ("count", None)})
-    return out.select("partition", "offset", "message", "count")
-
-
 ARRIVAL = ["timestamp", "partition", "offset"]
 SESSION_GAP_MS = 5_000
 
@@ -407,6 +428,8 @@ SELECT coalesce(s.id, d.id) AS id, coalesce(s.behavior, d.behavior) AS behavior,
 FROM behavior_snapshot s FULL OUTER JOIN delta d ON s.id = d.id AND s.behavior = d.behavior
 """
 
+ACTIVITY_LEVELS_SQL = "SELECT behavior, num, count(*)::BIGINT AS users FROM (" + MERGED_TABLE_SQL + ") GROUP BY behavior, num"
+
 ONE_COMMIT_CHANGES_SQL = VALID_BEHAVIOR_SQL + """
 , delta AS (SELECT id, behavior, count(*) AS n, max(ts) AS mts FROM events GROUP BY id, behavior)
 SELECT '+I' AS op, d.id, d.behavior, d.n::BIGINT AS num, d.mts AS ts

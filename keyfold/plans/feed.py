@@ -173,8 +173,8 @@ def late_tolerant_counts(spark: SparkSession, folder: str, max_files_per_trigger
 
     root = fresh_dir(spark, "late_tolerant_counts")
     job = LateWindowJob(spark, f"{root}/job", DELAY_MS, SIZE_MS, SLIDE_MS, LATENESS_MS)
-    run_late_window_stream(stream_table(spark, folder, FEED, max_files_per_trigger), job, f"{root}/checkpoint")
-    job.flush()
+    last = run_late_window_stream(stream_table(spark, folder, FEED, max_files_per_trigger), job, f"{root}/checkpoint")
+    job.flush(last)
     firings = _firing_rows(job.firings())
     report_lines(firings).select("line").write.text(f"{root}/report")
     return firings

@@ -9,23 +9,18 @@ carried over from the previous batch:
   whether the main firing has happened.  A window leaves the state once the
   watermark passes ``end - 1 + lateness``; by then it has fired.
 
-Per batch, the job writes its firings, its side output and the new state into
-new folders for this attempt and appends (batch id, attempt) to a commit log
-last.  A replayed batch that was committed is skipped; one that was not is
-recomputed from the last committed state into new folders, and the abandoned
-attempt is never read.  Nothing is deleted or overwritten.  ``flush`` fires
-the windows still pending when the input has ended, with a NULL watermark.
+Each batch writes its firings, its side output and the new state under its number,
+so a repeated batch changes nothing.  ``flush`` fires the windows still pending when
+the input has ended, with a NULL watermark.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from keyfold.operators import event_time as et
+from keyfold.streaming.batches import Carried, run_batches
 
 WINDOW_STATE = "key string, window_start_ms bigint, window_end_ms bigint, on_n bigint, late_n bigint, fired boolean"
 FIRINGS = "key string, window_start_ms bigint, window_end_ms bigint, count bigint, watermark_ms bigint"
@@ -38,61 +33,25 @@ class LateWindowJob:
         self.spark = spark
         self.root = root.rstrip("/")
         self.delay_ms, self.size_ms, self.slide_ms, self.lateness_ms = delay_ms, size_ms, slide_ms, lateness_ms
-
-    def _log(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("batch bigint, attempt string").parquet(f"{self.root}/{name}")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-
-    def _path(self, kind: str, batch: int, attempt: str) -> str:
-        return f"{self.root}/{kind}/batch={batch}/a={attempt}"
-
-    def committed(self) -> list[int]:
-        log = self._log("commits")
-        return [] if log is None else sorted(r.batch for r in log.select("batch").collect())
-
-    def _last_below(self, below: int):
-        log = self._log("commits")
-        if log is None:
-            return None
-        row = log.where(F.col("batch") < below).orderBy(F.col("batch").desc()).limit(1).collect()
-        return (row[0].batch, row[0].attempt) if row else None
-
-    def _state(self, below: int):
-        last = self._last_below(below)
-        if last is None:
-            return None, self.spark.createDataFrame([], WINDOW_STATE)
-        b, a = last
-        top = self.spark.read.parquet(self._path("marks", b, a)).first()
-        return top.max_ms, self.spark.read.schema(WINDOW_STATE).parquet(self._path("windows", b, a))
-
-    def process(self, events: DataFrame, batch_id: int) -> None:
-        """One micro-batch of events ``(line_seq, key, ts)``.
-
-        Every attempt writes into new folders; the commit log names the attempt
-        that counts, so a replay never deletes or overwrites files.
-        """
-        log = self._log("commits")
-        if log is not None and log.where(F.col("batch") == batch_id).limit(1).count() > 0:
-            return
-        attempt = uuid.uuid4().hex
-        prior_max, windows = self._state(batch_id)
+        self.windows, self.greatest = Carried(spark, f"{self.root}/windows"), Carried(spark, f"{self.root}/greatest")
+
+    def process(self, events: DataFrame, number: int) -> None:
+        """One micro-batch of events ``(line_seq, key, ts)``."""
+        greatest = self.greatest.before(number)
+        prior_max = None if greatest is None else greatest.first().max_ms
+        windows = self.windows.before(number)
+        if windows is None:
+            windows = self.spark.createDataFrame([], WINDOW_STATE)
         pairs = et.classified_pairs(
             events, ["line_seq"], F.unix_millis("ts"), self.delay_ms, self.size_ms, self.slide_ms,
             self.lateness_ms, prior_max_ms=prior_max,
         ).persist()
         try:
-            self._write(pairs, windows, prior_max, batch_id, attempt)
+            self._write(pairs, windows, prior_max, number)
         finally:
             pairs.unpersist()
-        self.spark.createDataFrame([(batch_id, attempt)], "batch bigint, attempt string").write.mode(
-            "append"
-        ).parquet(f"{self.root}/commits")
 
-    def _write(self, pairs: DataFrame, windows: DataFrame, prior_max, batch_id: int, attempt: str) -> None:
+    def _write(self, pairs: DataFrame, windows: DataFrame, prior_max, number: int) -> None:
         wkeys = ["key", "window_start_ms", "window_end_ms"]
         batch_max = pairs.agg(F.max("_t").alias("m")).first().m
         seen = [v for v in (prior_max, batch_max) if v is not None]
@@ -109,11 +68,11 @@ class LateWindowJob:
             F.coalesce("fired", F.lit(False)).alias("fired"),
         ).persist()
         try:
-            self._write_outputs(pairs, merged, new_max, batch_id, attempt)
+            self._write_outputs(pairs, merged, new_max, number)
         finally:
             merged.unpersist()
 
-    def _write_outputs(self, pairs: DataFrame, merged: DataFrame, new_max, batch_id: int, attempt: str) -> None:
+    def _write_outputs(self, pairs: DataFrame, merged: DataFrame, new_max, number: int) -> None:
         wkeys = ["key", "window_start_ms", "window_end_ms"]
         marks = pairs.select(F.col("w_after_ms").alias("_v")).where(F.col("_v").isNotNull()).distinct()
         pending = merged.where(~F.col("fired") & (F.col("on_n") > 0))
@@ -128,10 +87,10 @@ class LateWindowJob:
             *wkeys, (F.col("on_n") + F.col("prev_late") + F.col("_rank")).alias("count"),
             F.col("wm_ms").alias("watermark_ms"),
         )
-        main.unionByName(late_fires).write.parquet(self._path("firings", batch_id, attempt))
+        main.unionByName(late_fires).write.mode("overwrite").parquet(f"{self.root}/firings/batch={number}")
         et.side_output(pairs, ["key"], ["line_seq"], self.lateness_ms).select(
             "line_seq", "key", F.col("_t").alias("ts_ms")
-        ).write.parquet(self._path("side", batch_id, attempt))
+        ).write.mode("overwrite").parquet(f"{self.root}/side/batch={number}")
         fired_now = main.select(*wkeys, F.lit(True).alias("_now"))
         wm_end = None if new_max is None else new_max - self.delay_ms
         keep = merged.join(fired_now, wkeys, "left").select(
@@ -140,60 +99,40 @@ class LateWindowJob:
         )
         if wm_end is not None:
             keep = keep.where(F.col("window_end_ms") - 1 + self.lateness_ms > F.lit(wm_end))
-        keep.write.parquet(self._path("windows", batch_id, attempt))
+        self.windows.keep(number, keep)
         main.unpersist()
-        self.spark.createDataFrame([(new_max,)], "max_ms bigint").write.parquet(self._path("marks", batch_id, attempt))
-
-    def flush(self) -> None:
-        """Fires every window still pending at input end (watermark NULL), as one logged attempt."""
-        last = self._last_below(1 << 62)
-        if last is None:
-            return
-        _, windows = self._state(last[0] + 1)
-        attempt = uuid.uuid4().hex
-        windows.where(~F.col("fired") & (F.col("on_n") > 0)).select(
+        self.greatest.keep(number, self.spark.createDataFrame([(new_max,)], "max_ms bigint"))
+
+    def flush(self, last: int) -> None:
+        """Fires every window still pending after batch ``last``, the final one, with a NULL watermark."""
+        pending = self.windows.before(last + 1).where(~F.col("fired") & (F.col("on_n") > 0))
+        pending.select(
             "key", "window_start_ms", "window_end_ms", F.col("on_n").alias("count"),
             F.lit(None).cast("bigint").alias("watermark_ms"),
-        ).write.parquet(self._path("final", last[0], attempt))
-        self.spark.createDataFrame([(last[0], attempt)], "batch bigint, attempt string").write.mode(
-            "append"
-        ).parquet(f"{self.root}/finals")
-
-    def _committed_rows(self, kind: str, log_name: str, schema: str, latest_only: bool = False) -> DataFrame:
-        log = self._log(log_name)
-        if log is None:
-            return self.spark.createDataFrame([], schema)
-        if latest_only:
-            log = log.orderBy(F.col("batch").desc()).limit(1)
-        rows = self.spark.read.parquet(f"{self.root}/{kind}")
-        kept = rows.join(log.select(F.col("batch"), F.col("attempt").alias("a")), ["batch", "a"])
-        return kept.select(*[f.split(" ")[0] for f in schema.split(", ")])
+        ).write.mode("overwrite").parquet(f"{self.root}/final")
 
     def firings(self) -> DataFrame:
-        out = self._committed_rows("firings", "commits", FIRINGS)
-        return out.unionByName(self._committed_rows("final", "finals", FIRINGS, latest_only=True))
+        fired = self.spark.read.schema(FIRINGS).parquet(f"{self.root}/firings").drop("batch")
+        return fired.unionByName(self.spark.read.schema(FIRINGS).parquet(f"{self.root}/final"))
 
     def side_output(self) -> DataFrame:
-        return self._committed_rows("side", "commits", SIDE)
+        return self.spark.read.schema(SIDE).parquet(f"{self.root}/side").drop("batch")
 
 
-def run_late_window_stream(feed_stream: DataFrame, job: LateWindowJob, checkpoint: str) -> None:
-    """Runs the job over the available feed lines (``line_seq, value``) and stops.
+def run_late_window_stream(feed_stream: DataFrame, job: LateWindowJob, checkpoint: str) -> int:
+    """Runs the job over the available feed lines (``line_seq, value``) and returns its last batch number.
 
-    Unparsable lines are set aside under the batch id, with the reason.
+    Unparsable lines are set aside under the batch number, with the reason.
     """
+    numbers = []
 
-    def batch(df: DataFrame, batch_id: int) -> None:
+    def batch(df: DataFrame, number: int) -> None:
         parsed = et.parse_keyed_times(df)
         parsed.where(F.col("reason").isNotNull()).select("line_seq", "value", "reason").write.mode("overwrite").parquet(
-            f"{job.root}/quarantine/batch={batch_id}"
+            f"{job.root}/quarantine/batch={number}"
         )
-        job.process(parsed.where(F.col("reason").isNull()).select("line_seq", "key", "ts"), batch_id)
-
-    (
-        feed_stream.writeStream.foreachBatch(batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+        job.process(parsed.where(F.col("reason").isNull()).select("line_seq", "key", "ts"), number)
+        numbers.append(number)
+
+    run_batches(feed_stream, batch, checkpoint)
+    return numbers[-1]

@@ -90,7 +90,7 @@ def test_restartable_job_matches_the_model_for_any_cut(spark, seed, cuts):
         )
         job.process(part, b)
         job.process(part, b)
-    job.flush()
+    job.flush(b)
     got = sorted(((r.key, r.window_start_ms, r["count"], r.watermark_ms) for r in job.firings().collect()), key=repr)
     exp_firings, exp_side = model(events, 2_000)
     assert got == exp_firings

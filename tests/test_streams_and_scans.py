@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keyfold.operators.scan import previous, running
-from keyfold.plans import streams
+from keyfold.operators.keyed_table import merged
+from keyfold.operators.scan import order_ranges, previous, running
+from keyfold.plans import behavior, feed, streams, text, usage, visits
 from keyfold.plans.tuples import running_sums
 from keyfold.operators import windows
-from keyfold.sources.tables import SCHEMAS
-from keyfold.streaming.key_table import KeyTable
+from keyfold.sources.tables import SCHEMAS, read_table, stream_table
+from keyfold.streaming.table_changes import CHANGE, follow_table
 
 
 def _tuple_rows(n: int, seed: int = 7):
@@ -94,45 +97,95 @@ def test_bucketed_scans_equal_plain_windows(spark):
     _same(glob, running(df, [], ["seq"], {"m": ("max", F.col("v"))}))
 
 
-def test_key_table_replay_changes_nothing(spark, small_dir):
-    from keyfold.sources.topic import read_topic
-
-    topic = read_topic(spark, small_dir, "behavior_topic")
-    root = tempfile.mkdtemp(prefix="keyfold-table-")
-    table = KeyTable(spark, root)
+def test_repeated_batches_count_events_once(spark, small_dir, tmp_path):
+    topic = read_table(spark, small_dir, "behavior_topic")
     first, second = topic.where("partition = 0"), topic.where("partition <> 0")
-    table.commit_events(first, 0)
-    table.commit_events(second, 1)
-    before = sorted(map(tuple, table.read().collect()))
-    table.commit_events(second, 1)
-    table.commit_events(first, 0)
-    assert sorted(map(tuple, table.read().collect())) == before
-    assert table.committed_versions() == [0, 1]
-    changes = table.changes().where("version = 1")
-    assert changes.where("op = '-U'").count() == changes.where("op = '+U'").count()
+    for rows, number in ((first, 0), (second, 1), (second, 1), (first, 0)):
+        behavior.commit_counts(rows, number, str(tmp_path))
+    counts = merged(spark.read.parquet(f"{tmp_path}/table"))
+    _same(counts.select("id", "behavior", "num", "ts"), behavior.sequence_merge(spark, small_dir))
+
+
+def test_table_reader_gets_each_later_change_once(spark, tmp_path):
+    """A reader that starts at a later version gets that version whole, and after a stop only what is new."""
+    changes, checkpoint = f"{tmp_path}/changes", f"{tmp_path}/checkpoint"
+    seen = []
+
+    def add(*rows):
+        rows = [(op, commit and dt.datetime(2026, 3, 2, commit), "u", "buy", num, num) for op, commit, num in rows]
+        spark.createDataFrame(rows, CHANGE).write.mode("append").parquet(changes)
+
+    def read():
+        follow_table(spark, changes, checkpoint, lambda rows, number: seen.extend((number, r.op, r.commit and r.commit.hour, r.num) for r in rows.collect()))
+
+    add(("+I", None, 1))
+    add(("-U", 5, 1), ("+U", 5, 3))
+    read()
+    assert seen == [(0, "+I", None, 3)]
+    read()
+    add(("-U", 6, 3), ("+U", 6, 4))
+    add(("-U", 7, 4), ("+U", 7, 9))
+    read()
+    read()
+    assert sorted(seen[1:]) == [(1, "+U", 6, 4), (1, "+U", 7, 9), (1, "-U", 6, 3), (1, "-U", 7, 4)]
+
+
+def test_one_far_off_time_does_not_undo_the_ranges(spark):
+    """Also when times lie at both ends of 64 bits."""
+    rows = spark.range(10_000).select("id", F.when(F.col("id") == 0, -(2**63)).when(F.col("id") == 1, 2**63 - 1).otherwise(F.col("id")).alias("t"))
+    for bucket_rows, most in ((1_000_000, 2_000), (20, 400)):
+        sizes = rows.groupBy(order_ranges(rows, ["t"], bucket_rows)).count().collect()
+        assert max(r["count"] for r in sizes) <= most
+    with_sessions = windows.sessions(rows, [], "t", ["id"], 5)
+    assert {r["count"] for r in with_sessions.groupBy("session_start").count().collect()} == {1, 9_998}
+
+
+STREAMED = {
+    "tuple_feed": [streams.streaming_rolling_sum, streams.keyed_process, streams.streaming_count_windows, streams.multi_sink_fanout_stream],
+    "text_lines": [streams.running_word_count],
+    "behavior_topic": [behavior.behavior_counts, behavior.streaming_behavior_counts, behavior.topic_string_source, behavior.topic_etl,
+                       streams.message_count, usage.user_profile_table, usage.topic_deduplicate],
+    "transactions": [streams.streaming_session_window, streams.streaming_sliding_window],
+    "feed_lines": [feed.late_tolerant_counts],
+    "behavior_snapshot": [behavior.insert_select],
+    "visit_topic": [visits.streaming_visit_ingest],
+}
+
+
+@pytest.mark.parametrize("table", sorted(STREAMED))
+def test_streams_read_folders_of_part_files(spark, small_dir, tmp_path, table):
+    """Tables as Spark writes them give the same rows as single files."""
+    parts = read_table(spark, small_dir, table).repartition(3)
+    parts.write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in STREAMED[table]:
+        assert job(spark, small_dir).count() > 0
+        _same(job(spark, str(tmp_path)), job(spark, small_dir))
 
 
 def test_stream_sessions_equal_batch_across_batches(spark, odd_dir):
     from keyfold.plans import transactions as tx
 
-    txns = pq.read_table(os.path.join(odd_dir, "transactions.parquet"))
-    order = pa.compute.sort_indices(txns, sort_keys=[("txn_id", "ascending")])
-    txns = txns.take(order)
-    folder = tempfile.mkdtemp(prefix="keyfold-txn-parts-")
-    size = (txns.num_rows + 3) // 4
-    for i in range(4):
-        path = os.path.join(folder, f"transactions-{i:03d}.parquet")
-        pq.write_table(txns.slice(i * size, size), path)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    folder = _cut(pq.read_table(os.path.join(odd_dir, "transactions.parquet")).sort_by("txn_id"), "transactions", 4)
     got = streams.streaming_session_window(spark, folder, max_files_per_trigger=1)
     _same(got, tx.session_window(spark, odd_dir))
-
-
-def test_stream_word_and_message_counts_equal_batch(spark, small_dir):
-    from keyfold.plans import behavior, text
-
-    _same(streams.running_word_count_stream(spark, small_dir), text.running_word_count(spark, small_dir))
-    _same(streams.message_count_stream(spark, small_dir), behavior.message_count(spark, small_dir))
+    _same(streams.streaming_sliding_window(spark, folder, max_files_per_trigger=1), tx.sliding_window(spark, odd_dir))
+
+
+def test_stream_word_and_message_counts_equal_batch(spark, small_dir, odd_dir):
+    lines = pq.read_table(os.path.join(small_dir, "text_lines.parquet")).sort_by("line_id")
+    folder = _cut(lines, "text_lines", 3)
+    _same(streams.running_word_count(spark, folder, max_files_per_trigger=1), text.running_counts(text.tokenize(spark, small_dir)))
+    topic = pq.read_table(os.path.join(odd_dir, "behavior_topic.parquet"))
+    topic = topic.sort_by([("timestamp", "ascending"), ("partition", "ascending"), ("offset", "ascending")])
+    seen = {}
+    wanted = []
+    for partition, offset, value in zip(*(topic.column(c).to_pylist() for c in ("partition", "offset", "value"))):
+        if value is not None:
+            message = value.decode("utf-8", "replace")
+            seen[message] = seen.get(message, 0) + 1
+            wanted.append((partition, offset, message, seen[message]))
+    got = streams.message_count(spark, _cut(topic, "behavior_topic", 3), max_files_per_trigger=1)
+    assert sorted((r[0], r[1], r[3]) for r in got.collect()) == sorted((r[0], r[1], r[3]) for r in wanted)
 
 
 def test_stream_fanout_delivers_the_batch_sums(spark):
@@ -142,47 +195,24 @@ def test_stream_fanout_delivers_the_batch_sums(spark):
     _same(got, running_sums(spark.createDataFrame(rows, SCHEMAS["tuple_feed"])))
 
 
-def _topic_parts(folder_in: str, parts: int) -> str:
-    topic = pq.read_table(os.path.join(folder_in, "behavior_topic.parquet"))
-    order = pa.compute.sort_indices(topic, sort_keys=[("partition", "ascending"), ("offset", "ascending")])
-    topic = topic.take(order)
-    folder = tempfile.mkdtemp(prefix="keyfold-topic-parts-")
-    size = (topic.num_rows + parts - 1) // parts
+def _cut(table: pa.Table, name: str, parts: int) -> str:
+    """The table in consecutive files, the oldest first."""
+    folder = tempfile.mkdtemp(prefix="keyfold-parts-")
+    size = (table.num_rows + parts - 1) // parts
     for i in range(parts):
-        path = os.path.join(folder, f"behavior_topic-{i:03d}.parquet")
-        pq.write_table(topic.slice(i * size, size), path)
+        path = os.path.join(folder, f"{name}-{i:03d}.parquet")
+        pq.write_table(table.slice(i * size, size), path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     return folder
 
 
-def test_key_table_jobs_do_not_depend_on_batch_cuts(spark, odd_dir):
-    from keyfold.plans import behavior
-    from keyfold.sources.topic import stream_topic
-    from keyfold.streaming.key_table import run_key_table_stream
-
-    expected = sorted(map(tuple, behavior.sequence_merge(spark, odd_dir).collect()))
-    folder = _topic_parts(odd_dir, 3)
-    root = tempfile.mkdtemp(prefix="keyfold-cuts-")
-    table = KeyTable(spark, f"{root}/table")
-    run_key_table_stream(stream_topic(spark, folder, "behavior_topic", max_files_per_trigger=1), table, f"{root}/cp")
-    assert table.committed_versions() == [0, 1, 2]
-    assert sorted(map(tuple, table.read().collect())) == expected
-    assert sorted(map(tuple, behavior.streaming_behavior_counts(spark, folder).collect())) == expected
-
-
-def test_uncommitted_attempt_is_never_read(spark, small_dir):
-    from keyfold.sources.topic import read_topic
-
-    root = tempfile.mkdtemp(prefix="keyfold-stray-")
-    table = KeyTable(spark, root)
-    topic = read_topic(spark, small_dir, "behavior_topic")
-    # Made-up rows standing for a crashed attempt that wrote files but never committed.
-    stray = spark.createDataFrame([("stray", "click", 999, 1)], "id string, behavior string, num long, ts long")
-    stray.write.parquet(f"{root}/versions/v=0/a=crashed")
-    table.commit_events(topic, 0)
-    rows = table.read().collect()
-    assert all(r.id != "stray" for r in rows)
-    assert table.committed_versions() == [0]
+def test_count_jobs_do_not_depend_on_batch_cuts(spark, odd_dir, tmp_path):
+    topic = pq.read_table(os.path.join(odd_dir, "behavior_topic.parquet")).sort_by([("partition", "ascending"), ("offset", "ascending")])
+    folder = _cut(topic, "behavior_topic", 3)
+    counts = behavior.count_events(stream_table(spark, folder, "behavior_topic", max_files_per_trigger=1), str(tmp_path))
+    assert len(os.listdir(tmp_path / "batches")) == 3
+    _same(counts, behavior.sequence_merge(spark, odd_dir))
+    _same(behavior.streaming_behavior_counts(spark, folder), behavior.sequence_merge(spark, odd_dir))
 
 
 def test_topic_strings_resume_from_checkpoint_exactly_once(spark, small_dir):
@@ -203,8 +233,6 @@ def test_topic_strings_resume_from_checkpoint_exactly_once(spark, small_dir):
 
 
 def test_words_of_files_keep_their_carriage_return(spark, tmp_path):
-    from keyfold.plans import text
-
     (tmp_path / "a.txt").write_bytes(b"one two\r\ntwo  \n\n   \ntwo\r\n")
     counts = {r["word"]: r["count"] for r in text.count_words_of_files(spark, str(tmp_path)).collect()}
     assert counts == {"one": 1, "two\r": 2, "two": 1, "": 1}
