@@ -37,6 +37,13 @@ _JSON_OPTIONS = {
 }
 # JSON white space, then the opening brace of an object.
 _OBJECT_START = r"^[ \t\r\n]*\{"
+# Bare numbers whose text the JSON reader would change, such as 1.50, 1e2 and -0.
+_CHANGED_NUMBER = r":[ \t\r\n]*(?:-0|-?[0-9]+[.eE])"
+# What is no number or lies in a string, from the end of the last match on, and then a whole number value.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*[,}\]])"
+)
 _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
@@ -45,6 +52,11 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def with_number_texts(text: Column) -> Column:
+    """JSON text with its bare numbers as strings where the reader would not keep them as written."""
+    return F.when(text.rlike(_CHANGED_NUMBER), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
+
+
 def decode_behavior(df: DataFrame, value: str = "value", out: str = "_msg") -> DataFrame:
     """Adds struct ``out`` = ``(id, behavior, ts, reason)`` for binary behaviour messages.
 
@@ -64,7 +76,7 @@ def decode_behavior(df: DataFrame, value: str = "value", out: str = "_msg") -> D
                     F.is_valid_utf8(text).alias("_kf_utf8"),
                     text.rlike(_OBJECT_START).alias("_kf_start"),
                     F.from_json(
-                        F.concat(F.lit("["), text, F.lit("," + _END_OBJECT + "]")), _WRAPPED_SCHEMA, _JSON_OPTIONS
+                        F.concat(F.lit("["), with_number_texts(text), F.lit("," + _END_OBJECT + "]")), _WRAPPED_SCHEMA, _JSON_OPTIONS
                     ).alias("_kf_parsed"),
                 )
             )

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -353,11 +353,10 @@ def behavior_sessions(spark: SparkSession, folder: str, gap_ms: int = SESSION_GA
 
     events = materialize(_events(spark, folder), "behavior_sessions_events")
     s = sessions(events, ["id"], "ts", ["partition", "offset"], gap_ms)
-    ends = s.groupBy("id", "session_start").agg((F.max("ts") + F.lit(gap_ms)).alias("session_end"))
-    per = s.groupBy("id", "session_start", "behavior").agg(F.count(F.lit(1)).alias("events"))
-    return per.join(ends, ["id", "session_start"]).select(
-        "id", "session_start", "session_end", "behavior", "events"
-    )
+    per = s.groupBy("id", "session_start", "behavior").agg(F.count(F.lit(1)).alias("events"), F.max("ts").alias("last"))
+    last = F.max("last").over(Window.partitionBy("id", "session_start"))
+    # An end beyond 64 bits is NULL.
+    return per.select("id", "session_start", F.try_add(last, F.lit(gap_ms)).alias("session_end"), "behavior", "events")
 
 
 def behavior_sliding_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,6 +369,7 @@ def behavior_sliding_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     events = materialize(_events(spark, folder), "behavior_sliding_events")
     pairs = et.classified_pairs(events, ARRIVAL, F.col("ts"), 2_001, 10_000, 5_000, 2_000)
+    pairs = materialize(pairs.drop("id", "w_after_ms"), "behavior_sliding_pairs")
     target = fresh_dir(spark, "behavior_sliding_counts")
     et.side_output(pairs, ["behavior"], ARRIVAL, 2_000).write.parquet(f"{target}/side_output")
     counts = et.final_counts(pairs, ["behavior"], [et.ON_TIME, et.LATE])

@@ -73,7 +73,7 @@ def merge_states(rows: DataFrame, keys: Sequence[str], merges: Mapping[str, str]
 
 def page_text(value: Column) -> Column:
     """The field ``page`` of a JSON object where it is a string, otherwise NULL."""
-    page = F.variant_get(F.try_parse_json(value.cast("string")), "$.page", "variant")
+    page = F.from_json(value.cast("string"), "page variant")["page"]
     return F.when(F.schema_of_variant(page) == "STRING", F.try_variant_get(page, "$", "string"))
 
 

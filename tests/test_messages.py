@@ -8,6 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from keyfold.functions.messages import utf8_text
+from keyfold.plans.usage import page_text
 from keyfold.sources.topic import read_topic, with_behavior
 
 _DIGITS = re.compile(r"[+-]?[0-9]+")
@@ -59,6 +60,14 @@ def test_handmade_messages(spark):
         b'{"id":"a","behavior":"b","ts":1.0}': None,
         b'{"id":"a","behavior":"b","ts":1e3}': None,
         b'{"id":"a","behavior":"b","ts":" 12"}': None,
+        b'{"id":1.50,"behavior":1e2,"ts":12}': ("1.50", "1e2", 12),
+        b'{"x":{"id":7.5},"s":"\\\\\\": 2.5, [3]","id":-0,"behavior" : 1E+05 ,"ts":12,"l":[1.0,-2]}': ("-0", "1E+05", 12),
+        b'{"id":0.10,"x":"' + b'\\n: 1.0,' * 5000 + b'","behavior":"1.50","ts":12}': ("0.10", "1.50", 12),
+        b'{"id":01.5,"behavior":"b","ts":12}': None,
+        b'{"id":1.,"behavior":"b","ts":12}': None,
+        b'{"id":1.5.2,"behavior":"b","ts":12}': None,
+        b'{"id":1.5x,"behavior":"b","ts":12}': None,
+        b'{1.5:2,"id":1.5,"behavior":"b","ts":12}': None,
         b'{"id":null,"behavior":"b","ts":12}': None,
         b'{"behavior":"b","ts":12}': None,
         b'{"id":"a","behavior":"b"}': None,
@@ -77,6 +86,20 @@ def test_handmade_messages(spark):
         assert got == cases.get(key), key
 
 
+def test_page_of_messages_with_repeated_fields(spark):
+    # Made-up messages.
+    cases = {
+        b'{"page":"a","x":1,"x":2}': "a",
+        b'{"page":"a","x":{"y":1,"y":2},"page":"b"}': "b",
+        b'{"page":{"y":1,"y":2}}': None,
+        b'{"page":5}': None,
+        b'{"page":null}': None,
+        b'{}': None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "value binary")
+    assert {bytes(r.value): r.page for r in df.select("value", page_text(F.col("value")).alias("page")).collect()} == cases
+
+
 def test_text_repair_matches_python_replacement(spark, odd_dir):
     for name in ("behavior_topic", "visit_topic"):
         rows = read_topic(spark, odd_dir, name).select("value", utf8_text(F.col("value")).alias("m")).collect()
