@@ -187,7 +187,12 @@ def test_kernel_machine_sees_through_inserted_characters():
     text = lambda bad: " ".join(rng.sample(common, 30) + [word()] + (rng.sample(["grobnik", "vezzpuk"], 2) if bad else []))
     labels = [k % 4 == 0 and 1 or 0 for k in range(400)]
     model = toxicity.train([text(label) for label in labels], labels)
-    score = lambda t: float(toxicity.worst_words(t, model["weights"]) @ model["curve"][:2] + model["curve"][2])
+    values = toxicity.WordValues(model["weights"])
+
+    def score(t):
+        values.learn([t.split()])
+        return float(values.worst(t.split())[:2] @ model["curve"][:2] + model["curve"][2])
+
     assert min(score(text(True)) for _ in range(50)) > max(score(text(False)) for _ in range(50))
     assert score("you gro-bnik and vez.zpuk") > score("you harmless and kind") + 1
 
