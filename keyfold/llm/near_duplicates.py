@@ -34,6 +34,8 @@ SKETCH_BITS = 256
 REPRESENTED, TIED = 0.9, 0.45
 #: Documents of a cluster that are compared in one task, at most twice as many.
 BLOCK = 2000
+#: Size of the bitmap that tells which texts a comparison needs.
+MARK_BITS = 1 << 26
 ADD, TIMES = np.random.default_rng(20).integers(0, 1 << 63, (2, BANDS * ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
 CAPITALS = bytes(range(256)).lower()
 #: Puts the samples of each band before the band's number.
@@ -150,6 +152,19 @@ def exact_groups(sets: list[np.ndarray], percent: int) -> list[int]:
     return group.tolist()
 
 
+def only_marked(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``wanted``, and a few others, without a shuffle of ``rows``.
+
+    The wanted keys mark bits in a bitmap of a fixed size, 8 MB, which is broadcast.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(MARK_BITS))
+    marks = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks"))
+    placed = rows.withColumns({"part": F.bitmap_bucket_number(place), "bit": F.bitmap_bit_position(place)})
+    byte = F.conv(F.hex(F.expr("substring(marks, int(bit div 8) + 1, 1)")), 16, 10).cast("int")
+    marked = F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1
+    return placed.join(F.broadcast(marks), "part").where(marked).select(*rows.columns)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row.
 
@@ -201,8 +216,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 sets.append(shingle_set(text, width))
         yield links()
 
-    texts = rows.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("node"), "text")
-    compared = texts.join(placed, "node").repartition("task").sortWithinPartitions("task", "node")
+    texts = only_marked(rows.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("node"), "text"), clusters, "node")
+    # The places grow with the documents, so they are never broadcast.
+    compared = texts.join(placed.hint("merge"), "node").repartition("task").sortWithinPartitions("task", "node")
     groups = connected_groups(compared.mapInArrow(compare, "a long, b long"), "links")
 
     component = nodes.select("set_key", "node").join(groups, "node", "left").select("set_key", F.coalesce("root", "node").alias("component"))
