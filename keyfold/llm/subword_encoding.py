@@ -28,15 +28,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from keyfold.llm.common import read_text_table
-from keyfold.session import fresh_dir
+from keyfold.llm.token_counts import byte_symbols
+from keyfold.session import fresh_dir, materialize
 
 #: Words in the lexicon, and bytes of the longest one.
 LEXICON_WORDS, LONGEST_WORD = 100_000, 64
 #: Distinct words counted before a task passes their counts on.
-COUNTED_AT_ONCE = 500_000
+COUNTED_AT_ONCE = 200_000
 #: Bytes of words and ids that a worker remembers before it starts again.
-REMEMBERED_BYTES = 200 << 20
-LETTERS = [bytes([b]) for b in range(256)]
+REMEMBERED_BYTES = 80 << 20
+#: Words of printable characters before this one have one normal form, and no rule joins their characters.
+FIRST_SPECIAL_CASE = "\u0250"
 
 
 class WordTokenizer:
@@ -50,6 +52,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(spec)
         split = next(p for p in fields["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"]).findall
+        self.symbols = byte_symbols()
         self.special = {t["content"]: ids_of([t["id"]]) for t in added}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.split_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
@@ -60,7 +63,9 @@ class WordTokenizer:
         return ids_of([t.id for piece, _ in pieces for t in self.tokenizer.model.tokenize(piece)])
 
     def merge_piece(self, piece: str) -> bytes:
-        """The ids of small letters, digits or signs of ASCII that no rule splits."""
+        """The ids of small letters, a digit or signs, which no rule splits."""
+        if not piece.isascii():
+            piece = "".join([self.symbols[b] for b in piece.encode()])
         return ids_of([t.id for t in self.tokenizer.model.tokenize(piece)])
 
 
@@ -126,13 +131,13 @@ class Lexicon:
             blocks.append(memoryview(self.held)[at : at + 4 * length].cast("I"))
             at += 4 * length
         self.first, self.finals, self.targets, self.skipped, self.ends = blocks
-        self.ids_at, self.letters_at = at, at + self.ends[-1]
+        self.ids_at, self.letters = at, self.held[at + self.ends[-1] :]
 
     def get(self, word: bytes) -> bytes | None:
         state, number = self.start, 0
-        find, first, low = self.held.find, self.first, self.letters_at
+        find, first = self.letters.find, self.first
         for letter in word:
-            at = find(LETTERS[letter], low + first[state], low + first[state + 1]) - low
+            at = find(letter, first[state], first[state + 1])
             if at < 0:
                 return None
             number += self.skipped[at]
@@ -161,7 +166,7 @@ class Encoder(dict):
         return ids
 
     def merge(self, word: str) -> bytes:
-        if not (word.isascii() and word.isprintable()):
+        if not (word.isprintable() and max(word) < FIRST_SPECIAL_CASE):
             return self.rules.merge(word)
         pieces = self.rules.pieces(word.lower())
         return self.rules.merge_piece(pieces[0]) if len(pieces) == 1 else b"".join(map(self.__getitem__, pieces))
@@ -173,7 +178,7 @@ class Encoder(dict):
 
 
 def frequent_words(docs: DataFrame, text_col: str, n_words: int) -> list[str]:
-    """The ``n_words`` most frequent words of all texts, equal counts by the word."""
+    """Up to ``n_words`` words of all texts: all that are more frequent than a limit, which follows from the counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
@@ -191,8 +196,14 @@ def frequent_words(docs: DataFrame, text_col: str, n_words: int) -> list[str]:
         yield rows()
 
     counted = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.where(F.octet_length("word") <= LONGEST_WORD).orderBy(F.desc("n"), "word").limit(n_words)
-    return [row.word for row in top.collect()]
+    repeated = materialize(counted.where((F.col("n") > 1) & (F.octet_length("word") <= LONGEST_WORD)).withColumn("level", F.floor(8 * F.log2("n"))), "words")
+    level, held = None, 0
+    for row in repeated.groupBy("level").count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > n_words:
+            break
+        level = row.level
+    return [] if level is None else [row.word for row in repeated.where(F.col("level") >= level).select("word").collect()]
 
 
 def shared_file(spark: SparkSession, content: bytes) -> str:
