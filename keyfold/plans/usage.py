@@ -11,8 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyfold.operators.keyed_table import hour_of
+from keyfold.operators.scan import previous
 from keyfold.plans.behavior import TOPIC, VALID_BEHAVIOR_SQL
-from keyfold.session import fresh_dir
+from keyfold.session import fresh_dir, materialize
 from keyfold.sources.tables import TOPIC as TOPIC_SCHEMA
 from keyfold.sources.topic import events_with_quarantine, read_topic, stream_topic, with_behavior
 
@@ -155,7 +157,61 @@ def topic_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("partition", "offset", "key", "value")
 
 
+#: How far a message may lie behind the broker's clock before it counts as delayed.
+DELAY_MS = 2_000
+
+
+def partition_health(topic: DataFrame) -> DataFrame:
+    """``partition, hour_start, messages, invalid, retries, delayed, missing`` of a behaviour topic.
+
+    Hours are those of the broker's clock.  A text's first delivery is one row of an
+    aggregate, and what an hour holds beyond its first deliveries are retries, so a
+    message that comes a million times needs no join.  Missing offsets are those
+    skipped directly before a record.
+    """
+    has_value = F.coalesce(F.octet_length("value") > 0, F.lit(False))
+    digest = F.when(has_value, message_digest(F.col("key"), F.col("value")))
+    records = with_behavior(topic).select(
+        "partition", "offset", hour_of(F.col("timestamp")).alias("hour_start"), digest.alias("digest"),
+        F.col("_msg.reason").isNotNull().alias("invalid"),
+        (F.col("_msg.reason").isNull() & (F.col("_msg.ts") < F.unix_millis("timestamp") - DELAY_MS)).alias("delayed"),
+    )
+    records = materialize(records, "topic_records")
+    gap = F.when(F.col("has_prev"), F.col("offset") - F.col("before") - 1).otherwise(0)
+    number, none = lambda flag: F.count(F.when(flag, 1)), F.lit(0).cast("long")
+    hours = previous(records.drop("digest"), ["partition"], ["offset"], {"before": "offset"}).groupBy("partition", "hour_start").agg(
+        F.count("*").alias("messages"), number(F.col("invalid")).alias("invalid"), none.alias("retries"),
+        number(F.col("delayed")).alias("delayed"), F.sum(gap).alias("missing"),
+    )
+    texts = records.where("digest IS NOT NULL")
+    copies = texts.groupBy("partition", "hour_start").agg(F.count("*").alias("retries"))
+    first = texts.groupBy("partition", "digest").agg(F.min_by("hour_start", "offset").alias("hour_start"))
+    first = first.groupBy("partition", "hour_start").agg((-F.count("*")).alias("retries"))
+    retries = copies.union(first).select("partition", "hour_start", none.alias("messages"), none.alias("invalid"), "retries", none.alias("delayed"), none.alias("missing"))
+    sums = [F.sum(c).alias(c) for c in ("messages", "invalid", "retries", "delayed", "missing")]
+    return hours.unionByName(retries).groupBy("partition", "hour_start").agg(*sums)
+
+
+def topic_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly report of lost, unusable, repeated and delayed messages per partition of the behaviour topic."""
+    return partition_health(read_topic(spark, folder, TOPIC))
+
+
 # Reference SQL (DuckDB).
+TOPIC_HEALTH_SQL = VALID_BEHAVIOR_SQL + """
+, r AS (
+  SELECT t."partition", make_timestamp((epoch_us(t."timestamp") // 3600000000) * 3600000000) AS hour_start,
+         e."offset" IS NULL AS invalid, e.ts < epoch_us(t."timestamp") // 1000 - 2000 AS delayed,
+         octet_length(t.value) > 0 AND t."offset" > min(t."offset") OVER (PARTITION BY t."partition", t.key, t.value) AS retry,
+         t."offset" - lag(t."offset") OVER (PARTITION BY t."partition" ORDER BY t."offset") - 1 AS missing
+  FROM behavior_topic t LEFT JOIN events e ON e."partition" = t."partition" AND e."offset" = t."offset"
+)
+SELECT "partition", hour_start, count(*)::BIGINT AS messages, count(*) FILTER (WHERE invalid)::BIGINT AS invalid,
+       count(*) FILTER (WHERE retry)::BIGINT AS retries, count(*) FILTER (WHERE delayed)::BIGINT AS delayed,
+       coalesce(sum(missing), 0)::BIGINT AS missing
+FROM r GROUP BY ALL
+"""
+
 DAILY_FUNNEL_SQL = VALID_BEHAVIOR_SQL + """
 , c AS (
   SELECT id, ts - ((ts % 86400000) + 86400000) % 86400000 AS day_start, behavior, count(*)::BIGINT AS events

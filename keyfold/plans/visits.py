@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.proto import REQUEST, TIME_RANGE, decode_batches, with_request_bytes, with_time_range_bytes
+from keyfold.operators.scan import running
 from keyfold.session import fresh_dir, materialize
 from keyfold.sinks.topic import as_messages, publish
 from keyfold.sources.tables import read_table, stream_table
@@ -134,6 +135,42 @@ def visit_durations(spark: SparkSession, folder: str) -> DataFrame:
     return visits.join(totals, "request_id").select("partition", "offset", "request_id", "duration_ms", "visits", "total_ms")
 
 
+HOUR_MS = 3_600_000
+
+
+def open_visits(visits: DataFrame) -> DataFrame:
+    """``hour, started, peak, peak_ts`` for each UTC hour in which one of the visits ``(start, end)`` starts.
+
+    A visit is open from its start to its end, both included.  Starts and ends are
+    added up per millisecond, so the running number of open visits is a scan over
+    moments, spread over ranges of time.  The first moment of each hour is added
+    with no change, as the peak can be what earlier hours left open.
+    """
+    def changes(at: Column, opened: int, started: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(opened).cast("long").alias("opened"), F.lit(started).cast("long").alias("started"))
+
+    start = F.col("start")
+    # Visits that last to the end of 64-bit time never close, and the first hour of that time has no first moment.
+    moments = F.array(changes(start, 1, 1), changes(F.try_add(F.col("end"), F.lit(1)), -1, 0), changes(F.try_subtract(start, F.pmod(start, F.lit(HOUR_MS))), 0, 0))
+    moments = visits.select(F.inline(moments)).where("at IS NOT NULL").groupBy("at").agg(F.sum("opened").alias("opened"), F.sum("started").alias("started"))
+    levels = running(materialize(moments, "visit_moments"), [], ["at"], {"level": ("sum", "opened")})
+    hour = F.expr(f"at div {HOUR_MS}") - F.when(F.col("at") % HOUR_MS < 0, 1).otherwise(0)
+    peak = F.max(F.struct("level", F.bitwise_not("at").alias("back")))
+    hours = levels.groupBy(hour.alias("hour")).agg(F.sum("started").alias("started"), peak.alias("peak")).where("started > 0")
+    return hours.select("hour", "started", F.col("peak.level").alias("peak"), F.bitwise_not("peak.back").alias("peak_ts"))
+
+
+def visit_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Capacity report: per hour, how many visits started and how many were open at the busiest moment.
+
+    Invalid messages and visits without both bounds in order are left out;
+    redelivered visits count once.
+    """
+    visit = decode_visits(read_table(spark, folder, TOPIC)).where("valid").select("request_id", "visit_time_range.*")
+    usable = F.try_subtract(F.col("end_time"), F.col("start_time")) >= 0
+    return open_visits(visit.where(usable).distinct().select(F.col("start_time").alias("start"), F.col("end_time").alias("end")))
+
+
 # Reference SQL (DuckDB): every visit with a request id returns unchanged.
 ROUNDTRIP_ROWS_SQL = """
 SELECT visit_id, request_id, visit_time_range FROM visit_rows WHERE request_id IS NOT NULL

@@ -5,6 +5,7 @@ All rows are made up for these tests.
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -70,3 +71,25 @@ def test_stream_copies_do_not_depend_on_batch_cuts(spark):
         stream = stream_table(spark, inbox, "behavior_topic", files, dedicated=True)
         kept = usage.deduplicate_stream(stream, fresh_dir(spark, "copy")).where(F.col("partition") == 1)
         assert sorted(r.offset for r in kept.collect()) == [0, 1, 3, 4, 5, 7]
+
+
+def test_open_visits_equal_a_count_of_every_moment(spark):
+    hour = 3_600_000
+    rng = random.Random(3)
+    rows = [(start, start + rng.choice([0, 1, 900, hour, 3 * hour])) for start in (rng.randrange(-2 * hour, 4 * hour, 450) for _ in range(300))]
+    rows += [(hour, hour), (hour, hour), (9 * hour, (1 << 63) - 1), (-(1 << 63), 5 - (1 << 63))]
+    expected = set()
+    for number in {start // hour for start, _ in rows}:
+        moments = {max(number * hour, -(1 << 63)), *(start for start, _ in rows if start // hour == number)}
+        peak, back = max((sum(start <= at <= end for start, end in rows), -at) for at in moments)
+        expected.add((number, sum(start // hour == number for start, _ in rows), peak, -back))
+    got = visits.open_visits(spark.createDataFrame(rows, "start bigint, end bigint"))
+    assert {tuple(r) for r in got.collect()} == expected
+    assert visits.open_visits(spark.createDataFrame([], "start bigint, end bigint")).count() == 0
+
+
+def test_visit_peaks_ignore_redelivery(spark, odd_dir, tmp_path):
+    topic = read_table(spark, odd_dir, "visit_topic")
+    topic.union(topic.withColumn("offset", F.col("offset") + 1_000_000)).write.parquet(f"{tmp_path}/visit_topic.parquet")
+    once, twice = visits.visit_peaks(spark, odd_dir), visits.visit_peaks(spark, str(tmp_path))
+    assert sorted(once.collect()) == sorted(twice.collect()) != []
