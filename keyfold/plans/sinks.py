@@ -7,16 +7,23 @@ sink, then reads back what the sink received.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import render_tuple
 from keyfold.plans.tuples import running_sums, tuples
 from keyfold.session import fresh_dir
-from keyfold.sinks.callbacks import LineWriter, deliver_each, delivered, lifecycle_lines
+from keyfold.sinks.callbacks import LineWriter, deliver_each, lifecycle_lines
 from keyfold.sinks.files import read_lines, write_csv, write_text_lines
 from keyfold.sinks.topic import as_messages, publish, read_published, text_value
 
+def received(record: dict) -> dict:
+    """The callback of these jobs takes every record as it is."""
+    return record
+
+
 SUMS_SCHEMA = "seq bigint, source string, word string, weight_sum bigint"
 
 
@@ -42,7 +49,7 @@ def to_all_sinks(sums: DataFrame, root: str, mode: str = "errorifexists") -> Non
     to_csv_sink(sums, f"{root}/csv", mode)
     to_message_sink(sums, f"{root}/topic", mode="overwrite" if mode == "overwrite" else "append")
     to_lifecycle_sink(sums, f"{root}/tasks", mode)
-    deliver_each(sums, f"{root}/callback")
+    deliver_each(sums, received, f"{root}/callback", mode)
 
 
 def to_csv_sink(sums: DataFrame, target: str, mode: str = "errorifexists") -> None:
@@ -53,8 +60,10 @@ def to_message_sink(sums: DataFrame, target: str, servers: str | None = None, mo
     publish(as_messages(sums, text_value(record_text(sums)), "weight_sums"), target, servers, mode)
 
 
-def to_lifecycle_sink(sums: DataFrame, target: str, mode: str = "errorifexists") -> None:
-    lines = lifecycle_lines(sums.select(record_text(sums).alias("text")), "text", LineWriter)
+def to_lifecycle_sink(
+    sums: DataFrame, target: str, mode: str = "errorifexists", make_writer: Callable[[], LineWriter] = LineWriter, epoch: int = 0
+) -> None:
+    lines = lifecycle_lines(sums.select(record_text(sums).alias("text")), "text", make_writer, epoch)
     lines.write.mode(mode).parquet(target)
 
 
@@ -88,9 +97,7 @@ def lifecycle_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def callback_sink(spark: SparkSession, folder: str) -> DataFrame:
     """A user callback invoked for every running-sum record (at least once)."""
-    target = fresh_dir(spark, "callback_sink")
-    deliver_each(_sums(spark, folder), target)
-    return delivered(spark, target, SUMS_SCHEMA).dropDuplicates(["seq"])
+    return deliver_each(_sums(spark, folder), received, fresh_dir(spark, "callback_sink"))
 
 
 def multi_sink_fanout(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 
 def deliver_to_table(records: DataFrame, target: str) -> DataFrame:
@@ -23,12 +24,13 @@ def deliver_to_table(records: DataFrame, target: str) -> DataFrame:
 
 
 class LineWriter:
-    """A per-task writer: ``open(task)``, ``write(record) -> text``, ``close()``.
+    """A per-task writer: ``open(task, epoch)``, ``write(record) -> text``, ``close()``.
 
-    The default writes each record prefixed with ``"<task>> "``.
+    ``epoch`` is the number of the micro-batch, 0 for a table.  The default writes
+    each record prefixed with ``"<task>> "``.
     """
 
-    def open(self, task: int) -> None:
+    def open(self, task: int, epoch: int) -> None:
         self.task = task
 
     def write(self, record: str) -> str:
@@ -38,7 +40,7 @@ class LineWriter:
         self.task = None
 
 
-def lifecycle_lines(records: DataFrame, text_col: str, make_writer: Callable[[], LineWriter]) -> DataFrame:
+def lifecycle_lines(records: DataFrame, text_col: str, make_writer: Callable[[], LineWriter], epoch: int = 0) -> DataFrame:
     """Runs one writer per task over ``text_col`` and returns what each wrote.
 
     Columns ``task, record, line``.  The caller writes the result with Spark's
@@ -48,7 +50,7 @@ def lifecycle_lines(records: DataFrame, text_col: str, make_writer: Callable[[],
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get().partitionId()
         writer = make_writer()
-        writer.open(task)
+        writer.open(task, epoch)
         try:
             for pdf in batches:
                 recs = pdf[text_col].tolist()
@@ -61,58 +63,17 @@ def lifecycle_lines(records: DataFrame, text_col: str, make_writer: Callable[[],
     return records.select(text_col).mapInPandas(run, "task int, record string, line string")
 
 
-class RecordingCallback:
-    """A callback that records each delivered record as a JSON line under ``folder``.
+def deliver_each(records: DataFrame, callback: Callable[[dict], dict], target: str, mode: str = "errorifexists") -> DataFrame:
+    """Calls ``callback`` with every record and returns its receipts, rows of the same columns.
 
-    Each task attempt writes its own file through the Arrow file system layer,
-    which also reaches shared cluster storage; records stream through, so a
-    partition is never held in memory.
+    Spark writes the receipts to ``target`` and commits those of one attempt per
+    task, so a repeated call leaves no second receipt.  Any storage that Spark can
+    write to will do, and records stream through the task.
     """
 
-    def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
-        self._out = None
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([callback(record) for record in batch.to_pylist()], batch.schema)
 
-    def open(self) -> None:
-        import pyarrow.fs as pafs
-
-        ctx = TaskContext.get()
-        name = f"part-{ctx.partitionId():05d}-{ctx.attemptNumber()}-{ctx.taskAttemptId()}.jsonl"
-        if self.folder.startswith("file:"):
-            fs, base = pafs.LocalFileSystem(), "/" + self.folder[len("file:"):].lstrip("/")
-        elif "://" in self.folder:
-            fs, base = pafs.FileSystem.from_uri(self.folder)
-        else:
-            fs, base = pafs.LocalFileSystem(), self.folder
-        fs.create_dir(base, recursive=True)
-        self._out = fs.open_output_stream(f"{base}/{name}")
-
-    def __call__(self, row: Row) -> None:
-        import json
-
-        self._out.write((json.dumps(row.asDict()) + "\n").encode("utf-8"))
-
-    def close(self) -> None:
-        if self._out is not None:
-            self._out.close()
-            self._out = None
-
-
-def deliver_each(records: DataFrame, folder: str) -> None:
-    """Calls a :class:`RecordingCallback` under ``folder`` for every record."""
-    cb = RecordingCallback(folder)
-
-    def run(rows: Iterator[Row]) -> None:
-        cb.open()
-        try:
-            for row in rows:
-                cb(row)
-        finally:
-            cb.close()
-
-    records.foreachPartition(run)
-
-
-def delivered(spark, folder: str, schema: str) -> DataFrame:
-    """Records delivered to a :class:`RecordingCallback`, repeats from retries removed."""
-    return spark.read.schema(schema).json(folder).dropDuplicates()
+    records.mapInArrow(run, records.schema).write.mode(mode).parquet(target)
+    return records.sparkSession.read.schema(records.schema).parquet(target)
