@@ -1,11 +1,10 @@
 """Chat formatting: reply trees become one training conversation per chosen branch.
 
 Each message names the one it answers.  Self-joins double the distance over
-which a message knows its ancestor, so a branch of n messages takes log2(n)
-rounds; the same steps, taken from the leaves, then list every message of every
-root-to-leaf path.  The joins carry numbers only and their keys are unique, so a
-tree with a third of all messages is spread like any other.  Branches are
-ranked by their summed score, and the texts join the chosen ones.
+which a message knows its ancestor and the summed score on the way, so a branch of
+n messages takes log2(n) rounds.  The same jumps lead each leaf to its root, which
+gives the branch's score with one row per leaf.  Only the branches that are chosen
+by it are listed message by message, and their texts join them.
 
 A turn reads ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a
 line break.  Inside a text a backslash is doubled and ``<|`` becomes ``<\\|``, so
@@ -16,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyfold.session import materialize
 
@@ -32,19 +32,35 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\([\\|])", "$1")
 
 
-def branch_paths(messages: DataFrame) -> DataFrame:
-    """``(leaf, node, up)``: every message of every branch and its distance from the leaf."""
-    links = messages.where("parent IS NOT NULL").select("node", F.col("parent").alias("to"))
-    jumps = []
+def reply_jumps(messages: DataFrame) -> list[DataFrame]:
+    """For each k the links ``(node, to, score)`` over 2**k answers; ``score`` leaves out that of ``to``."""
+    n = messages.count()
+    links, jumps = messages.where("parent IS NOT NULL").select("node", F.col("parent").alias("to"), "score"), []
     while not links.isEmpty():
+        if 2 ** len(jumps) >= n:
+            raise ValueError("messages answer each other in a circle")
         jumps.append(links)
-        onward = links.select(F.col("node").alias("to"), F.col("to").alias("further"))
-        links = materialize(links.join(onward, "to").select("node", F.col("further").alias("to")), "jumps")
-    leaves = messages.join(messages.select(F.col("parent").alias("node")), "node", "left_anti")
-    paths = leaves.select(F.col("node").alias("leaf"), "node", F.lit(0).alias("up"))
+        onward = links.select(F.col("node").alias("to"), F.col("to").alias("further"), F.col("score").alias("more"))
+        links = materialize(links.join(onward, "to").select("node", F.col("further").alias("to"), (F.col("score") + F.col("more")).alias("score")), "jumps")
+    return jumps
+
+
+def branch_scores(messages: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """``(tree, leaf, total)``: the summed score from each leaf up to its root."""
+    answered = messages.select(F.col("parent").alias("node"))
+    branches = messages.join(answered, "node", "left_anti").select("tree", F.col("node").alias("leaf"), F.col("node").alias("at"), (F.col("score") * 0).alias("total"))
+    for links in reversed(jumps):
+        up = branches.join(links.withColumnRenamed("node", "at"), "at", "left")
+        branches = up.select("tree", "leaf", F.coalesce("to", "at").alias("at"), F.when(F.col("to").isNull(), F.col("total")).otherwise(F.col("total") + F.col("score")).alias("total"))
+    roots = messages.select(F.col("node").alias("at"), "score")
+    return branches.join(roots, "at").select("tree", "leaf", (F.col("total") + F.col("score")).alias("total"))
+
+
+def branch_paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """``(leaf, node, up)``: every message of the branches of ``leaves`` and its distance from the leaf."""
+    paths = leaves.select("leaf", F.col("leaf").alias("node"), F.lit(0).alias("up"))
     for k, links in reversed([*enumerate(jumps)]):
-        paths = paths.union(paths.join(links, "node").select("leaf", "to", F.col("up") + 2**k))
-        paths = materialize(paths, "paths")
+        paths = materialize(paths.union(paths.join(links, "node").select("leaf", "to", F.col("up") + 2**k)), "paths")
     return paths
 
 
@@ -54,15 +70,18 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has ``tree, node, parent, role, text, score``; ``node`` is a
     unique number and ``parent`` a node of the same tree, null for a root.  Null
     roles and texts count as empty, null scores as 0; of equal branches the one
-    with the smaller leaf comes first.  ``loss_spans`` are the places (code
+    with the smaller leaf comes first.  Answers in a circle are an error.  ``loss_spans`` are the places (code
     points, end exclusive) of the assistant's texts.  A conversation is one
     value, so its turns meet in one task, and only those.
     """
-    messages = materialize(messages.select("tree", "node", "parent", "role", "text", "score"), "messages")
-    paths = branch_paths(messages.select("node", "parent"))
-    scores = paths.join(messages.select("node", "tree", "score"), "node").groupBy("leaf").agg(F.sum(F.coalesce("score", F.lit(0))).alias("total"), F.first("tree").alias("tree"))
-    best = scores.withColumn("place", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("total"), "leaf"))).where(F.col("place") <= branches)
-    turns = paths.join(best.select("leaf"), "leaf").join(messages.select("node", "tree", "role", "text"), "node")
+    number = "long" if isinstance(messages.schema["score"].dataType, T.IntegralType) else "double"
+    score = F.coalesce("score", F.lit(0)).cast(number).alias("score")
+    messages = materialize(messages.select("tree", "node", "parent", "role", "text", score), "messages")
+    links = messages.select("tree", "node", "parent", "score")
+    jumps = reply_jumps(links)
+    place = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("total"), "leaf"))
+    best = materialize(branch_scores(links, jumps).withColumn("place", place).where(F.col("place") <= branches), "best_branches")
+    turns = branch_paths(best, jumps).join(messages.select("node", "tree", "role", "text"), "node")
 
     role = F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit(BREAK))
     turns = turns.select("tree", "leaf", "up", F.coalesce(F.col("role") == "assistant", F.lit(False)).alias("learn"), F.concat(F.lit(START), role, F.lit("\n")).alias("head"), escape(F.coalesce("text", F.lit(""))).alias("body"))

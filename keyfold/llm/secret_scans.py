@@ -2,9 +2,9 @@
 
 Fixed patterns find assignments, access keys and long hexadecimal strings.
 Longer mixed strings are only candidates: the job counts for every value, by its
-hash, the repositories and owners that hold it.  A value copied by many owners
-is a published example; one that a single owner or two hold looks like a live
-credential and is reported.  Everything runs on built-in functions.
+hash, the repositories and owners that hold it.  A value copied into many
+repositories or by many owners is a published example; one that few hold looks like
+a live credential and is reported.  Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -46,6 +46,17 @@ def span_text(chosen: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
 
+def found_values(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The rows without their texts, and every match that is long enough, with the hash of its value."""
+    found = F.flatten(F.filter(F.array(*(matches(kind) for kind in PATTERNS)), lambda x: x.isNotNull()))
+    scanned = materialize(rows.select("row", "doc_id", "repository", "owner", found.alias("found")), name)
+    one_kind = Window.partitionBy("row", "kind").orderBy("at")
+    spans = scanned.select("row", "repository", "owner", F.posexplode("found").alias("at", "m")).select("row", "repository", "owner", "at", "m.*")
+    spans = spans.withColumn("stop", F.sum(F.col("gap") + F.col("size")).over(one_kind)).withColumn("start", F.col("stop") - F.col("size"))
+    least = F.coalesce(*(F.when(F.col("kind") == kind, F.lit(n)) for kind, (_, _, n) in PATTERNS.items()))
+    return scanned.select("row", "doc_id"), spans.where(F.length("value") >= least).withColumn("value_hash", F.sha2("value", 256))
+
+
 def secret_spans(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -53,28 +64,28 @@ def secret_spans(
     repository_col: str = "doc_id",
     owner_col: str = "source",
     max_owners: int = 2,
+    max_repositories: int = 20,
+    corpus: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The scanned rows ``(row, doc_id)`` and the spans found in them.
 
     A span has ``row, kind, start, stop`` (code points, end exclusive),
     ``value_hash``, the numbers of ``repositories`` and ``owners`` that hold the
-    value, and ``live`` (at most ``max_owners`` owners).  Matches of the fixed
-    patterns always stay; a candidate stays as kind ``live`` if it is live and
-    overlaps none of them.  Null texts have no spans; null owners count as none.
+    value, and ``live`` (at most ``max_owners`` owners and ``max_repositories``
+    repositories).  Matches of the fixed patterns always stay; a candidate stays as
+    kind ``live`` if it is live and overlaps none of them.  Null texts have no spans;
+    null owners count as none.  ``corpus`` has the same columns and names who holds
+    each value where ``docs`` is only a part of it, such as one without copies.
     """
-    rows = text_rows(docs, doc_id=id_col, text=text_col, repository=repository_col, owner=owner_col)
-    found = F.flatten(F.filter(F.array(*(matches(kind) for kind in PATTERNS)), lambda x: x.isNotNull()))
-    scanned = materialize(rows.select("row", "doc_id", "repository", "owner", found.alias("found")), "secrets")
-
-    one_kind = Window.partitionBy("row", "kind").orderBy("at")
-    spans = scanned.select("row", "repository", "owner", F.posexplode("found").alias("at", "m")).select("row", "repository", "owner", "at", "m.*")
-    spans = spans.withColumn("stop", F.sum(F.col("gap") + F.col("size")).over(one_kind)).withColumn("start", F.col("stop") - F.col("size"))
-    least = F.coalesce(*(F.when(F.col("kind") == kind, F.lit(n)) for kind, (_, _, n) in PATTERNS.items()))
-    spans = spans.where(F.length("value") >= least).withColumn("value_hash", F.sha2("value", 256))
+    columns = {"doc_id": id_col, "text": text_col, "repository": repository_col, "owner": owner_col}
+    rows, spans = found_values(text_rows(docs, **columns), "secrets")
+    holders = spans if corpus is None else found_values(text_rows(corpus, **columns | {"doc_id": repository_col}), "held_secrets")[1]
 
-    held = spans.select("value_hash", "repository", "owner").distinct()
+    held = holders.select("value_hash", "repository", "owner").distinct()
     held = held.groupBy("value_hash").agg(F.countDistinct("repository").alias("repositories"), F.countDistinct("owner").alias("owners"))
-    spans = spans.join(held, "value_hash").withColumn("live", F.col("owners") <= max_owners)
+    few = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    # A value that changed since the corpus was read has no holder there.
+    spans = spans.join(held, "value_hash", "left").fillna(0, ["repositories", "owners"]).withColumn("live", few)
 
     fixed = F.col("kind").isin(BASE_KINDS)
     by_start = Window.partitionBy("row").orderBy("start", "stop")
@@ -83,7 +94,7 @@ def secret_spans(
     clear = (F.coalesce(before, F.lit(0)) <= F.col("start")) & (F.coalesce(after, F.col("stop")) >= F.col("stop"))
     spans = spans.withColumn("clear", clear).where(fixed | (F.col("live") & F.col("clear")))
     kind = F.when(fixed, F.col("kind")).otherwise("live")
-    return scanned.select("row", "doc_id"), spans.select("row", kind.alias("kind"), "start", "stop", "value_hash", "repositories", "owners", "live")
+    return rows, spans.select("row", kind.alias("kind"), "start", "stop", "value_hash", "repositories", "owners", "live")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
