@@ -75,10 +75,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replaces every secret in the texts and keeps all documents."""
+    """Replaces every live secret in the texts and keeps all documents.
+
+    Who holds a value is counted over all raw documents, as copies that earlier
+    steps dropped tell a published example from a live credential.
+    """
     docs = keyed(docs)
-    rows, spans = secret_spans(docs, id_col="key")
-    found = spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    rows, spans = secret_spans(docs, id_col="key", corpus=read_text_table(spark, folder, "documents"))
+    found = spans.where("live").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     found = rows.join(found, "row").groupBy(F.col("doc_id").alias("key")).agg(F.first("spans").alias("spans"))
 
     def mask(state, span):
