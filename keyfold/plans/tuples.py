@@ -50,12 +50,16 @@ def rolling_reduce(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("seq", "source", "word", F.col("acc").alias("weight"))
 
 
-def balance_at_least_zero(result: tuple, record: tuple) -> tuple:
-    """Adds a ``(source, word, weight)`` record to the result so far; a negative balance becomes 0."""
-    return record[0], result[1], max(0, (result[2] or 0) + (record[2] or 0))
+#: Adds a ``(source, word, weight)`` record to the result so far; a negative balance becomes 0.
+#: A step ``(source, floor, added)`` turns a balance ``x`` into ``max(floor, x + added)``.
+BALANCE_AT_LEAST_ZERO = rolling.Steps(
+    of=lambda record: (record[0], 0, record[2] or 0),
+    then=lambda a, b: (b[0], max(b[1], a[1] + b[2]), a[2] + b[2]),
+    apply=lambda result, step: (step[0], result[1], max(step[1], (result[2] or 0) + step[2])),
+)
 
 
-def rolling_custom_reduce(spark: SparkSession, folder: str, reduce: Callable[[tuple, tuple], tuple] = balance_at_least_zero) -> DataFrame:
+def rolling_custom_reduce(spark: SparkSession, folder: str, reduce: Callable[[tuple, tuple], tuple] | rolling.Steps = BALANCE_AT_LEAST_ZERO) -> DataFrame:
     """Every step of folding each word's ``(source, word, weight)`` records with the caller's function."""
     records = tuples(spark, folder).select("seq", "source", "word", F.col("weight").cast("bigint").alias("weight"))
     return rolling.rolling_fold(records, "word", "seq", reduce)

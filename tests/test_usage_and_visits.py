@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.proto import decode_one
 from keyfold.operators.rolling import rolling_fold
-from keyfold.plans import usage, visits
+from keyfold.plans import tuples, usage, visits
 from keyfold.plans.transactions import spend_within
 from keyfold.session import fresh_dir
 from keyfold.sources.tables import TOPIC, read_table, stream_table
@@ -54,6 +54,26 @@ def test_fold_sees_records_in_order_and_keeps_the_first(spark):
     assert rolling_fold(df.limit(0), "word", "at", max).count() == 0
 
 
+@pytest.mark.parametrize("bucket_rows", [1, 1_000_000])
+def test_fold_of_a_hot_word_is_split_and_equals_one_pass(spark, bucket_rows):
+    rng = random.Random(3)
+    rows = [(k, f"s{k}", rng.choice(["hot", "hot", "hot", "a", None]), rng.choice([None, -9, -2, 1, 2, 5])) for k in range(600)]
+    df = spark.createDataFrame(rows, "seq bigint, source string, word string, weight bigint")
+    want, held = [], {}
+    for seq, source, word, weight in rows:
+        if word in held:
+            weight = max(0, (held[word] or 0) + (weight or 0))
+        held[word] = weight
+        want.append((seq, source, word, weight))
+    split = rolling_fold(df, "word", "seq", tuples.BALANCE_AT_LEAST_ZERO, bucket_rows)
+    assert sorted(map(tuple, split.collect()), key=lambda r: r[0]) == want
+
+
+def test_split_fold_of_no_rows(spark):
+    df = spark.createDataFrame([], "seq bigint, source string, word string, weight bigint")
+    assert rolling_fold(df, "word", "seq", tuples.BALANCE_AT_LEAST_ZERO).count() == 0
+
+
 def test_spend_does_not_depend_on_time_blocks(spark, small_dir):
     txns = read_table(spark, small_dir, "transactions")
     assert spend_within(txns, 60, 3600).exceptAll(spend_within(txns, 60, 61)).count() == 0
