@@ -19,6 +19,7 @@ from keyfold.plans import behavior, feed, streams, text, usage, visits
 from keyfold.plans.tuples import running_sums
 from keyfold.operators import windows
 from keyfold.sources.tables import SCHEMAS, read_table, stream_table
+from keyfold.streaming import batches
 from keyfold.streaming.table_changes import CHANGE, follow_table
 
 
@@ -188,6 +189,22 @@ def test_stream_word_and_message_counts_equal_batch(spark, small_dir, odd_dir):
     assert sorted((r[0], r[1], r[3]) for r in got.collect()) == sorted((r[0], r[1], r[3]) for r in wanted)
 
 
+def test_larger_micro_batches_are_shuffled_to_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "TASK_BYTES", 200, raising=False)
+    rows = _tuple_rows(400)
+    stream = stream_table(spark, _write_parts(rows, 2), "tuple_feed", max_files_per_trigger=1)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        got = streams.rolling_sums(stream, str(tmp_path))
+    finally:
+        spark.conf.unset(setting)
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for number in (0, 1):
+        assert len(list((tmp_path / "rows" / f"batch={number}").glob("*.parquet"))) > least
+    _same(got, running_sums(spark.createDataFrame(rows, SCHEMAS["tuple_feed"])))
+
+
 def test_stream_fanout_delivers_the_batch_sums(spark):
     rows = _tuple_rows(240, seed=9)
     folder = _write_parts(rows, 3)
