@@ -19,6 +19,7 @@ from keyfold.plans import behavior, feed, streams, text, usage, visits
 from keyfold.plans.tuples import running_sums
 from keyfold.operators import windows
 from keyfold.sources.tables import SCHEMAS, read_table, stream_table
+from keyfold.sources.text import drain_text_folder
 from keyfold.streaming import batches
 from keyfold.streaming.table_changes import CHANGE, follow_table
 
@@ -253,3 +254,29 @@ def test_words_of_files_keep_their_carriage_return(spark, tmp_path):
     (tmp_path / "a.txt").write_bytes(b"one two\r\ntwo  \n\n   \ntwo\r\n")
     counts = {r["word"]: r["count"] for r in text.count_words_of_files(spark, str(tmp_path)).collect()}
     assert counts == {"one": 1, "two\r": 2, "two": 1, "": 1}
+
+
+def test_folder_is_drained_by_several_streams_that_continue_where_they_stopped(spark, tmp_path):
+    folder, target = tmp_path / "lines", str(tmp_path / "out")
+
+    def add(names):
+        for name in names:
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_bytes(f"{name}\r\n\n".encode())
+
+    def drained():
+        return sorted(r.value for r in drain_text_folder(spark, str(folder), target, max_files_per_trigger=2).collect())
+
+    def batches_of_each_stream():
+        commits = [list(p.glob("commits/[0-9]*")) for p in (tmp_path / "out").glob("checkpoint-*")]
+        return sorted(len(c) for c in commits if c)
+
+    first = [f"day={i:02d}/a.txt" for i in range(40)] + ["day=none/a.txt", "top.txt"]
+    add(first)
+    assert drained() == sorted(first + [""] * 42)
+    assert batches_of_each_stream() == [1, 1] + [2] * 10
+
+    later = ["day=40/a.txt", "day=3f/a.txt", "last"]
+    add(later)
+    assert drained() == sorted(first + later + [""] * 45)
+    assert batches_of_each_stream() == [1, 1] + [2] * 10 + [3]
