@@ -280,3 +280,13 @@ def test_folder_is_drained_by_several_streams_that_continue_where_they_stopped(s
     add(later)
     assert drained() == sorted(first + later + [""] * 45)
     assert batches_of_each_stream() == [1, 1] + [2] * 10 + [3]
+
+
+def test_small_files_of_a_micro_batch_become_one_file(spark, tmp_path):
+    (tmp_path / "lines").mkdir()
+    for i in range(8):
+        (tmp_path / "lines" / f"{i}0").write_text(f"{i}\n")
+    lines = drain_text_folder(spark, str(tmp_path / "lines"), str(tmp_path / "out"), max_files_per_trigger=4)
+    assert sorted(r.value for r in lines.collect()) == list("01234567")
+    assert len(lines.inputFiles()) == 2
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
