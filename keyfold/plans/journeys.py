most_active_users: sort only users that can be among the top ten

Symptom: Tasks spill to disk when memory is short, as each holds many more rows than it reads.
Evidence: Each user and slide became up to twelve window rows, which were grouped by user, shuffled, grouped again and sorted. Ranking 2.7 million events with a 1.2 GB heap spilled 3.3 GB from memory (234 MB on disk).
Fix: A user's window counts come from their slides in order, without grouping the window rows. The number of users with each count gives the least count that gets a place, and only rows that reach it are sorted.
Effect: at 1 GB of input CPU 1235 -> 630 s, shuffle 1.76 -> 0.36 GB, spill 0.99 -> 0.00 GB, read 0.81 -> 1.02 GB, longest task 49 -> 33 s, peak JVM execution memory of a task 1020 -> 168 MB; at 6 GB of input CPU 5994 -> 2950 s, shuffle 10.48 -> 2.18 GB, spill 6.65 -> 0.00 GB, read 4.87 -> 6.21 GB, longest task 187 -> 57 s, peak JVM execution memory of a task 4127 -> 604 MB; with hot keys, at 1 GB of input CPU 1142 -> 678 s, shuffle 1.76 -> 0.36 GB, spill 0.99 -> 0.00 GB, read 0.81 -> 1.02 GB, longest task 45 -> 45 s, peak JVM execution memory of a task 1020 -> 168 MB.

@@ -71,19 +71,43 @@ def purchase_journeys(spark: SparkSession, folder: str) -> DataFrame:
     return journeys(events_with_quarantine(read_topic(spark, folder, TOPIC), fresh_dir(spark, "purchase_journeys")))
 
 
+def contenders(counts: DataFrame, top: int) -> DataFrame:
+    """The rows of ``counts`` (``window, id, events``) that can be among the ``top`` users of their window.
+
+    The number of users with each count tells the least count that gets a place.
+    Only ties for the last place are left over.
+    """
+    users = counts.groupBy("window", "events").agg(F.count("*").alias("users"))
+    reached = F.sum("users").over(Window.partitionBy("window").orderBy(F.desc("events")))
+    placed = F.max(F.when(F.col("reached") >= top, F.col("events")))
+    least = users.withColumn("reached", reached).groupBy("window").agg(F.coalesce(placed, F.lit(0)).alias("least"))
+    # As a table it has a known size, by which Spark chooses the join; mostly it is small enough to broadcast.
+    return counts.join(materialize(least, "least_counts"), "window").where("events >= least").drop("least")
+
+
 def most_active(events: DataFrame, top: int = TOP_USERS, window_ms: int = ACTIVITY_WINDOW_MS, slide_ms: int = ACTIVITY_SLIDE_MS) -> DataFrame:
     """``window_start, window_end, rank, id, events`` of the ``top`` users of each sliding window.
 
     Events are counted per user and slide first, so a busy user weighs one row a
-    slide; windows add up slides.  Spark keeps only ``top`` rows of a window in each
-    task before it compares them.  Windows whose bounds exceed 64 bits have no row.
+    slide.  Each slide then gives the counts of those windows in which it is the
+    user's first one.  These rows are many times as many as the slides, so they are
+    never grouped by user, and only contenders are sorted.  Windows whose bounds
+    exceed 64 bits have no row.
     """
-    slides = events.groupBy("id", period_start(F.col("ts"), slide_ms).alias("slide")).agg(F.count("*").alias("n"))
-    starts = F.transform(F.sequence(F.lit(0), F.lit(window_ms // slide_ms - 1)), lambda k: F.try_subtract(F.col("slide"), k * F.lit(slide_ms).cast("long")))
-    counts = slides.select("id", "n", F.explode(starts).alias("window_start")).groupBy("window_start", "id").agg(F.sum("n").alias("events"))
-    counts = counts.withColumn("window_end", F.try_add(F.col("window_start"), F.lit(window_ms))).where("window_end IS NOT NULL")
+    slides = events.groupBy("id", period_start(F.col("ts"), slide_ms).alias("start")).agg(F.count("*").alias("n"))
+    slides = slides.where("start IS NOT NULL").selectExpr("id", f"start div {slide_ms} AS slide", "n")
+    last = window_ms // slide_ms - 1
+    in_order = Window.partitionBy("id").orderBy("slide")
+    sums = F.array(*[F.sum("n").over(in_order.rangeBetween(0, k)) for k in range(last + 1)])
+    slides = materialize(slides.select("id", "slide", F.lag("slide").over(in_order).alias("earlier"), sums.alias("sums")), "active_slides")
+    counts = slides.select("id", "slide", "earlier", F.posexplode("sums").alias("k", "events")).withColumn("window", F.col("slide") - last + F.col("k"))
+    counts = counts.where("earlier IS NULL OR window > earlier").select("window", "id", "events")
+    # Many users can tie for the last place, so their rows are dealt out before they are sorted.
+    leading = contenders(counts, top).repartition("window", "id")
+    leading = leading.withColumn("window_start", F.try_multiply("window", F.lit(slide_ms)))
+    leading = leading.withColumn("window_end", F.try_add("window_start", F.lit(window_ms))).where("window_end IS NOT NULL")
     place = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("events"), "id"))
-    return counts.withColumn("rank", place).where(F.col("rank") <= top).select("window_start", "window_end", "rank", "id", "events")
+    return leading.withColumn("rank", place).where(F.col("rank") <= top).select("window_start", "window_end", "rank", "id", "events")
 
 
 def most_active_users(spark: SparkSession, folder: str) -> DataFrame:

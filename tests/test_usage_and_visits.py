@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.proto import decode_one
 from keyfold.operators.rolling import rolling_fold
-from keyfold.plans import tuples, usage, visits
+from keyfold.plans import journeys, tuples, usage, visits
 from keyfold.plans.transactions import spend_within
 from keyfold.session import fresh_dir
 from keyfold.sources.tables import TOPIC, read_table, stream_table
@@ -108,6 +108,34 @@ def test_open_visits_equal_a_count_of_every_moment(spark):
     assert visits.open_visits(spark.createDataFrame([], "start bigint, end bigint")).count() == 0
 
 
+def test_most_active_users_equal_a_count_of_every_window(spark):
+    """Ties, repeated events, a missing id, quiet times and both ends of the 64-bit range."""
+    low, high = -(1 << 63), (1 << 63) - 1
+    rng = random.Random(5)
+    rows = [(rng.choice(["hot", "a", "b", "B", None, *map(str, range(12))]), rng.randrange(-90, 90) * 7) for _ in range(400)]
+    rows += [("a", 5000), ("b", 5000), ("a", 5029), *[("end", at) for at in (low, low + 29, low + 70, high - 70, high)]]
+    found = defaultdict(lambda: defaultdict(int))
+    for user, ts in rows:
+        for k in range(4):
+            found[ts // 30 * 30 - k * 30][user] += 1
+    expected = []
+    for start, users in found.items():
+        if low <= start and start + 120 <= high:
+            order = sorted(users.items(), key=lambda u: (-u[1], u[0] is not None, u[0] or ""))
+            expected += [(start, start + 120, place, *user) for place, user in enumerate(order[:3], 1)]
+    events = spark.createDataFrame(rows, "id string, ts bigint")
+    got = journeys.most_active(events, top=3, window_ms=120, slide_ms=30)
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[:3]) == sorted(expected, key=lambda r: r[:3])
+    assert journeys.most_active(events.limit(0)).count() == 0
+
+
+def test_only_users_that_can_get_a_place_are_ranked(spark):
+    counts = spark.range(1000).selectExpr("id % 2 AS window", "string(id) AS id", "id div 4 AS events")
+    counts = counts.union(spark.createDataFrame([(2, "few", 1)], counts.schema))
+    left = journeys.contenders(counts, 3).collect()
+    assert sorted((r.window, r.id) for r in left) == [(0, "992"), (0, "994"), (0, "996"), (0, "998"), (1, "993"), (1, "995"), (1, "997"), (1, "999"), (2, "few")]
+
+
 def test_visit_peaks_ignore_redelivery(spark, odd_dir, tmp_path):
     topic = read_table(spark, odd_dir, "visit_topic")
     topic.union(topic.withColumn("offset", F.col("offset") + 1_000_000)).write.parquet(f"{tmp_path}/visit_topic.parquet")
