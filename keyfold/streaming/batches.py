@@ -9,8 +9,10 @@ by a repetition, so each record counts once.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +39,16 @@ def spread_shuffles(batch: DataFrame, least: int) -> None:
     batch.sparkSession.conf.set("spark.sql.shuffle.partitions", max(least, math.ceil(total / TASK_BYTES)))
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows of a micro-batch that several passes share.  They are held on disk, so they take no memory from tasks."""
+    rows = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 class Carried:
     """Rows that each micro-batch leaves for the next one, in a folder of the job's own.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.operators import event_time as et
-from keyfold.streaming.batches import Carried, run_batches
+from keyfold.streaming.batches import Carried, computed_once, run_batches
 
 WINDOW_STATE = "key string, window_start_ms bigint, window_end_ms bigint, on_n bigint, late_n bigint, fired boolean"
 FIRINGS = "key string, window_start_ms bigint, window_end_ms bigint, count bigint, watermark_ms bigint"
@@ -42,14 +42,15 @@ class LateWindowJob:
         windows = self.windows.before(number)
         if windows is None:
             windows = self.spark.createDataFrame([], WINDOW_STATE)
-        pairs = et.classified_pairs(
-            events, ["line_seq"], F.unix_millis("ts"), self.delay_ms, self.size_ms, self.slide_ms,
-            self.lateness_ms, prior_max_ms=prior_max,
-        ).persist()
-        try:
-            self._write(pairs, windows, prior_max, number)
-        finally:
-            pairs.unpersist()
+        with computed_once(events) as events:
+            pairs = et.classified_pairs(
+                events, ["line_seq"], F.unix_millis("ts"), self.delay_ms, self.size_ms, self.slide_ms,
+                self.lateness_ms, prior_max_ms=prior_max,
+            ).persist()
+            try:
+                self._write(pairs, windows, prior_max, number)
+            finally:
+                pairs.unpersist()
 
     def _write(self, pairs: DataFrame, windows: DataFrame, prior_max, number: int) -> None:
         wkeys = ["key", "window_start_ms", "window_end_ms"]
@@ -67,16 +68,17 @@ class LateWindowJob:
             F.coalesce("b_late", F.lit(0)).alias("b_late"),
             F.coalesce("fired", F.lit(False)).alias("fired"),
         ).persist()
+        marks = pairs.select(F.col("w_after_ms").alias("_v")).where(F.col("_v").isNotNull()).distinct()
+        pending = merged.where(~F.col("fired") & (F.col("on_n") > 0))
         try:
-            self._write_outputs(pairs, merged, new_max, number)
+            with computed_once(marks) as marks, computed_once(pending.select("window_end_ms").distinct()) as ends:
+                fires = et.first_marks_at_or_above(marks, ends)
+                self._write_outputs(pairs, merged, pending, fires, new_max, number)
         finally:
             merged.unpersist()
 
-    def _write_outputs(self, pairs: DataFrame, merged: DataFrame, new_max, number: int) -> None:
+    def _write_outputs(self, pairs: DataFrame, merged: DataFrame, pending: DataFrame, fires: DataFrame, new_max, number: int) -> None:
         wkeys = ["key", "window_start_ms", "window_end_ms"]
-        marks = pairs.select(F.col("w_after_ms").alias("_v")).where(F.col("_v").isNotNull()).distinct()
-        pending = merged.where(~F.col("fired") & (F.col("on_n") > 0))
-        fires = et.first_marks_at_or_above(marks, pending.select("window_end_ms").distinct())
         main = pending.join(fires, "window_end_ms").where(F.col("fire_wm_ms").isNotNull()).select(
             *wkeys, F.col("on_n").alias("count"), F.col("fire_wm_ms").alias("watermark_ms")
         ).persist()

@@ -95,3 +95,27 @@ def test_restartable_job_matches_the_model_for_any_cut(spark, seed, cuts):
     exp_firings, exp_side = model(events, 2_000)
     assert got == exp_firings
     assert sorted(r.line_seq for r in job.side_output().collect()) == exp_side
+
+
+def test_stream_reads_lines_once_for_rejects_and_once_for_windows(spark, tmp_path):
+    """Made-up lines: valid ones, a repeated one, and ones without a time or any text."""
+    from keyfold.streaming.late_windows import LateWindowJob, run_late_window_stream
+
+    lines = [(1, "a,2020-01-01 00:00:01.000"), (2, "a"), (3, None), (4, "b,soon"), (5, "a,2020-01-01 00:00:09.000"), (5, "a,2020-01-01 00:00:09.000"), (6, ",2020-01-01 00:01:00.000")]
+    schema = "line_seq bigint, value string"
+    spark.createDataFrame(lines, schema).coalesce(1).write.parquet(str(tmp_path / "inbox"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    stream = spark.readStream.schema(schema).parquet(str(tmp_path / "inbox")).mapInPandas(counted, schema)
+    job = LateWindowJob(spark, str(tmp_path / "job"))
+    job.flush(run_late_window_stream(stream, job, str(tmp_path / "checkpoint")))
+    assert read.value == 2 * len(lines)
+    rejected = spark.read.parquet(str(tmp_path / "job/quarantine")).select("line_seq", "value", "reason")
+    assert sorted(map(tuple, rejected.collect())) == [(2, "a", "fewer than two fields"), (3, None, "null line"), (4, "b,soon", "unparsable time")]
+    firings = [(r.key, r.window_start_ms % 60_000, r["count"]) for r in job.firings().collect()]
+    assert sorted(firings) == [("", 0, 1), ("", 55_000, 1), ("a", 0, 3), ("a", 5_000, 2), ("a", 55_000, 1)]
