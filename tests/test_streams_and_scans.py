@@ -290,3 +290,14 @@ def test_small_files_of_a_micro_batch_become_one_file(spark, tmp_path):
     assert sorted(r.value for r in lines.collect()) == list("01234567")
     assert len(lines.inputFiles()) == 2
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_later_micro_batches_of_small_files_make_one_file_each_too(spark, tmp_path):
+    folder = tmp_path / "lines" / "part0"
+    folder.mkdir(parents=True)
+    for i in range(24):
+        (folder / f"{i:02}.txt").write_text(f"line {i}\n")
+    lines = drain_text_folder(spark, str(tmp_path / "lines"), str(tmp_path / "out"), max_files_per_trigger=4)
+    assert sorted(r.value for r in lines.collect()) == sorted(f"line {i}" for i in range(24))
+    assert len(lines.inputFiles()) == 6
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
